@@ -125,7 +125,7 @@ def parse_price(text: Column | str) -> Column:
     exponent is accepted; ``nan``, ``inf`` and ``1_0`` are not numbers here."""
     t = F.trim(_col(text))
     shaped = t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
-    value = F.try_cast(t, "decimal(38,6)")
+    value = t.try_cast("decimal(38,6)")
     return F.when(shaped & (value > 0), value.cast("decimal(18,6)"))
 
 
