@@ -170,7 +170,12 @@ def new_users(users: DataFrame, timeline: DataFrame) -> DataFrame:
 
 def access_outcomes(access_log: DataFrame, revoked: DataFrame) -> DataFrame:
     """request_id, ts, route, email, http_status, message per logged request."""
-    a = access_log.dropDuplicates(["request_id"]).withColumn("key", F.lower("email"))
+    return judge_access(access_log.dropDuplicates(["request_id"]), revoked)
+
+
+def judge_access(access_log: DataFrame, revoked: DataFrame) -> DataFrame:
+    """Role check and revocation check of logged requests (one row per row)."""
+    a = access_log.withColumn("key", F.lower("email"))
     r = revoked.select(F.col("key").alias("rkey"), "revoked_at", "expires_at")
     j = a.join(
         r,

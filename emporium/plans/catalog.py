@@ -196,6 +196,9 @@ def load_catalog(uploads: DataFrame, products: DataFrame, categories: DataFrame,
         "shop_products": products.unionByName(added_products),
         "shop_categories": categories.unionByName(added_categories),
         "product_categories": bridge.unionByName(links),
+        "added_products": added_products,
+        "added_categories": added_categories,
+        "added_links": links,
     }
 
 
@@ -220,8 +223,9 @@ def write_catalog_snapshots(spark: SparkSession, tables_dir: str, out_dir: str)
     """Write verdicts and new product, category and bridge snapshots under ``out_dir``."""
     tables = read_tables(spark, tables_dir, "catalog_uploads", "shop_products", "shop_categories",
                          "product_categories")
-    for name, df in load_catalog(*tables).items():
-        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    out = load_catalog(*tables)
+    for name in ("verdicts", "shop_products", "shop_categories", "product_categories"):
+        out[name].write.mode("errorifexists").parquet(f"{out_dir}/{name}")
 
 
 def search_products_frame(products: DataFrame, bridge: DataFrame, categories: DataFrame,
