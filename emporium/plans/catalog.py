@@ -71,16 +71,17 @@ def line_errors(checked: DataFrame) -> DataFrame:
 def _settle(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
     """upload_id of accepted candidates, given (upload_id, rank, lname) pairs
     of candidates that pass their own checks."""
+    spark = pairs.sparkSession
+    work_root(spark)
     rivals = pairs.groupBy("lname").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("lname")
-    contested_pairs = pairs.join(rivals, "lname", "left_semi")
+    contested_pairs = pairs.join(rivals, "lname", "left_semi").checkpoint(eager=True)
+    if contested_pairs.isEmpty():
+        return candidates.select("upload_id")
     contested = contested_pairs.select("upload_id").distinct()
     accepted = candidates.join(contested, "upload_id", "left_anti").select("upload_id")
     undecided = contested_pairs.select("upload_id", "rank", "lname")
     decided_ok = None
-    spark = pairs.sparkSession
-    work_root(spark)
     while True:
-        undecided = undecided.checkpoint(eager=True)
         if undecided.isEmpty():
             break
         live = undecided if decided_ok is None else undecided.unionByName(decided_ok)
@@ -101,7 +102,10 @@ def _settle(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
         newly_ok = undecided.join(now_ok, "upload_id", "left_semi")
         decided_ok = newly_ok if decided_ok is None else decided_ok.unionByName(newly_ok)
         decided_ok = decided_ok.checkpoint(eager=True)
-        undecided = undecided.join(now_ok, "upload_id", "left_anti").join(now_bad, "upload_id", "left_anti")
+        undecided = (
+            undecided.join(now_ok, "upload_id", "left_anti").join(now_bad, "upload_id", "left_anti")
+            .checkpoint(eager=True)
+        )
     if decided_ok is not None:
         accepted = accepted.unionByName(decided_ok.select("upload_id").distinct())
     return accepted
@@ -110,7 +114,9 @@ def _settle(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
 def judge_uploads(uploads: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(verdicts, checked records).  verdicts: upload_id, uploaded_at, accepted,
     message, products_added."""
-    checked = checked_records(uploads, products)
+    work_root(uploads.sparkSession)
+    # parsed once: every later step (own faults, rivals, messages, loading) reads it
+    checked = checked_records(uploads, products).checkpoint(eager=True)
     own = checked.groupBy("upload_id").agg(
         F.count("*").alias("records"),
         F.min(F.when(~F.col("arity_ok"), F.col("line_no"))).alias("arity_line"),

@@ -63,8 +63,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored table of ``tables_dir`` with its declared schema."""
-    return conform(spark.read.parquet(table_path(tables_dir, name)), name)
+    """Read one stored table of ``tables_dir`` with its declared schema.
+
+    The schema is given to the reader, so no footer scan is needed to infer
+    it and a file with other column types fails loudly instead of drifting.
+    """
+    return spark.read.schema(schema(name)).parquet(table_path(tables_dir, name))
 
 
 def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
