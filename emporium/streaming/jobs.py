@@ -248,44 +248,74 @@ def _request_units() -> F.Column:
     return F.coalesce(total, F.lit(0).cast("long"))
 
 
-def hourly_requests_stream(requests: DataFrame, sink: str, checkpoint: str, delay: str = "7 days"):
-    per_buyer = (
+def _publish_updates(log: EpochLog):
+    """foreachBatch handler storing each epoch's updated rows with the epoch."""
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        log.write(epoch, {"updates": batch.withColumn("epoch", F.lit(epoch).cast("long"))})
+
+    return publish
+
+
+def _latest_rows(log: EpochLog, keys: list[str], schema: str) -> DataFrame:
+    """Newest version of every key among the committed epochs."""
+    updates = log.read("updates", schema + ", epoch LONG")
+    values = [c.split()[0] for c in schema.split(", ") if c.split()[0] not in keys]
+    return updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("v")).select(*keys, "v.*")
+
+
+HOURLY_SCHEMA = "window_start TIMESTAMP, requests BIGINT, buyers BIGINT, units BIGINT"
+
+
+def hourly_requests_stream(requests: DataFrame, log: EpochLog, delay: str = "7 days"):
+    """Requests, distinct buyers and requested units per clock hour, updated
+    as rows arrive; rows more than ``delay`` behind the newest are dropped."""
+    hourly = (
         requests.withWatermark("ts", delay)
-        .groupBy(F.window("ts", "1 hour").alias("w"), customer_key("email").alias("buyer"))
-        .agg(F.count("*").alias("n"), F.sum(_request_units()).alias("u"))
+        .groupBy(F.window("ts", "1 hour").alias("w"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.size(F.collect_set(customer_key("email"))).cast("long").alias("buyers"),
+            F.sum(_request_units()).cast("long").alias("units"),
+        )
+        .select(F.col("w.start").alias("window_start"), "requests", "buyers", "units")
     )
-    hourly = per_buyer.groupBy("w").agg(
-        F.sum("n").alias("requests"), F.count("buyer").alias("buyers"), F.sum("u").cast("long").alias("units")
-    ).select(F.col("w.start").alias("window_start"), "requests", "buyers", "units")
-    return hourly.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+    return hourly.writeStream.outputMode("update").foreachBatch(_publish_updates(log))
 
 
 def stream_order_requests_hourly(spark: SparkSession, tables_dir: str, delay: str = "7 days") -> DataFrame:
-    sink, cp = new_folder(spark, "requests_hourly/out"), new_folder(spark, "requests_hourly/cp")
+    log = EpochLog(spark, new_folder(spark, "requests_hourly/out"))
     requests = stream_table(spark, stream_path(tables_dir, "order_requests"), "order_requests")
-    hourly_requests_stream(requests, sink, cp, delay).trigger(availableNow=True).start().awaitTermination()
-    return spark.read.parquet(sink)
-
-
-def access_denials_stream(log: DataFrame, revoked: DataFrame, sink: str, checkpoint: str, delay: str = "1 day"):
-    judged = judge_access(log.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["request_id"]), revoked)
-    denied = judged.where(F.col("http_status").isin(401, 403))
-    per_user = denied.groupBy(
-        F.window("ts", "5 minutes").alias("w"), "route", "http_status", F.lower("email").alias("user")
-    ).agg(F.count("*").alias("n"))
-    out = per_user.groupBy("w", "route", "http_status").agg(
-        F.sum("n").alias("requests"), F.count("user").alias("users")
-    ).select(F.col("w.start").alias("window_start"), "route", "http_status", "requests", "users")
-    return out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+    _run(hourly_requests_stream(requests, log, delay), new_folder(spark, "requests_hourly/cp"))
+    return _latest_rows(log, ["window_start"], HOURLY_SCHEMA)
+
+
+DENIALS_SCHEMA = "window_start TIMESTAMP, route STRING, http_status INT, requests BIGINT, users BIGINT"
+
+
+def access_denials_stream(log_rows: DataFrame, revoked: DataFrame, out: EpochLog, delay: str = "1 day"):
+    """401 and 403 answers per five minutes and route.  Repeated log rows are
+    one request, so requests and users are counted as distinct sets."""
+    judged = judge_access(log_rows.withWatermark("ts", delay), revoked)
+    counts = (
+        judged.where(F.col("http_status").isin(401, 403))
+        .groupBy(F.window("ts", "5 minutes").alias("w"), "route", "http_status")
+        .agg(
+            F.size(F.collect_set("request_id")).cast("long").alias("requests"),
+            F.size(F.collect_set(F.lower("email"))).cast("long").alias("users"),
+        )
+        .select(F.col("w.start").alias("window_start"), "route", "http_status", "requests", "users")
+    )
+    return counts.writeStream.outputMode("update").foreachBatch(_publish_updates(out))
 
 
 def stream_access_denials(spark: SparkSession, tables_dir: str, delay: str = "1 day") -> DataFrame:
     users, auth = read_tables(spark, tables_dir, "users", "auth_requests")
     revoked = revocations(account_timeline(users, auth))
-    sink, cp = new_folder(spark, "access_denials/out"), new_folder(spark, "access_denials/cp")
-    log = stream_table(spark, stream_path(tables_dir, "access_log"), "access_log")
-    access_denials_stream(log, revoked, sink, cp, delay).trigger(availableNow=True).start().awaitTermination()
-    return spark.read.parquet(sink)
+    out = EpochLog(spark, new_folder(spark, "access_denials/out"))
+    log_rows = stream_table(spark, stream_path(tables_dir, "access_log"), "access_log")
+    _run(access_denials_stream(log_rows, revoked, out, delay), new_folder(spark, "access_denials/cp"))
+    return _latest_rows(out, ["window_start", "route", "http_status"], DENIALS_SCHEMA)
 
 
 # ------------------------------------------------- product statistics -------

@@ -158,3 +158,62 @@ def accounts(users, requests):
                            expires_at=r["ts"] + timedelta(hours=1))
             out[r["request_id"]] = res
     return out
+
+
+def _records(content):
+    import csv
+
+    if content == "":
+        return []
+    body = re.sub(r"\r?\n\Z", "", content)
+    out = []
+    for line in re.split(r"\r?\n", body):
+        out.append([] if line == "" else next(csv.reader([line])))
+    return out
+
+
+_PRICE = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\Z")
+
+
+def price_ok(text):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    t = text.strip(" ")
+    if not _PRICE.match(t):
+        return False
+    return Decimal(t).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP) > 0
+
+
+def catalog_import(uploads, product_names):
+    """Sequential import: {upload_id: (accepted, message, products_added)}."""
+    known = {n.lower() for n in product_names}
+    out = {}
+    for u in sorted(uploads, key=lambda u: (u["uploaded_at"], u["upload_id"])):
+        if u["content"] is None:
+            out[u["upload_id"]] = (False, "Field file is missing.", 0)
+            continue
+        recs = _records(u["content"])
+        msg = None
+        for i, r in enumerate(recs):
+            if len(r) != 3:
+                msg = f"Incorrect number of values on line {i}."
+                break
+        if msg is None:
+            for i, r in enumerate(recs):
+                if not price_ok(r[2]):
+                    msg = f"Incorrect price on line {i}."
+                    break
+        if msg is None:
+            seen = set()
+            for r in recs:
+                n = r[1].lower()
+                if r[1] == "" or n in known or n in seen:
+                    msg = f"Product {r[1]} already exists."
+                    break
+                seen.add(n)
+        if msg is None:
+            known |= {r[1].lower() for r in recs}
+            out[u["upload_id"]] = (True, None, len(recs))
+        else:
+            out[u["upload_id"]] = (False, msg, 0)
+    return out
