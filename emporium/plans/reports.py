@@ -148,6 +148,31 @@ def rank_categories(totals: DataFrame, fold_case: bool) -> DataFrame:
     ).orderBy("rank")
 
 
+def product_order_lines(products: DataFrame, lines: DataFrame, orders: DataFrame, how: str = "left") -> DataFrame:
+    """The product, line, order chain as the reports join it: ``how`` is
+    "full" for the deployed job's form or "left" for the owner service's."""
+    p = products.select(F.col("id").alias("p_id"), F.col("name").alias("name"), F.col("price").alias("unit_price"))
+    l = lines.select(F.col("id").alias("line_id"), "quantity", "product_id", "order_id")
+    o = orders.select(F.col("id").alias("o_id"), "status")
+    return p.join(l, p["p_id"] == l["product_id"], how).join(o, l["order_id"] == o["o_id"], how)
+
+
+def category_order_lines(categories: DataFrame, bridge: DataFrame, products: DataFrame, lines: DataFrame,
+                         orders: DataFrame, how: str = "left") -> DataFrame:
+    """The five-table chain from categories to orders, in ``how`` ("full" or "left") form."""
+    c = categories.select(F.col("id").alias("c_id"), F.col("name").alias("name"))
+    b = bridge.select(F.col("product_id").alias("b_product_id"), F.col("category_id").alias("b_category_id"))
+    p = products.select(F.col("id").alias("p_id"))
+    l = lines.select("quantity", "product_id", "order_id")
+    o = orders.select(F.col("id").alias("o_id"), "status")
+    return (
+        c.join(b, c["c_id"] == b["b_category_id"], how)
+        .join(p, b["b_product_id"] == p["p_id"], how)
+        .join(l, p["p_id"] == l["product_id"], how)
+        .join(o, l["order_id"] == o["o_id"], how)
+    )
+
+
 # ------------------------------------------------------------------- jobs ---
 
 def product_statistics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
