@@ -175,7 +175,11 @@ def access_outcomes(access_log: DataFrame, revoked: DataFrame) -> DataFrame:
 
 def judge_access(access_log: DataFrame, revoked: DataFrame) -> DataFrame:
     """Role check and revocation check of logged requests (one row per row)."""
-    a = access_log.withColumn("key", F.lower("email"))
+    # requests without a token get a key no email can have, so they spread
+    # over all partitions instead of meeting in the NULL key's
+    a = access_log.withColumn(
+        "key", F.coalesce(F.lower("email"), F.concat(F.lit("\u0000"), F.col("request_id").cast("string")))
+    )
     r = revoked.select(F.col("key").alias("rkey"), "revoked_at", "expires_at")
     j = a.join(
         r,

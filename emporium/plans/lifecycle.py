@@ -87,41 +87,54 @@ def replay_events(events: DataFrame, orders: DataFrame) -> DataFrame:
     ``events`` may hold redelivered copies; each event_id gets one verdict.
     Events apply per order in (ts, event_id) order from CREATED, unpaid and
     without courier, whatever the stored status says.
+
+    One join and one partitioning: events join their order on a key that is
+    the parsed order id, or minus the event id when there is none, so events
+    without a usable id spread over all partitions instead of meeting in the
+    NULL key's; the per-order windows then reuse the join's partitioning.
     """
     e = first_copies(events).withColumn("order_id", parsed_order_id(F.col("order_id_json")))
-    known_action = F.col("action").isin(*ACTIONS)
-    stateful = e.where(known_action & F.col("order_id").isNotNull())
-    stateless = e.where(~known_action | F.col("order_id").isNull())
-
+    e = e.withColumn("jkey", F.coalesce(F.col("order_id"), -F.col("event_id")))
     o = orders.select(
-        F.col("id").alias("order_id"), F.col("timestamp").alias("created_at"), "customer_address"
+        F.col("id").alias("jkey"), F.col("timestamp").alias("created_at"), "customer_address"
+    )
+    j = e.join(o, "jkey", "left")
+    a = F.col("action")
+    known_action = a.isin(*ACTIONS)
+    valid = (
+        known_action & F.col("order_id").isNotNull() & F.col("created_at").isNotNull()
+        & (F.col("created_at") <= F.col("ts"))
+    )
+    early = (
+        F.when(~known_action, "Unknown action.")
+        .when(F.col("order_id_json").isNull(), "Missing order id.")
+        .when(~valid, "Invalid order id.")
     )
-    j = stateful.join(o, "order_id", "left")
-    exists = F.col("created_at").isNotNull() & (F.col("created_at") <= F.col("ts"))
-    valid = j.where(exists)
-    unknown = j.where(~exists).select(*stateless.columns)
-
     pos = F.struct("ts", "event_id")
-    w = Window.partitionBy("order_id")
+    w = Window.partitionBy("jkey")
     pay_fail = F.coalesce(_key_checks(), F.when(~_is_customer(), "Insufficient funds."))
     address_fail = (
         F.when(F.col("actor_address").isNull() | (F.col("actor_address") == ""), "Missing address.")
         .when(~is_valid_address("actor_address"), "Invalid address.")
     )
     deliver_fail = F.coalesce(_key_checks(), F.when(~_is_customer(), "Invalid customer account."))
-    a = F.col("action")
 
     staged = (
-        valid.withColumn("pos", pos)
+        j.withColumn("early", early)
+        .withColumn("pos", pos)
         .withColumn("pay_fail", F.when(a == "pay", pay_fail))
         .withColumn("address_fail", F.when(a == "pickup", address_fail))
         .withColumn("deliver_fail", F.when(a == "deliver", deliver_fail))
-        .withColumn("paid_pos", F.min(F.when((a == "pay") & F.col("pay_fail").isNull(), F.col("pos"))).over(w))
+        .withColumn(
+            "paid_pos",
+            F.min(F.when(F.col("early").isNull() & (a == "pay") & F.col("pay_fail").isNull(), F.col("pos"))).over(w),
+        )
         .withColumn(
             "pickup",
             F.min(
                 F.when(
-                    (a == "pickup") & F.col("address_fail").isNull() & (F.col("pos") > F.col("paid_pos")),
+                    F.col("early").isNull() & (a == "pickup") & F.col("address_fail").isNull()
+                    & (F.col("pos") > F.col("paid_pos")),
                     F.struct(F.col("pos").alias("p"), F.col("actor_address").alias("actor")),
                 )
             ).over(w),
@@ -132,8 +145,8 @@ def replay_events(events: DataFrame, orders: DataFrame) -> DataFrame:
             "deliver_pos",
             F.min(
                 F.when(
-                    (a == "deliver") & F.col("deliver_fail").isNull() & (F.col("pos") > F.col("pickup_pos"))
-                    & ~F.col("zero_courier"),
+                    F.col("early").isNull() & (a == "deliver") & F.col("deliver_fail").isNull()
+                    & (F.col("pos") > F.col("pickup_pos")) & ~F.col("zero_courier"),
                     F.col("pos"),
                 )
             ).over(w),
@@ -142,7 +155,7 @@ def replay_events(events: DataFrame, orders: DataFrame) -> DataFrame:
     p = F.col("pos")
     created = F.col("pickup_pos").isNull() | (p <= F.col("pickup_pos"))
     pending = (p > F.col("pickup_pos")) & (F.col("deliver_pos").isNull() | (p <= F.col("deliver_pos")))
-    message = (
+    stateful = (
         F.when(a == "pay", F.coalesce("pay_fail", F.when(p != F.col("paid_pos"), "Transfer already complete.")))
         .when(
             a == "pickup",
@@ -163,18 +176,9 @@ def replay_events(events: DataFrame, orders: DataFrame) -> DataFrame:
             )
         )
     )
-    judged = staged.select(
-        "event_id", "order_id", "action", message.alias("message"), "ts", "actor_address"
-    )
-    rejected_early = stateless.unionByName(unknown).select(
-        "event_id", "order_id", "action",
-        F.when(~known_action, "Unknown action.")
-        .when(F.col("order_id_json").isNull(), "Missing order id.")
-        .otherwise("Invalid order id.").alias("message"),
-        "ts", "actor_address",
-    )
-    return judged.unionByName(rejected_early).select(
-        "event_id", "order_id", "action", F.col("message").isNull().alias("accepted"), "message", "ts",
+    message = F.coalesce(F.col("early"), stateful)
+    return staged.select(
+        "event_id", "order_id", "action", message.isNull().alias("accepted"), message.alias("message"), "ts",
         "actor_address",
     )
 
