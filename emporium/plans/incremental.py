@@ -1,29 +1,33 @@
 """Product statistics kept current by merging daily batches of orders.
 
-Each UTC day of order time is one batch.  A batch's per-product sold and
-waiting units are merged into the persistent table (new products inserted,
-known ones added to), and the table is written as a new version together with
-the day it has absorbed.  A restart reads the latest committed version and
-continues with the next day, so no day is counted twice.  Without Delta Lake
-the merge is a full outer join of the small statistics table with one day's
-aggregate, written to a fresh version folder; readers take the newest
-version that has a success marker.
+Each UTC day of order time is one batch.  The persistent table holds, per day
+partition, the merged statistics of every product name that day touched: the
+name's totals before the day plus the day's sold and waiting units (inserted
+when the name is new, added to otherwise).  The current statistics are each
+name's row of its latest day.
+
+A run merges every day after the last committed one.  All pending days are
+merged in one job, as a running sum per name ordered by day on top of the
+committed state, and appended as day partitions; Spark commits the job as a
+whole, so a stopped run adds nothing and the next run resumes after the last
+committed day without counting a day twice.  ``max_days`` limits one run to
+the next few days, as a scheduler running one day at a time would.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.expressions import utc_date
-from emporium.session import list_names, new_folder, path_exists
+from emporium.session import new_folder, path_exists
 from emporium.sources.tables import read_tables
 
-STATS_SCHEMA = "name STRING, sold BIGINT, waiting BIGINT, last_day DATE"
+TABLE_SCHEMA = "name STRING, sold BIGINT, waiting BIGINT, last_day DATE, day DATE"
 
 
 def day_batch(products: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """name, sold, waiting, day per product and order day (catalogued products only)."""
+    """name, day, sold, waiting per product name and order day (catalogued products only)."""
     o = orders.where(F.col("status").isin("COMPLETE", "CREATED", "PENDING")).select(
         F.col("id").alias("order_id"), "status", utc_date("timestamp").alias("day")
     )
@@ -36,56 +40,66 @@ def day_batch(products: DataFrame, lines: DataFrame, orders: DataFrame) -> DataF
     )
 
 
-def merge(stats: DataFrame, batch: DataFrame) -> DataFrame:
-    """Insert-or-add one batch (name, sold, waiting, day) into the statistics."""
-    b = batch.groupBy("name").agg(
-        F.sum("sold").alias("b_sold"), F.sum("waiting").alias("b_waiting"), F.max("day").alias("b_day")
+def current(table: DataFrame) -> DataFrame:
+    """Each name's statistics as of its latest committed day."""
+    return table.groupBy("name").agg(
+        F.max_by(F.struct("sold", "waiting", "last_day"), "day").alias("s")
+    ).select("name", "s.sold", "s.waiting", "s.last_day")
+
+
+def merge_days(committed: DataFrame, batches: DataFrame) -> DataFrame:
+    """Rows to append: for every (name, day) of ``batches``, the name's
+    committed totals plus its running sum over the batch days so far."""
+    base = current(committed)
+    w = Window.partitionBy("name").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    run = batches.select(
+        "name", "day", F.sum("sold").over(w).alias("run_sold"), F.sum("waiting").over(w).alias("run_waiting")
     )
-    j = stats.join(b, "name", "full")
+    j = run.join(base, "name", "left")
     return j.select(
         "name",
-        (F.coalesce("sold", F.lit(0)) + F.coalesce("b_sold", F.lit(0))).cast("long").alias("sold"),
-        (F.coalesce("waiting", F.lit(0)) + F.coalesce("b_waiting", F.lit(0))).cast("long").alias("waiting"),
-        F.greatest("last_day", "b_day").alias("last_day"),
+        (F.coalesce("sold", F.lit(0)) + F.col("run_sold")).cast("long").alias("sold"),
+        (F.coalesce("waiting", F.lit(0)) + F.col("run_waiting")).cast("long").alias("waiting"),
+        F.col("day").alias("last_day"),
+        "day",
     )
 
 
-def _versions(spark: SparkSession, state_dir: str) -> list[str]:
-    """Committed versions, oldest first: folders whose write finished."""
-    return [v for v in list_names(spark, state_dir) if path_exists(spark, f"{state_dir}/{v}/stats/_SUCCESS")]
-
-
 def run_incremental(spark: SparkSession, products: DataFrame, lines: DataFrame, orders: DataFrame,
-                    state_dir: str, max_days: int | None = None) -> DataFrame:
-    """Merge every not yet committed day, oldest first, then return the table.
-
-    ``state_dir`` keeps one folder per committed day, ``v=<day>``, holding the
-    statistics after that day.  ``max_days`` stops early, as an interrupted
-    run would.
-    """
-    batches = day_batch(products, lines, orders).persist()
-    versions = _versions(spark, state_dir)
-    if versions:
-        last = versions[-1]
-        stats = spark.read.parquet(f"{state_dir}/{last}/stats")
-        done_day = last.split("=", 1)[1]
-        pending = batches.where(F.col("day") > F.lit(done_day).cast("date"))
+                    table_path: str, max_days: int | None = None) -> DataFrame:
+    """Merge the uncommitted days into the table at ``table_path``; return the
+    current statistics (rows with sold + waiting > 0)."""
+    batches = day_batch(products, lines, orders)
+    if path_exists(spark, f"{table_path}/_SUCCESS"):
+        committed = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
+        last = committed.agg(F.max("day")).first()[0]
+        pending = batches.where(F.col("day") > F.lit(last)) if last is not None else batches
     else:
-        stats = spark.createDataFrame([], STATS_SCHEMA)
+        committed = spark.createDataFrame([], TABLE_SCHEMA)
         pending = batches
-    days = [r[0] for r in pending.select("day").distinct().orderBy("day").collect()]
-    for n, day in enumerate(days):
-        if max_days is not None and n >= max_days:
-            break
-        merged = merge(stats, pending.where(F.col("day") == F.lit(day)))
-        path = f"{state_dir}/v={day.isoformat()}/stats"
-        merged.write.parquet(path)
-        stats = spark.read.parquet(path)
-    batches.unpersist()
-    return stats.where(F.col("sold") + F.col("waiting") > 0)
+    if max_days is not None:
+        days = pending.select("day").distinct()
+        first = days.select(
+            "day", F.row_number().over(Window.orderBy("day")).alias("n")  # one row per day
+        ).where(F.col("n") <= max_days).select("day")
+        pending = pending.join(first, "day", "left_semi")
+    merge_days(committed, pending).write.mode("append").partitionBy("day").parquet(table_path)
+    table = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
+    return current(table).where(F.col("sold") + F.col("waiting") > 0)
 
 
 def incremental_product_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     products, lines, orders = read_tables(spark, tables_dir, "shop_products", "order_lines", "shop_orders")
-    state = new_folder(spark, "incremental_product_statistics")
-    return run_incremental(spark, products, lines, orders, state)
+    table = new_folder(spark, "incremental_product_statistics")
+    return run_incremental(spark, products, lines, orders, table)
+
+
+INCREMENTAL_PRODUCT_STATISTICS_SQL = """
+SELECT p.name, CAST(SUM(CASE WHEN o.status = 'COMPLETE' THEN l.quantity ELSE 0 END) AS BIGINT) AS sold,
+       CAST(SUM(CASE WHEN o.status IN ('CREATED', 'PENDING') THEN l.quantity ELSE 0 END) AS BIGINT) AS waiting,
+       MAX(CAST(o.timestamp AT TIME ZONE 'UTC' AS DATE)) AS last_day
+FROM order_lines l JOIN shop_orders o ON o.id = l.order_id AND o.status IN ('COMPLETE', 'CREATED', 'PENDING')
+JOIN shop_products p ON p.id = l.product_id
+GROUP BY p.name
+HAVING SUM(l.quantity) > 0
+"""
