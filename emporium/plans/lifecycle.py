@@ -389,3 +389,40 @@ def approx_delivery_time_quantiles(spark: SparkSession, tables_dir: str, accurac
     return d.groupBy(week.alias("week")).agg(F.count("*").alias("deliveries"), q.alias("q")).select(
         "week", "deliveries", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
+
+
+ORDER_EVENTS_CLEAN_SQL = r"""
+WITH f AS (
+  SELECT event_id, arg_min(struct_pack(ts := ts, received_at := received_at, action := action,
+                                       order_id_json := order_id_json, actor_address := actor_address,
+                                       has_keys := has_keys, has_passphrase := has_passphrase,
+                                       credentials_ok := credentials_ok), received_at) AS e,
+         COUNT(*) AS copies
+  FROM order_events GROUP BY event_id
+), p AS (
+  SELECT event_id, e.*, copies,
+         CASE WHEN json_valid(trim(e.order_id_json)) AND json_type(trim(e.order_id_json)) IN ('BIGINT', 'UBIGINT')
+              AND TRY_CAST(trim(e.order_id_json) AS HUGEINT) BETWEEN 1 AND 9223372036854775807
+              THEN CAST(trim(e.order_id_json) AS BIGINT) END AS oid,
+         CASE WHEN regexp_matches(e.actor_address, '^(0x)?[0-9a-fA-F]{40}$')
+              THEN '0x' || lower(regexp_replace(e.actor_address, '^0x', '')) END AS actor
+  FROM f
+)
+SELECT event_id, ts, received_at, action,
+       CASE WHEN order_id_json IS NULL THEN 'missing' WHEN oid IS NOT NULL THEN 'ok' ELSE 'invalid' END AS id_state,
+       oid AS order_id, actor, actor IS NOT NULL AS actor_valid, has_keys, has_passphrase, credentials_ok, copies
+FROM p
+"""
+
+LATE_EVENT_AUDIT_SQL = """
+WITH f AS (
+  SELECT event_id, MIN(received_at) AS received_at, arg_min(ts, received_at) AS ts,
+         arg_min(action, received_at) AS action, COUNT(*) AS copies
+  FROM order_events GROUP BY event_id
+)
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, action, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > 3600000000) AS late,
+       CAST(floor(MAX(epoch_us(received_at) - epoch_us(ts)) / 1000000) AS BIGINT) AS max_delay_s,
+       COUNT(*) FILTER (WHERE copies > 1) AS redelivered
+FROM f GROUP BY 1, 2
+"""

@@ -31,8 +31,11 @@ def _stored(spark):
     return o, lines
 
 
+def body(items, **fields):
+    return json.dumps({"requests": items, **fields})
+
+
 def test_request_verdicts(spark):
-    body = lambda items, **kw: json.dumps({"requests": items, **kw})
     payloads = [
         json.dumps({"address": ADDR}),
         body([{}], address=ADDR),
