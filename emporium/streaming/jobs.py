@@ -264,49 +264,59 @@ def _latest_rows(log: EpochLog, keys: list[str], schema: str) -> DataFrame:
     return updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("v")).select(*keys, "v.*")
 
 
-HOURLY_SCHEMA = "window_start TIMESTAMP, requests BIGINT, buyers BIGINT, units BIGINT"
+BUYER_HOURS = "window_start TIMESTAMP, buyer STRING, requests BIGINT, units BIGINT"
 
 
 def hourly_requests_stream(requests: DataFrame, log: EpochLog, delay: str = "7 days"):
-    """Requests, distinct buyers and requested units per clock hour, updated
-    as rows arrive; rows more than ``delay`` behind the newest are dropped."""
-    hourly = (
+    """Requests and units per (clock hour, buyer), updated as rows arrive;
+    rows more than ``delay`` behind the newest are dropped.  Each state row is
+    one buyer's hour, so no state grows with the traffic of a whole hour."""
+    per_buyer = (
         requests.withWatermark("ts", delay)
-        .groupBy(F.window("ts", "1 hour").alias("w"))
-        .agg(
-            F.count("*").alias("requests"),
-            F.size(F.collect_set(customer_key("email"))).cast("long").alias("buyers"),
-            F.sum(_request_units()).cast("long").alias("units"),
-        )
-        .select(F.col("w.start").alias("window_start"), "requests", "buyers", "units")
+        .groupBy(F.window("ts", "1 hour").alias("w"), customer_key("email").alias("buyer"))
+        .agg(F.count("*").alias("requests"), F.sum(_request_units()).cast("long").alias("units"))
+        .select(F.col("w.start").alias("window_start"), "buyer", "requests", "units")
+    )
+    return per_buyer.writeStream.outputMode("update").foreachBatch(_publish_updates(log))
+
+
+def hourly_totals(log: EpochLog) -> DataFrame:
+    """window_start, requests, buyers, units from the committed updates."""
+    latest = _latest_rows(log, ["window_start", "buyer"], BUYER_HOURS)
+    return latest.groupBy("window_start").agg(
+        F.sum("requests").cast("long").alias("requests"), F.count("buyer").alias("buyers"),
+        F.sum("units").cast("long").alias("units"),
     )
-    return hourly.writeStream.outputMode("update").foreachBatch(_publish_updates(log))
 
 
 def stream_order_requests_hourly(spark: SparkSession, tables_dir: str, delay: str = "7 days") -> DataFrame:
     log = EpochLog(spark, new_folder(spark, "requests_hourly/out"))
     requests = stream_table(spark, stream_path(tables_dir, "order_requests"), "order_requests")
     _run(hourly_requests_stream(requests, log, delay), new_folder(spark, "requests_hourly/cp"))
-    return _latest_rows(log, ["window_start"], HOURLY_SCHEMA)
+    return hourly_totals(log)
 
 
-DENIALS_SCHEMA = "window_start TIMESTAMP, route STRING, http_status INT, requests BIGINT, users BIGINT"
+DENIED_REQUESTS = "window_start TIMESTAMP, route STRING, http_status INT, request_id BIGINT, user STRING"
 
 
 def access_denials_stream(log_rows: DataFrame, revoked: DataFrame, out: EpochLog, delay: str = "1 day"):
-    """401 and 403 answers per five minutes and route.  Repeated log rows are
-    one request, so requests and users are counted as distinct sets."""
+    """401 and 403 answers by five-minute window and route, one state row per
+    request, so repeated log rows of a request count once."""
     judged = judge_access(log_rows.withWatermark("ts", delay), revoked)
-    counts = (
+    per_request = (
         judged.where(F.col("http_status").isin(401, 403))
-        .groupBy(F.window("ts", "5 minutes").alias("w"), "route", "http_status")
-        .agg(
-            F.size(F.collect_set("request_id")).cast("long").alias("requests"),
-            F.size(F.collect_set(F.lower("email"))).cast("long").alias("users"),
-        )
-        .select(F.col("w.start").alias("window_start"), "route", "http_status", "requests", "users")
+        .groupBy(F.window("ts", "5 minutes").alias("w"), "route", "http_status", "request_id")
+        .agg(F.max(F.lower("email")).alias("user"))
+        .select(F.col("w.start").alias("window_start"), "route", "http_status", "request_id", "user")
+    )
+    return per_request.writeStream.outputMode("update").foreachBatch(_publish_updates(out))
+
+
+def denial_counts(out: EpochLog) -> DataFrame:
+    latest = _latest_rows(out, ["window_start", "route", "http_status", "request_id"], DENIED_REQUESTS)
+    return latest.groupBy("window_start", "route", "http_status").agg(
+        F.count("*").alias("requests"), F.countDistinct("user").alias("users")
     )
-    return counts.writeStream.outputMode("update").foreachBatch(_publish_updates(out))
 
 
 def stream_access_denials(spark: SparkSession, tables_dir: str, delay: str = "1 day") -> DataFrame:
@@ -315,7 +325,7 @@ def stream_access_denials(spark: SparkSession, tables_dir: str, delay: str = "1
     out = EpochLog(spark, new_folder(spark, "access_denials/out"))
     log_rows = stream_table(spark, stream_path(tables_dir, "access_log"), "access_log")
     _run(access_denials_stream(log_rows, revoked, out, delay), new_folder(spark, "access_denials/cp"))
-    return _latest_rows(out, ["window_start", "route", "http_status"], DENIALS_SCHEMA)
+    return denial_counts(out)
 
 
 # ------------------------------------------------- product statistics -------
