@@ -12,6 +12,7 @@ works on one row per bucket, not per event.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,31 +36,48 @@ def carry_non_null(
     decreases along ``order`` within a key.  Rows with a NULL key must be
     filtered out beforehand.
     """
+    return carry_many(df, keys, order, bucket, [Carry(value, out, forward, inclusive)])
+
+
+@dataclass(frozen=True)
+class Carry:
+    """One value to carry: ``value`` becomes column ``out``."""
+
+    value: Column
+    out: str
+    forward: bool = True
+    inclusive: bool = False
+
+
+def carry_many(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: str,
+               carries: Sequence[Carry]) -> DataFrame:
+    """Several ``carry_non_null`` scans sharing one partitioning, one summary
+    aggregate and one join back."""
     keys = list(keys)
-    tmp, part = f"__{out}_v", keys + [bucket]
-    d = df.withColumn(tmp, value)
+    part = keys + [bucket]
+    d = df
+    for i, c in enumerate(carries):
+        d = d.withColumn(f"__v{i}", c.value)
     w = Window.partitionBy(*part).orderBy(*order)
-    if forward:
-        frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        inner = F.last(tmp, ignorenulls=True).over(frame)
-        edge = F.max_by(F.col(tmp), F.when(F.col(tmp).isNotNull(), F.struct(*order)))
-        across = F.last("__edge", ignorenulls=True).over(
-            Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-        )
-    else:
-        frame = w.rowsBetween(0 if inclusive else 1, Window.unboundedFollowing)
-        inner = F.first(tmp, ignorenulls=True).over(frame)
-        edge = F.min_by(F.col(tmp), F.when(F.col(tmp).isNotNull(), F.struct(*order)))
-        across = F.first("__edge", ignorenulls=True).over(
-            Window.partitionBy(*keys).orderBy(bucket).rowsBetween(1, Window.unboundedFollowing)
-        )
-    summary = (
-        d.groupBy(*part).agg(edge.alias("__edge"))
-        .select(*part, across.alias("__carry"))
-    )
-    return (
-        d.withColumn("__inner", inner)
-        .join(summary, part, "left")
-        .withColumn(out, F.coalesce("__inner", "__carry"))
-        .drop(tmp, "__inner", "__carry")
-    )
+    across = Window.partitionBy(*keys).orderBy(bucket)
+    inner, edges, spread = [], [], []
+    for i, c in enumerate(carries):
+        v = F.col(f"__v{i}")
+        if c.forward:
+            frame = w.rowsBetween(Window.unboundedPreceding, 0 if c.inclusive else -1)
+            inner.append(F.last(v, ignorenulls=True).over(frame).alias(f"__in{i}"))
+            edges.append(F.max_by(v, F.when(v.isNotNull(), F.struct(*order))).alias(f"__e{i}"))
+            spread.append(F.last(f"__e{i}", ignorenulls=True).over(
+                across.rowsBetween(Window.unboundedPreceding, -1)).alias(f"__c{i}"))
+        else:
+            frame = w.rowsBetween(0 if c.inclusive else 1, Window.unboundedFollowing)
+            inner.append(F.first(v, ignorenulls=True).over(frame).alias(f"__in{i}"))
+            edges.append(F.min_by(v, F.when(v.isNotNull(), F.struct(*order))).alias(f"__e{i}"))
+            spread.append(F.first(f"__e{i}", ignorenulls=True).over(
+                across.rowsBetween(1, Window.unboundedFollowing)).alias(f"__c{i}"))
+    summary = d.groupBy(*part).agg(*edges).select(*part, *spread)
+    out = d.select("*", *inner).join(summary, part, "left")
+    for i, c in enumerate(carries):
+        out = out.withColumn(c.out, F.coalesce(f"__in{i}", f"__c{i}"))
+    drop = [f"__{p}{i}" for i in range(len(carries)) for p in ("v", "in", "c")]
+    return out.drop(*drop)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.expressions import customer_key, is_valid_email, utc_date, utc_floor
-from emporium.operators.sequence import carry_non_null
+from emporium.operators.sequence import Carry, carry_many, carry_non_null
 from emporium.sources.tables import read_tables
 
 REGISTER_KINDS = {"register_customer": "customer", "register_courier": "courier"}
@@ -92,11 +92,10 @@ def account_timeline(users: DataFrame, requests: DataFrame) -> DataFrame:
         (F.col("step") == "R") & F.col("accepted"),
         F.struct("credential_digest", "forename", "surname", role.alias("role_name")),
     )
-    keyed = carry_non_null(keyed, ["key"], order, "day", new_account, "last_registered")
-    keyed = carry_non_null(
-        keyed, ["key"], order, "day",
-        F.when((F.col("step") == "R") & F.col("accepted"), F.col("ts")), "next_registration", forward=False,
-    )
+    keyed = carry_many(keyed, ["key"], order, "day", [
+        Carry(new_account, "last_registered"),
+        Carry(F.when((F.col("step") == "R") & F.col("accepted"), F.col("ts")), "next_registration", forward=False),
+    ])
     keyed = keyed.withColumn(
         "current", F.when(F.col("exists_before"), F.coalesce("last_registered", "stored"))
     ).drop("last_registered", "prev_step", "stored")
