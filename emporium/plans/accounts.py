@@ -231,9 +231,16 @@ def write_account_snapshots(spark: SparkSession, tables_dir: str, out_dir: str)
     t.unpersist()
 
 
+def revocation_windows(users: DataFrame, requests: DataFrame) -> DataFrame:
+    """Revocation windows from the requests that change accounts; logins
+    change no state, so they are left out of the replay."""
+    changes = requests.where(F.col("kind").isin("delete", *REGISTER_KINDS))
+    return revocations(account_timeline(users, changes))
+
+
 def _access(spark: SparkSession, tables_dir: str) -> DataFrame:
     users, requests, log = read_tables(spark, tables_dir, "users", "auth_requests", "access_log")
-    return access_outcomes(log, revocations(account_timeline(users, requests)))
+    return access_outcomes(log, revocation_windows(users, requests))
 
 
 def access_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

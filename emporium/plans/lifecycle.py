@@ -28,6 +28,7 @@ from emporium.functions.expressions import (
     wallet_digits,
     whole_seconds_between,
 )
+from emporium.operators.quantiles import lower_quantile
 from emporium.sources.tables import read_tables
 
 ACTIONS = ("pay", "pickup", "deliver")
@@ -294,12 +295,13 @@ def courier_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _courier_stats(o: DataFrame) -> DataFrame:
+    counts = o.groupBy("courier").agg(
+        F.count("*").alias("pickups"), F.count("delivered_at").alias("delivered"), F.max("s").alias("max_deliver_s")
+    )
     # lower median: the value at position ceil(n/2) of the ascending delivery times
-    return o.groupBy("courier").agg(
-        F.count("*").alias("pickups"),
-        F.count("delivered_at").alias("delivered"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY s)").cast("long").alias("median_deliver_s"),
-        F.max("s").alias("max_deliver_s"),
+    median = lower_quantile(o, ["courier"], "s", 0.5, "median_deliver_s")
+    return counts.join(median, "courier", "left").select(
+        "courier", "pickups", "delivered", "median_deliver_s", "max_deliver_s"
     )
 
 

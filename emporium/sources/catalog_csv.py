@@ -48,12 +48,18 @@ def _field(i: int) -> Column:
 
 def scan_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """Catalog files in a folder, one upload per file: upload_id is the file's
-    position in path order, content the whole file text."""
+    position in path order, uploaded_at its modification time, content the
+    whole file text."""
     files = spark.read.option("wholetext", True).text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content")
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("uploaded_at"),
+        F.col("value").alias("content"),
     )
-    return files.select(
-        F.dense_rank().over(Window.orderBy("file_name")).cast("long").alias("upload_id"),
-        F.current_timestamp().alias("uploaded_at"), F.lit(None).cast("string").alias("owner_email"),
+    # rank the file names alone (one row per file), then attach the contents
+    ids = files.select("file_name").select(
+        "file_name", F.row_number().over(Window.orderBy("file_name")).cast("long").alias("upload_id")
+    )
+    return files.join(ids, "file_name").select(
+        "upload_id", "uploaded_at", F.lit(None).cast("string").alias("owner_email"),
         "file_name", "content",
     )

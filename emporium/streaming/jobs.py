@@ -25,7 +25,7 @@ from emporium.functions.expressions import (
     is_valid_address,
     positive_int,
 )
-from emporium.plans.accounts import account_timeline, judge_access, revocations
+from emporium.plans.accounts import judge_access, revocation_windows
 from emporium.plans.catalog import load_catalog
 from emporium.plans.lifecycle import ACTIONS, parsed_order_id
 from emporium.plans.orders import place_orders
@@ -321,7 +321,7 @@ def denial_counts(out: EpochLog) -> DataFrame:
 
 def stream_access_denials(spark: SparkSession, tables_dir: str, delay: str = "1 day") -> DataFrame:
     users, auth = read_tables(spark, tables_dir, "users", "auth_requests")
-    revoked = revocations(account_timeline(users, auth))
+    revoked = revocation_windows(users, auth)
     out = EpochLog(spark, new_folder(spark, "access_denials/out"))
     log_rows = stream_table(spark, stream_path(tables_dir, "access_log"), "access_log")
     _run(access_denials_stream(log_rows, revoked, out, delay), new_folder(spark, "access_denials/cp"))

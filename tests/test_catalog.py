@@ -130,3 +130,24 @@ def test_search_terms(spark, sf001):
     assert named.where(~F.lower("name").contains("kettle")).count() == 0
     wild = catalog.search_products_frame(products, bridge, cats, "k_ttle", "")
     assert wild.count() >= named.count()
+
+
+def test_folder_of_files_reads_as_uploads(spark):
+    import os
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="uploads-")
+    files = {"a.csv": "A,Alpha,1\nB,Beta,2\n", "b.csv": "A,Gamma,x\n", "c.csv": "A,alpha,3\n"}
+    for i, (name, text) in enumerate(files.items()):
+        path = os.path.join(folder, name)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(text)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    from emporium.sources.catalog_csv import scan_catalog_csv
+
+    uploads = scan_catalog_csv(spark, folder)
+    got = {r.file_name.rsplit("/", 1)[-1]: (r.accepted, r.message) for r in
+           catalog.judge_uploads(uploads, _products(spark, []))[0].join(uploads.select("upload_id", "file_name"),
+                                                                       "upload_id").collect()}
+    assert got == {"a.csv": (True, None), "b.csv": (False, "Incorrect price on line 0."),
+                   "c.csv": (False, "Product alpha already exists.")}

@@ -164,3 +164,35 @@ def test_sample_is_reproducible_and_sized(spark, sf001, seed):
     for r in orders.groupBy("status").count().collect():
         n = r["count"]
         assert abs(sizes.get(r.status, 0) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
+
+
+def test_lower_quantile_matches_sorting(spark):
+    import random
+
+    from emporium.operators.quantiles import lower_quantile
+
+    rnd = random.Random(5)
+    data = [("hot", rnd.randint(0, 20000)) for _ in range(3000)] + [("a", 7), ("b", 1), ("b", 5), ("c", None)]
+    df = spark.createDataFrame(data, "k string, s long")
+    for q in (0.5, 0.9, 0.01):
+        got = {r.k: r.m for r in lower_quantile(df, ["k"], "s", q, "m", width=600).collect()}
+        want = {}
+        for k in {d[0] for d in data}:
+            vals = sorted(v for kk, v in data if kk == k and v is not None)
+            if vals:
+                want[k] = vals[max(1, math.ceil(q * len(vals))) - 1]
+        assert got == want
+
+
+def test_courier_medians(spark, sf001):
+    d = lifecycle._delivered_with_times(spark, sf001)
+    out = {r.courier: (r.delivered, r.median_deliver_s) for r in lifecycle.courier_performance(spark, sf001).collect()}
+    from emporium.functions.expressions import whole_seconds_between
+
+    times = defaultdict(list)
+    for r in d.select(F.lower(F.regexp_replace("courier_address", "^0x", "")).alias("c"),
+                      whole_seconds_between("picked_at", "delivered_at").alias("t")).collect():
+        times[r.c].append(r.t)
+    for c, ts in times.items():
+        ts.sort()
+        assert out[c] == (len(ts), ts[math.ceil(len(ts) / 2) - 1])
