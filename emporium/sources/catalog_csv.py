@@ -50,7 +50,7 @@ def scan_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """Catalog files in a folder, one upload per file: upload_id is the file's
     position in path order, uploaded_at its modification time, content the
     whole file text."""
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("uploaded_at"),
         F.col("value").alias("content"),
