@@ -365,7 +365,7 @@ def catalog_price_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("category_id", "category_name", "products", "min_price", "p25", "p50", "p75", "max_price")
 
 
-# ---------------------------------------------------------- reference SQL ---
+# ------------------------------------------- the same results as SQL ---
 
 PRODUCT_STATISTICS_REPORT_SQL = """
 SELECT p.name AS name,

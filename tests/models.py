@@ -1,4 +1,4 @@
-"""Sequential reference models: plain Python loops that apply one request or
+"""Sequential models: plain Python loops that apply one request or
 event at a time, used to check the set-at-a-time Spark jobs."""
 
 from __future__ import annotations
