@@ -123,12 +123,18 @@ def parse_price(text: Column | str) -> Column:
     """Catalog price text to DECIMAL(18,6); NULL unless a finite number that
     stays above 0 at six decimal places.  Surrounding blanks are allowed and an
     exponent is accepted; ``nan``, ``inf`` and ``1_0`` are not numbers here."""
-    t = F.trim(_col(text))
+    t = F.regexp_replace(_col(text), r"^\s+|\s+\z", "")
     shaped = t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
     value = t.try_cast("decimal(38,6)")
     return F.when(shaped & (value > 0), value.cast("decimal(18,6)"))
 
 
+def split_categories(text: Column | str) -> Column:
+    """The pipe-separated category list of a catalog line, untrimmed, with
+    empty parts kept (``a||b`` has three parts)."""
+    return F.split(_col(text), r"\|", -1)
+
+
 def amount_due(price: Column | str) -> Column:
     """Order price rounded up to a whole unit, as paid into escrow."""
     return F.ceil(_col(price)).cast("long")

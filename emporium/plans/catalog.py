@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.functions.expressions import matches_term, parse_price
+from emporium.functions.expressions import matches_term, parse_price, split_categories
 from emporium.operators.ids import assign_ids
 from emporium.plans.reports import product_category_lists_frame
 from emporium.session import work_root
@@ -179,7 +179,7 @@ def load_catalog(uploads: DataFrame, products: DataFrame, categories: DataFrame,
     )
     mentions = new_products.select(
         "rank", "line_no", "product_id",
-        F.posexplode(F.split(F.col("categories"), r"\|", -1)).alias("pos", "category"),
+        F.posexplode(split_categories("categories")).alias("pos", "category"),
     ).withColumn("lcat", F.lower("category"))
     stored_cats = categories.groupBy(F.lower("name").alias("lcat")).agg(F.min("id").alias("category_id"))
     fresh = (

@@ -82,43 +82,58 @@ def _is_customer() -> Column:
     return F.coalesce(address_key("actor_address") == address_key("customer_address"), F.lit(False))
 
 
-def replay_events(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """event_id, order_id, action, accepted, message, ts, actor_address.
-
-    ``events`` may hold redelivered copies; each event_id gets one verdict.
-    Events apply per order in (ts, event_id) order from CREATED, unpaid and
-    without courier, whatever the stored status says.
-
-    One join and one partitioning: events join their order on a key that is
-    the parsed order id, or minus the event id when there is none, so events
-    without a usable id spread over all partitions instead of meeting in the
-    NULL key's; the per-order windows then reuse the join's partitioning.
+def validate_order_events(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """The checks of each event that need no order state.
+
+    Adds ``order_id`` (the parsed JSON id), ``jkey`` (the order id, or minus
+    the event id when there is none, so that events without a usable id
+    spread over all partitions instead of meeting in the NULL key's),
+    ``id_error`` ('Unknown action.', 'Missing order id.' or 'Invalid order
+    id.' for a non-integer, unknown or not yet created order), ``keys_error``,
+    ``address_error``, ``is_customer`` and ``zero_actor``.
     """
-    e = first_copies(events).withColumn("order_id", parsed_order_id(F.col("order_id_json")))
+    e = events.withColumn("order_id", parsed_order_id(F.col("order_id_json")))
     e = e.withColumn("jkey", F.coalesce(F.col("order_id"), -F.col("event_id")))
-    o = orders.select(
-        F.col("id").alias("jkey"), F.col("timestamp").alias("created_at"), "customer_address"
-    )
+    o = orders.select(F.col("id").alias("jkey"), F.col("timestamp").alias("created_at"), "customer_address")
     j = e.join(o, "jkey", "left")
-    a = F.col("action")
-    known_action = a.isin(*ACTIONS)
+    known_action = F.col("action").isin(*ACTIONS)
     valid = (
         known_action & F.col("order_id").isNotNull() & F.col("created_at").isNotNull()
         & (F.col("created_at") <= F.col("ts"))
     )
-    early = (
+    id_error = (
         F.when(~known_action, "Unknown action.")
         .when(F.col("order_id_json").isNull(), "Missing order id.")
         .when(~valid, "Invalid order id.")
     )
-    pos = F.struct("ts", "event_id")
-    w = Window.partitionBy("jkey")
-    pay_fail = F.coalesce(_key_checks(), F.when(~_is_customer(), "Insufficient funds."))
-    address_fail = (
+    address_error = (
         F.when(F.col("actor_address").isNull() | (F.col("actor_address") == ""), "Missing address.")
         .when(~is_valid_address("actor_address"), "Invalid address.")
     )
-    deliver_fail = F.coalesce(_key_checks(), F.when(~_is_customer(), "Invalid customer account."))
+    return j.select(
+        "*", id_error.alias("id_error"), _key_checks().alias("keys_error"), address_error.alias("address_error"),
+        _is_customer().alias("is_customer"),
+        F.coalesce(address_key("actor_address") == ZERO_WALLET, F.lit(False)).alias("zero_actor"),
+    )
+
+
+def replay_events(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """event_id, order_id, action, accepted, message, ts, actor_address.
+
+    ``events`` may hold redelivered copies; each event_id gets one verdict.
+    Events apply per order in (ts, event_id) order from CREATED, unpaid and
+    without courier, whatever the stored status says.  One join and one
+    partitioning: the per-order windows reuse the partitioning of the join
+    in ``validate_order_events``.
+    """
+    j = validate_order_events(first_copies(events), orders)
+    a = F.col("action")
+    early = F.col("id_error")
+    pay_fail = F.coalesce("keys_error", F.when(~F.col("is_customer"), "Insufficient funds."))
+    address_fail = F.col("address_error")
+    deliver_fail = F.coalesce("keys_error", F.when(~F.col("is_customer"), "Invalid customer account."))
+    pos = F.struct("ts", "event_id")
+    w = Window.partitionBy("jkey")
 
     staged = (
         j.withColumn("early", early)

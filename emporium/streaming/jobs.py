@@ -18,16 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from emporium.functions.expressions import (
-    ZERO_WALLET,
-    address_key,
-    customer_key,
-    is_valid_address,
-    positive_int,
-)
+from emporium.functions.expressions import customer_key, positive_int
 from emporium.plans.accounts import judge_access, revocation_windows
 from emporium.plans.catalog import load_catalog
-from emporium.plans.lifecycle import ACTIONS, parsed_order_id
+from emporium.plans.lifecycle import validate_order_events
 from emporium.plans.orders import place_orders
 from emporium.session import new_folder
 from emporium.sources.tables import SCHEMAS, read_tables, stream_path, stream_table
@@ -172,34 +166,15 @@ def _lifecycle(delay_ms: int):
 
 def _stage_events(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Stateless parts of each event's checks, computed in Spark."""
-    oid = parsed_order_id(F.col("order_id_json"))
-    o = orders.select(F.col("id").alias("oid"), F.col("timestamp").alias("created_at"), "customer_address")
-    e = events.withColumn("order_id", oid).join(o, F.col("order_id") == F.col("oid"), "left")
-    known = F.col("action").isin(*ACTIONS)
-    pre = (
-        F.when(~known, "Unknown action.")
-        .when(F.col("order_id_json").isNull(), "Missing order id.")
-        .when(F.col("order_id").isNull() | F.col("created_at").isNull() | (F.col("created_at") > F.col("ts")),
-              "Invalid order id.")
-    )
-    keys = (
-        F.when(~F.coalesce("has_keys", F.lit(False)), "Missing keys.")
-        .when(~F.coalesce("has_passphrase", F.lit(False)), "Missing passphrase.")
-        .when(~F.coalesce("credentials_ok", F.lit(False)), "Invalid credentials.")
-    )
-    address = (
-        F.when(F.col("actor_address").isNull() | (F.col("actor_address") == ""), "Missing address.")
-        .when(~is_valid_address("actor_address"), "Invalid address.")
-    )
-    customer = F.coalesce(address_key("actor_address") == address_key("customer_address"), F.lit(False))
-    return e.select(
+    checked = validate_order_events(events, orders)
+    return checked.select(
         F.coalesce(F.col("order_id").cast("string"), F.concat(F.lit("e:"), F.col("event_id").cast("string")))
         .alias("key"),
         "event_id", "order_id", "action", "received_at",
         (F.unix_micros("ts") / 1000).cast("long").alias("ts_ms"),
         (F.unix_micros("received_at") / 1000).cast("long").alias("received_ms"),
-        pre.alias("pre"), keys.alias("keys"), customer.alias("customer"), address.alias("address"),
-        F.coalesce(address_key("actor_address") == ZERO_WALLET, F.lit(False)).alias("zero"),
+        F.col("id_error").alias("pre"), F.col("keys_error").alias("keys"), F.col("is_customer").alias("customer"),
+        F.col("address_error").alias("address"), F.col("zero_actor").alias("zero"),
     )
 
 

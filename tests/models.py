@@ -178,7 +178,7 @@ _PRICE = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\Z")
 def price_ok(text):
     from decimal import ROUND_HALF_UP, Decimal
 
-    t = text.strip(" ")
+    t = text.strip()
     if not _PRICE.match(t):
         return False
     return Decimal(t).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP) > 0
