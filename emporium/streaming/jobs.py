@@ -22,7 +22,7 @@ from emporium.functions.expressions import customer_key, positive_int
 from emporium.plans.accounts import judge_access, revocation_windows
 from emporium.plans.catalog import load_catalog
 from emporium.plans.lifecycle import validate_order_events
-from emporium.plans.orders import place_orders
+from emporium.plans.orders import PLACED_VERDICTS, place_new_requests
 from emporium.session import new_folder
 from emporium.sources.tables import SCHEMAS, read_tables, stream_path, stream_table
 from emporium.streaming.epochs import EpochLog
@@ -333,23 +333,13 @@ def stream_product_statistics(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ------------------------------------------------------------ intake --------
 
-PLACED_VERDICTS = "request_id LONG, accepted BOOLEAN, message STRING, order_id LONG, price DECIMAL(38,6)"
-
-
 def order_intake_stream(requests: DataFrame, products: DataFrame, orders: DataFrame, lines: DataFrame,
                         log: EpochLog):
     """Judge each micro-batch of requests against the stored orders plus those
     created by committed batches; a request id already judged is skipped."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if log.committed_attempt(epoch) is not None:
-            return
-        judged = log.read("verdicts", PLACED_VERDICTS).select("request_id")
-        fresh = batch.dropDuplicates(["request_id"]).join(judged, "request_id", "left_anti")
-        all_orders = orders.unionByName(log.read("orders", SCHEMAS["shop_orders"]))
-        all_lines = lines.unionByName(log.read("lines", SCHEMAS["order_lines"]))
-        out = place_orders(fresh, products, all_orders, all_lines)
-        log.write(epoch, out)
+        place_new_requests(batch, products, orders, lines, log, epoch)
 
     return requests.writeStream.foreachBatch(handle)
 
