@@ -443,3 +443,28 @@ SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, action, COUNT(*) AS events,
        COUNT(*) FILTER (WHERE copies > 1) AS redelivered
 FROM f GROUP BY 1, 2
 """
+
+
+def order_status_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose stored status differs from the status the event log gives
+    them, for reconciling the order table with the escrow's history."""
+    verdicts, orders = _verdicts(spark, tables_dir)
+    updated = updated_orders(orders, order_outcomes(verdicts))
+    stored = orders.select("id", F.col("status").alias("stored_status"))
+    return updated.join(stored, "id").where(~F.col("stored_status").eqNullSafe(F.col("status"))).select(
+        F.col("id").alias("order_id"), "stored_status", F.col("status").alias("replayed_status"), "paid",
+        "courier_address",
+    )
+
+
+def courier_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per courier wallet: delivered orders and the escrow payout totals."""
+    payouts = delivery_payouts(spark, tables_dir)
+    courier = F.lower(F.regexp_replace("courier_address", r"^0x", ""))
+    return payouts.groupBy(courier.alias("courier")).agg(
+        F.count("*").alias("deliveries"),
+        F.sum("paid_amount").alias("paid_total"),
+        F.sum("courier_share").alias("courier_total"),
+        F.sum("owner_share").alias("owner_total"),
+        F.sum("retained").alias("retained_total"),
+    )

@@ -116,3 +116,19 @@ def test_status_history_periods_chain(spark, sf001):
     h = lifecycle.order_status_history(spark, sf001)
     assert h.where(F.col("is_current")).groupBy("order_id").count().where("count != 1").count() == 0
     assert h.where(F.col("valid_to") < F.col("valid_from")).count() == 0
+
+
+def test_status_drift_lists_exactly_the_disagreements(spark, sf001):
+    drift = {r.order_id: (r.stored_status, r.replayed_status)
+             for r in lifecycle.order_status_drift(spark, sf001).collect()}
+    updated = {r.id: r.status for r in lifecycle.order_status_update(spark, sf001).collect()}
+    stored = {r.id: r.status for r in read_tables(spark, sf001, "shop_orders")[0].collect()}
+    assert drift == {k: (stored[k], v) for k, v in updated.items() if stored[k] != v}
+
+
+def test_courier_payouts_add_up(spark, sf001):
+    per = lifecycle.courier_payouts(spark, sf001).collect()
+    ledger = lifecycle.delivery_payouts(spark, sf001)
+    assert sum(r.deliveries for r in per) == ledger.count()
+    for r in per:
+        assert r.courier_total + r.owner_total + r.retained_total == r.paid_total
