@@ -35,34 +35,50 @@ def _run(writer, checkpoint: str) -> None:
 
 # ------------------------------------------------------------ dedup ---------
 
-DEDUP_STATE = "first_received_ms LONG"
+DEDUP_STATE = "ids ARRAY<LONG>, first_ms ARRAY<LONG>"
+EVENT_FIELDS = [c.split()[0] for c in SCHEMAS["order_events"].split(", ")]
 
 
-def _first_copy(horizon_ms: int):
+def _first_copies_in_bucket(horizon_ms: int):
+    """Per hash bucket of event ids: pass each unseen event's earliest copy
+    and remember its id until ``horizon`` after its first arrival."""
+
     def fn(key, pdfs, state):
-        if state.hasTimedOut:
+        seen = dict(zip(state.get[0], state.get[1])) if state.exists else {}
+        wm = state.getCurrentWatermarkMs()
+        if not state.hasTimedOut:
+            rows = pd.concat(list(pdfs), ignore_index=True)
+            rows = rows.sort_values(["received_at", "event_id"], kind="stable")
+            fresh = rows[~rows["event_id"].isin(list(seen))].drop_duplicates("event_id", keep="first")
+            if len(fresh):
+                ms = fresh["received_at"].astype("int64") // 1_000_000
+                seen.update(zip(fresh["event_id"].astype("int64").tolist(), ms.astype("int64").tolist()))
+                yield fresh[EVENT_FIELDS]
+        seen = {i: t for i, t in seen.items() if t + horizon_ms >= wm}
+        if seen:
+            state.update((list(seen), list(seen.values())))
+            state.setTimeoutTimestamp(max(min(seen.values()) + horizon_ms, wm + 1))
+        elif state.exists:
             state.remove()
-            return
-        rows = pd.concat(list(pdfs), ignore_index=True)
-        if state.exists:
-            return
-        first = rows.sort_values("received_at", kind="stable").head(1)
-        ms = int(first["received_at"].iloc[0].value // 1_000_000)
-        state.update((ms,))
-        state.setTimeoutTimestamp(ms + horizon_ms)
-        yield first
 
     return fn
 
 
-def event_dedup_stream(events: DataFrame, sink: str, checkpoint: str, horizon: str = "7 days"):
-    """Pass each event_id once: its earliest copy, remembered for ``horizon``."""
+def event_dedup_stream(events: DataFrame, sink: str, checkpoint: str, horizon: str = "7 days",
+                       buckets: int = 256):
+    """Pass each event_id once: its earliest copy, remembered for ``horizon``.
+
+    State is kept per hash bucket of event ids, so one call deduplicates a
+    whole slice of a micro-batch at once instead of one event at a time.
+    """
     horizon_ms = int(pd.Timedelta(horizon).total_seconds() * 1000)
     out = (
         events.withWatermark("received_at", horizon)
-        .groupBy("event_id")
+        .withColumn("bucket", F.pmod(F.xxhash64("event_id"), F.lit(buckets)))
+        .groupBy("bucket")
         .applyInPandasWithState(
-            _first_copy(horizon_ms), SCHEMAS["order_events"], DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
+            _first_copies_in_bucket(horizon_ms), SCHEMAS["order_events"], DEDUP_STATE, "append",
+            GroupStateTimeout.EventTimeTimeout,
         )
     )
     return out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
