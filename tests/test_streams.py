@@ -30,21 +30,21 @@ def test_event_stream_equals_batch_replay(spark, sf001):
     assert rows(jobs.order_events_stream(spark, sf001)) == rows(_late_free_replay(spark, sf001))
 
 
-def _split_by_received(spark, tables, name, parts):
-    """Copy a table into ``parts`` files cut by received time, to feed a stream."""
-    df = read_tables(spark, tables, name)[0]
+def _split_by_received(spark, tables, name, parts, time_col="received_at"):
+    """Copy a table into ``parts`` files cut by arrival time, to feed a stream."""
+    df = read_tables(spark, tables, name)[0].withColumnRenamed(time_col, "__t")
     folder = tempfile.mkdtemp(prefix=f"{name}-")
-    cuts = df.select(F.percentile_approx(F.unix_micros("received_at"), [i / parts for i in range(1, parts)])).first()[0]
+    cuts = df.select(F.percentile_approx(F.unix_micros("__t"), [i / parts for i in range(1, parts)])).first()[0]
     bounds = [None] + cuts + [None]
     paths = []
     for i in range(parts):
         c = F.lit(True)
         if bounds[i] is not None:
-            c = c & (F.unix_micros("received_at") > bounds[i])
+            c = c & (F.unix_micros("__t") > bounds[i])
         if bounds[i + 1] is not None:
-            c = c & (F.unix_micros("received_at") <= bounds[i + 1])
+            c = c & (F.unix_micros("__t") <= bounds[i + 1])
         p = f"{folder}/staging/part{i}"
-        df.where(c).coalesce(1).write.parquet(p)
+        df.where(c).withColumnRenamed("__t", time_col).coalesce(1).write.parquet(p)
         paths.append(p)
     return folder, paths
 
@@ -125,3 +125,43 @@ def test_catalog_stream_matches_batch(spark, sf001):
     from emporium.plans import catalog
 
     assert rows(jobs.catalog_import_stream(spark, sf001)) == rows(catalog.catalog_import(spark, sf001))
+
+
+def test_placement_stream_survives_restarts(spark, sf0001):
+    import shutil
+
+    from emporium.streaming.epochs import EpochLog
+
+    folder, parts = _split_by_received(spark, sf0001, "order_requests", 3, time_col="ts")
+    products, shop_orders, lines = read_tables(spark, sf0001, "shop_products", "shop_orders", "order_lines")
+    log = EpochLog(spark, f"{folder}/log")
+    for i, p in enumerate(parts):
+        shutil.copytree(p, f"{folder}/source/batch{i}")
+        reqs = stream_table(spark, f"{folder}/source/*", "order_requests", max_files_per_trigger=1)
+        jobs.order_intake_stream(reqs, products, shop_orders, lines, log).option(
+            "checkpointLocation", f"{folder}/cp").trigger(availableNow=True).start().awaitTermination()
+    got = log.read("verdicts", jobs.PLACED_VERDICTS)
+    batch = orders.order_placement(spark, sf0001)
+    assert rows(got.drop("order_id")) == rows(batch.drop("order_id"))
+    ids = [r.order_id for r in got.where("accepted").collect()]
+    assert len(ids) == len(set(ids))
+
+
+def test_catalog_stream_survives_restarts(spark, sf001):
+    import shutil
+
+    from emporium.plans import catalog
+    from emporium.streaming.epochs import EpochLog
+
+    folder, parts = _split_by_received(spark, sf001, "catalog_uploads", 3, time_col="uploaded_at")
+    products, cats, bridge = read_tables(spark, sf001, "shop_products", "shop_categories", "product_categories")
+    log = EpochLog(spark, f"{folder}/log")
+    for i, p in enumerate(parts):
+        shutil.copytree(p, f"{folder}/source/batch{i}")
+        uploads = stream_table(spark, f"{folder}/source/*", "catalog_uploads", max_files_per_trigger=1)
+        jobs.catalog_intake_stream(uploads, products, cats, bridge, log).option(
+            "checkpointLocation", f"{folder}/cp").trigger(availableNow=True).start().awaitTermination()
+    got = log.read("verdicts", jobs.CATALOG_VERDICTS)
+    assert rows(got) == rows(catalog.catalog_import(spark, sf001))
+    added = log.read("added_products", SCHEMAS["shop_products"])
+    assert added.select("id").distinct().count() == added.count() == got.agg(F.sum("products_added")).first()[0]
