@@ -22,7 +22,6 @@ from emporium.session import work_root
 from emporium.sources.catalog_csv import catalog_records_frame
 from emporium.sources.tables import read_tables
 
-ERROR_CLASSES = ("field_count", "price", "existing_name", "repeated_name", "empty_name")
 
 
 def _rank() -> Column:

@@ -1,7 +1,6 @@
 """Streaming jobs: final results equal their batch counterparts, also when the
 input arrives in several files and the query is stopped and restarted."""
 
-import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
