@@ -16,16 +16,20 @@ from pyspark.sql import functions as F
 from emporium.session import list_names, path_exists
 
 
+# the unknown-product group and the NULL category name are reported as null
+KEEP_NULLS = {"ignoreNullFields": "false"}
+
+
 def product_report_document(stats: DataFrame) -> DataFrame:
     """One row, one column ``value``: {"statistics": [{name, sold, waiting}, ...]} by name."""
     items = F.sort_array(F.collect_list(F.struct("name", "sold", "waiting")))
-    return stats.agg(F.to_json(F.struct(items.alias("statistics"))).alias("value"))
+    return stats.agg(F.to_json(F.struct(items.alias("statistics")), KEEP_NULLS).alias("value"))
 
 
 def category_report_document(ranked: DataFrame) -> DataFrame:
     """One row: {"statistics": [category names in rank order]}."""
     names = F.transform(F.sort_array(F.collect_list(F.struct("rank", "name"))), lambda x: x["name"])
-    return ranked.agg(F.to_json(F.struct(names.alias("statistics"))).alias("value"))
+    return ranked.agg(F.to_json(F.struct(names.alias("statistics")), KEEP_NULLS).alias("value"))
 
 
 def write_json_report(document: DataFrame, out_dir: str) -> str:

@@ -15,7 +15,8 @@ def test_product_report_document_round_trip(spark, sf0001):
     report_job.run(spark, "products", sf0001, out)
     doc = json.loads(latest_report(spark, out))
     want = [tuple(r) for r in reports.product_statistics_report(spark, sf0001).collect()]
-    got = [(x.get("name"), x["sold"], x["waiting"]) for x in doc["statistics"]]
+    assert all("name" in x for x in doc["statistics"])
+    got = [(x["name"], x["sold"], x["waiting"]) for x in doc["statistics"]]
     assert got == want
     names = [g[0] for g in got if g[0] is not None]
     assert names == sorted(names)
