@@ -3,14 +3,27 @@ products, filters and column pruning reaching the scans."""
 
 import pytest
 
-from emporium.plans import accounts, catalog, lifecycle, orders, reports
+from emporium.plans import accounts, behaviour, catalog, lifecycle, orders, quality, reports
 
 BATCH_JOBS = [
     reports.product_statistics_report, reports.category_statistics_report, reports.product_statistics_owner_sql,
     reports.category_statistics_owner_sql, reports.top_products_by_revenue, reports.daily_category_units,
-    reports.order_line_facts, lifecycle.order_event_replay, lifecycle.order_status_update,
-    lifecycle.delivery_payouts, accounts.user_registration, accounts.login_audit, accounts.access_audit,
-    orders.order_placement, orders.order_history, catalog.product_search, catalog.catalog_line_errors,
+    reports.daily_order_totals, reports.basket_size_distribution, reports.customer_spend_summary,
+    reports.order_line_facts, reports.product_category_lists, reports.catalog_price_bands,
+    lifecycle.order_events_clean, lifecycle.order_event_replay, lifecycle.order_status_update,
+    lifecycle.delivery_payouts, lifecycle.delivery_durations, lifecycle.courier_performance,
+    lifecycle.order_funnel_daily, lifecycle.order_status_history, lifecycle.stale_unpaid_orders,
+    lifecycle.verdict_summary, lifecycle.late_event_audit, lifecycle.approx_delivery_time_quantiles,
+    lifecycle.order_status_drift, lifecycle.courier_payouts,
+    accounts.user_registration, accounts.login_audit, accounts.user_deletion, accounts.access_audit,
+    accounts.role_usage_daily, accounts.login_failure_bursts, accounts.email_validity_audit,
+    accounts.order_email_matching,
+    orders.order_placement, orders.order_request_items, orders.orders_to_deliver, orders.order_history,
+    orders.order_price_reconciliation, orders.order_request_sessions, orders.wallet_address_audit,
+    catalog.catalog_records, catalog.catalog_line_errors, catalog.product_search, catalog.category_search,
+    quality.constraint_check, behaviour.cohort_retention, behaviour.repeat_purchase_rate,
+    behaviour.frequent_product_pairs, behaviour.category_cooccurrence, behaviour.stratified_order_sample,
+    behaviour.approx_daily_distinct_buyers, behaviour.approx_heavy_products,
 ]
 
 
