@@ -24,6 +24,7 @@ from emporium.functions.expressions import (
     is_valid_address,
     json_value,
     positive_long,
+    revert_reason,
     utc_date,
     wallet_digits,
     whole_seconds_between,
@@ -468,3 +469,14 @@ def courier_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("owner_share").alias("owner_total"),
         F.sum("retained").alias("retained_total"),
     )
+
+
+def revert_reason_summary(errors: DataFrame) -> DataFrame:
+    """Why escrow calls failed: from logged errors (event_id, order_id, ts,
+    action, error), the reason after the first ``revert `` per (action,
+    reason) with its count, distinct orders and first and last time."""
+    reasons = errors.select("event_id", "order_id", "ts", "action", revert_reason("error").alias("reason"))
+    return reasons.groupBy("action", "reason").agg(
+        F.count("*").alias("events"), F.countDistinct("order_id").alias("orders"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+    )
