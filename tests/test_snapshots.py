@@ -65,3 +65,25 @@ def test_table_snapshot_counts(spark, sf0001):
     for name in quality.SNAPSHOT_TABLES:
         (df,) = read_tables(spark, sf0001, name)
         assert got[name] == (df.count(), df.select(df.columns[0]).distinct().count())
+
+
+def test_fact_table_is_partitioned_by_day(spark, sf0001):
+    import os
+
+    from emporium.plans import reports
+
+    out = tempfile.mkdtemp(prefix="facts-") + "/facts"
+    facts = reports.order_line_facts(spark, sf0001)
+    reports.write_order_line_facts(facts, out)
+    days = [d for d in os.listdir(out) if d.startswith("order_day=")]
+    assert len(days) == facts.select("order_day").distinct().count()
+    back = spark.read.parquet(out)
+    assert back.count() == facts.count()
+    assert back.where("order_day = '2025-03-01'").count() == facts.where("order_day = '2025-03-01'").count()
+
+
+def test_verdicts_written_as_table(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="verdicts-") + "/v"
+    verdicts = lifecycle.order_event_replay(spark, sf0001)
+    lifecycle.write_verdicts(verdicts, out)
+    assert spark.read.parquet(out).count() == verdicts.count()
