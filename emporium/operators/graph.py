@@ -41,15 +41,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     return labels.withColumnRenamed("label", "component")
 
 
-def basket_pairs(items: DataFrame, min_support: int) -> DataFrame:
+def basket_pairs(items: DataFrame, min_support: int, counts: DataFrame | None = None) -> DataFrame:
     """item_a, item_b (a < b), support: baskets holding both, for pairs with
     support >= ``min_support``.
 
-    ``items`` holds distinct (basket, item) rows.  An item in fewer than
+    ``items`` holds distinct (basket, item) rows; ``counts`` may pass in
+    their ``item_counts`` when the caller needs them too.  An item in fewer than
     ``min_support`` baskets cannot be in such a pair, so only items that pass
     that count are paired, and only within one basket.
     """
-    counts = items.groupBy("item").agg(F.count("*").alias("baskets"))
+    if counts is None:
+        counts = item_counts(items)
     frequent = items.join(counts.where(F.col("baskets") >= min_support).select("item"), "item", "left_semi")
     a = frequent.select("basket", F.col("item").alias("item_a"))
     b = frequent.select("basket", F.col("item").alias("item_b"))
@@ -58,3 +60,8 @@ def basket_pairs(items: DataFrame, min_support: int) -> DataFrame:
         .groupBy("item_a", "item_b").agg(F.count("*").alias("support"))
         .where(F.col("support") >= min_support)
     )
+
+
+def item_counts(items: DataFrame) -> DataFrame:
+    """item, baskets: the number of baskets holding each item."""
+    return items.groupBy("item").agg(F.count("*").alias("baskets"))
