@@ -22,7 +22,7 @@ from emporium.functions.expressions import customer_key, positive_int
 from emporium.plans.accounts import judge_access, revocation_windows
 from emporium.plans.catalog import load_catalog
 from emporium.plans.lifecycle import validate_order_events
-from emporium.plans.orders import PLACED_VERDICTS, place_new_requests
+from emporium.plans.orders import PLACED_VERDICTS, largest_ids, place_new_requests
 from emporium.session import new_folder
 from emporium.sources.tables import SCHEMAS, read_tables, stream_path, stream_table
 from emporium.streaming.epochs import EpochLog
@@ -362,9 +362,10 @@ def order_intake_stream(requests: DataFrame, products: DataFrame, orders: DataFr
 
 def order_placement_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     products, orders, lines = read_tables(spark, tables_dir, "shop_products", "shop_orders", "order_lines")
+    top_order, top_line = largest_ids(spark, orders, lines)
     log = EpochLog(spark, new_folder(spark, "order_intake/out"))
     requests = stream_table(spark, stream_path(tables_dir, "order_requests"), "order_requests")
-    _run(order_intake_stream(requests, products, orders, lines, log), new_folder(spark, "order_intake/cp"))
+    _run(order_intake_stream(requests, products, top_order, top_line, log), new_folder(spark, "order_intake/cp"))
     return log.read("verdicts", PLACED_VERDICTS)
 
 
