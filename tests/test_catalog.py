@@ -16,6 +16,7 @@ T0 = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
 
 
 def _uploads(spark, contents):
+    """Catalog uploads made up for the tests, some deliberately broken."""
     rows = [(i + 1, T0 + dt.timedelta(hours=i), "owner@shop.cc", f"f{i}.csv", c) for i, c in enumerate(contents)]
     return spark.createDataFrame(rows, schema("catalog_uploads"))
 

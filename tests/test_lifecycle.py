@@ -12,6 +12,7 @@ from emporium.plans import lifecycle
 from emporium.sources.tables import read_tables, schema
 
 T0 = dt.datetime(2025, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
+# made-up wallets for the tests
 CUSTOMER = "0x" + "ab" * 20
 COURIER = "0x" + "cd" * 20
 

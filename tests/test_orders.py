@@ -11,10 +11,11 @@ from emporium.sources.order_json import parse_requests, request_items
 from emporium.sources.tables import read_tables, schema
 
 T0 = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
-ADDR = "0x" + "1f" * 20
+ADDR = "0x" + "1f" * 20  # made-up wallet for the tests
 
 
 def _requests(spark, payloads):
+    """Order requests made up for the tests, some deliberately malformed."""
     rows = [(i + 1, T0 + dt.timedelta(minutes=i), "buyer@shop.cc", p) for i, p in enumerate(payloads)]
     return spark.createDataFrame(rows, schema("order_requests"))
 
