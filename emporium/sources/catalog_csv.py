@@ -63,3 +63,31 @@ def scan_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
         "upload_id", "uploaded_at", F.lit(None).cast("string").alias("owner_email"),
         "file_name", "content",
     )
+
+
+CATALOG_RECORDS_SQL = r"""
+WITH r AS (
+  SELECT upload_id,
+         CASE WHEN content = '' THEN []::VARCHAR[]
+              ELSE string_split_regex(regexp_replace(content, '\r?\n$', ''), '\r?\n') END AS recs
+  FROM catalog_uploads WHERE content IS NOT NULL
+), x AS (
+  SELECT upload_id, CAST(i - 1 AS INTEGER) AS line_no, recs[i] AS text
+  FROM r, range(1, len(recs) + 1) t(i)
+), f AS (
+  SELECT upload_id, line_no,
+         CASE WHEN text = '' THEN []::VARCHAR[]
+              ELSE regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) END AS parts
+  FROM x
+), q AS (
+  SELECT upload_id, line_no, parts,
+         list_transform(parts, lambda p: CASE WHEN length(p) >= 2 AND starts_with(p, '"') AND ends_with(p, '"')
+                                         THEN replace(p[2:length(p) - 1], '""', '"') ELSE p END) AS u
+  FROM f
+)
+SELECT upload_id, line_no, CAST(len(parts) AS INTEGER) AS fields,
+       CASE WHEN len(u) >= 1 THEN u[1] END AS categories,
+       CASE WHEN len(u) >= 2 THEN u[2] END AS name,
+       CASE WHEN len(u) >= 3 THEN u[3] END AS price
+FROM q
+"""
