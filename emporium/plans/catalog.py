@@ -19,7 +19,7 @@ from emporium.functions.expressions import matches_term, parse_price, split_cate
 from emporium.operators.ids import assign_ids
 from emporium.plans.reports import product_category_lists_frame
 from emporium.session import work_root
-from emporium.sources.catalog_csv import catalog_records_frame
+from emporium.sources.catalog_csv import CATALOG_RECORDS_SQL, catalog_records_frame
 from emporium.sources.tables import read_tables
 
 
@@ -287,3 +287,28 @@ WHERE p.name ILIKE '%kettle%'
   AND EXISTS (SELECT 1 FROM product_categories b JOIN shop_categories c ON c.id = b.category_id
               WHERE b.product_id = p.id AND c.name ILIKE '%kitchen%')
 """
+
+
+# every fault of every line, over the catalog record statement
+CATALOG_LINE_ERRORS_SQL = f"""
+WITH rec AS ({CATALOG_RECORDS_SQL}),
+c AS (
+  SELECT rec.*, lower(name) AS lname,
+         regexp_replace(price, '^\\s+|\\s+$', '', 'g') AS tp,
+         EXISTS (SELECT 1 FROM shop_products p WHERE lower(p.name) = lower(rec.name)) AS stored
+  FROM rec
+), firsts AS (
+  SELECT upload_id, lname, MIN(line_no) AS first_line FROM c WHERE fields = 3 GROUP BY 1, 2
+), k AS (
+  SELECT c.*, c.fields = 3 AND c.line_no > f.first_line AS repeated,
+         c.fields = 3 AND NOT COALESCE(
+           regexp_matches(tp, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+           AND TRY_CAST(tp AS DECIMAL(38,6)) > 0, false) AS bad_price
+  FROM c LEFT JOIN firsts f ON f.upload_id = c.upload_id AND f.lname = c.lname
+)
+SELECT upload_id, line_no, 'field_count' AS error, CAST(fields AS VARCHAR) AS detail FROM k WHERE fields <> 3
+UNION ALL SELECT upload_id, line_no, 'price', price FROM k WHERE bad_price
+UNION ALL SELECT upload_id, line_no, 'existing_name', name FROM k WHERE fields = 3 AND stored
+UNION ALL SELECT upload_id, line_no, 'repeated_name', name FROM k WHERE repeated
+UNION ALL SELECT upload_id, line_no, 'empty_name', name FROM k WHERE fields = 3 AND name = ''
+"""
