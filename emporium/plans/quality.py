@@ -199,3 +199,13 @@ UNION ALL SELECT 'users.email max_256', (SELECT COUNT(*) FROM users WHERE length
 UNION ALL SELECT 'order_lines.quantity positive',
        (SELECT COUNT(*) FROM order_lines WHERE quantity IS NULL OR quantity <= 0)
 """
+
+SHOP_TABLES_SNAPSHOT_SQL = """
+SELECT 'shop_products' AS "table", COUNT(*) AS rows, MIN(id) AS min_key, MAX(id) AS max_key,
+       COUNT(DISTINCT id) AS distinct_keys FROM shop_products
+UNION ALL SELECT 'shop_categories', COUNT(*), MIN(id), MAX(id), COUNT(DISTINCT id) FROM shop_categories
+UNION ALL SELECT 'product_categories', COUNT(*), MIN(id), MAX(id), COUNT(DISTINCT id) FROM product_categories
+UNION ALL SELECT 'shop_orders', COUNT(*), MIN(id), MAX(id), COUNT(DISTINCT id) FROM shop_orders
+UNION ALL SELECT 'order_lines', COUNT(*), MIN(id), MAX(id), COUNT(DISTINCT id) FROM order_lines
+UNION ALL SELECT 'users', COUNT(*), CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), COUNT(DISTINCT email) FROM users
+"""
