@@ -480,3 +480,128 @@ def revert_reason_summary(errors: DataFrame) -> DataFrame:
         F.count("*").alias("events"), F.countDistinct("order_id").alias("orders"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
     )
+
+
+# the replay as SQL: events ranked per order among those with a usable id, the
+# three positions (first valid pay, pickup after it, deliver after that) found
+# with filtered window minimums, and each verdict read off from them
+REPLAY_SQL = r"""
+WITH f AS (
+  SELECT event_id, arg_min(ts, received_at) AS ts, arg_min(action, received_at) AS action,
+         arg_min(order_id_json, received_at) AS order_id_json, arg_min(actor_address, received_at) AS actor_address,
+         arg_min(has_keys, received_at) AS has_keys, arg_min(has_passphrase, received_at) AS has_passphrase,
+         arg_min(credentials_ok, received_at) AS credentials_ok
+  FROM order_events GROUP BY event_id
+), p AS (
+  SELECT f.*,
+         CASE WHEN json_valid(trim(order_id_json)) AND json_type(trim(order_id_json)) IN ('BIGINT', 'UBIGINT')
+              AND TRY_CAST(trim(order_id_json) AS HUGEINT) BETWEEN 1 AND 9223372036854775807
+              THEN CAST(trim(order_id_json) AS BIGINT) END AS order_id
+  FROM f
+), c AS (
+  SELECT p.*, o.customer_address,
+         CASE WHEN p.action NOT IN ('pay', 'pickup', 'deliver') THEN 'Unknown action.'
+              WHEN p.order_id_json IS NULL THEN 'Missing order id.'
+              WHEN p.order_id IS NULL OR o.timestamp IS NULL OR o.timestamp > p.ts THEN 'Invalid order id.' END AS early,
+         CASE WHEN NOT COALESCE(p.has_keys, false) THEN 'Missing keys.'
+              WHEN NOT COALESCE(p.has_passphrase, false) THEN 'Missing passphrase.'
+              WHEN NOT COALESCE(p.credentials_ok, false) THEN 'Invalid credentials.' END AS keys_error,
+         COALESCE(lower(regexp_replace(p.actor_address, '^0[xX]', ''))
+                  = lower(regexp_replace(o.customer_address, '^0[xX]', '')), false) AS is_customer,
+         CASE WHEN p.actor_address IS NULL OR p.actor_address = '' THEN 'Missing address.'
+              WHEN NOT COALESCE(regexp_matches(p.actor_address, '^(0x)?[0-9a-fA-F]{40}$'), false)
+              THEN 'Invalid address.' END AS address_error
+  FROM p LEFT JOIN shop_orders o ON o.id = p.order_id
+), d AS (
+  SELECT c.*,
+         CASE WHEN action = 'pay' THEN COALESCE(keys_error, CASE WHEN NOT is_customer THEN 'Insufficient funds.' END) END
+           AS pay_fail,
+         CASE WHEN action = 'deliver'
+              THEN COALESCE(keys_error, CASE WHEN NOT is_customer THEN 'Invalid customer account.' END) END AS deliver_fail,
+         CASE WHEN early IS NULL
+              THEN ROW_NUMBER() OVER (PARTITION BY early IS NULL, order_id ORDER BY ts, event_id) END AS k
+  FROM c
+), s1 AS (
+  SELECT d.*, MIN(k) FILTER (WHERE action = 'pay' AND pay_fail IS NULL) OVER (PARTITION BY order_id) AS paid_k FROM d
+), s2 AS (
+  SELECT s1.*,
+         MIN(k) FILTER (WHERE action = 'pickup' AND address_error IS NULL AND k > paid_k)
+           OVER (PARTITION BY order_id) AS pickup_k,
+         arg_min(actor_address, k) FILTER (WHERE action = 'pickup' AND address_error IS NULL AND k > paid_k)
+           OVER (PARTITION BY order_id) AS courier
+  FROM s1
+), s3 AS (
+  SELECT s2.*, COALESCE(lower(regexp_replace(courier, '^0[xX]', '')) = repeat('0', 40), false) AS zero FROM s2
+), s4 AS (
+  SELECT s3.*,
+         MIN(k) FILTER (WHERE action = 'deliver' AND deliver_fail IS NULL AND k > pickup_k AND NOT zero)
+           OVER (PARTITION BY order_id) AS deliver_k
+  FROM s3
+), v AS (
+  SELECT event_id, order_id, action, ts, actor_address,
+         COALESCE(early, CASE action
+           WHEN 'pay' THEN COALESCE(pay_fail, CASE WHEN k <> paid_k THEN 'Transfer already complete.' END)
+           WHEN 'pickup' THEN CASE WHEN pickup_k IS NOT NULL AND k > pickup_k THEN 'Invalid order id.'
+                                   ELSE COALESCE(address_error, CASE WHEN pickup_k IS NULL OR k <> pickup_k
+                                                                     THEN 'Transfer not complete.' END) END
+           ELSE CASE WHEN NOT COALESCE(pickup_k IS NOT NULL AND k > pickup_k AND (deliver_k IS NULL OR k <= deliver_k),
+                                       false) THEN 'Invalid order id.'
+                     ELSE COALESCE(deliver_fail, CASE WHEN zero THEN 'Delivery not complete.' END,
+                                   CASE WHEN deliver_k IS NULL OR k <> deliver_k THEN 'Invalid order id.' END) END
+         END) AS message
+  FROM s4
+)
+SELECT event_id, order_id, action, message IS NULL AS accepted, message, ts, actor_address FROM v
+"""
+
+_OUTCOMES_SQL = f"""
+verdicts AS ({REPLAY_SQL}),
+outcomes AS (
+  SELECT order_id, MIN(ts) FILTER (WHERE action = 'pay') AS paid_at,
+         MIN(ts) FILTER (WHERE action = 'pickup') AS picked_at,
+         arg_min(actor_address, ts) FILTER (WHERE action = 'pickup') AS courier_address,
+         MIN(ts) FILTER (WHERE action = 'deliver') AS delivered_at
+  FROM verdicts WHERE accepted GROUP BY order_id
+)"""
+
+ORDER_EVENT_REPLAY_SQL = f"""
+WITH verdicts AS ({REPLAY_SQL})
+SELECT event_id, order_id, action, accepted, message FROM verdicts
+"""
+
+ORDER_STATUS_UPDATE_SQL = f"""
+WITH {_OUTCOMES_SQL}
+SELECT o.id, o.price,
+       CASE WHEN delivered_at IS NOT NULL THEN 'COMPLETE' WHEN picked_at IS NOT NULL THEN 'PENDING' ELSE 'CREATED' END
+         AS status,
+       o.timestamp, o.email, o.customer_address, paid_at IS NOT NULL AS paid, courier_address,
+       delivered_at IS NOT NULL AS ended
+FROM shop_orders o LEFT JOIN outcomes ON outcomes.order_id = o.id
+"""
+
+DELIVERY_PAYOUTS_SQL = f"""
+WITH {_OUTCOMES_SQL},
+d AS (
+  SELECT x.order_id, CAST(ceil(o.price) AS BIGINT) AS paid_amount, x.courier_address, x.delivered_at
+  FROM outcomes x JOIN shop_orders o ON o.id = x.order_id WHERE x.delivered_at IS NOT NULL
+), s AS (SELECT d.*, paid_amount * 20 // 100 AS courier_share FROM d)
+SELECT order_id, paid_amount, courier_share, (paid_amount - courier_share) * 80 // 100 AS owner_share,
+       paid_amount - courier_share - (paid_amount - courier_share) * 80 // 100 AS retained,
+       courier_address, delivered_at
+FROM s
+"""
+
+ORDER_FUNNEL_DAILY_SQL = f"""
+WITH {_OUTCOMES_SQL}
+SELECT CAST(o.timestamp AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS created, COUNT(paid_at) AS paid,
+       COUNT(picked_at) AS picked_up, COUNT(delivered_at) AS delivered
+FROM shop_orders o LEFT JOIN outcomes ON outcomes.order_id = o.id
+GROUP BY 1
+"""
+
+VERDICT_SUMMARY_SQL = f"""
+WITH verdicts AS ({REPLAY_SQL})
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, action, message, COUNT(*) AS events,
+       COUNT(DISTINCT order_id) AS orders
+FROM verdicts GROUP BY 1, 2, 3
+"""
