@@ -486,12 +486,14 @@ def revert_reason_summary(errors: DataFrame) -> DataFrame:
 # three positions (first valid pay, pickup after it, deliver after that) found
 # with filtered window minimums, and each verdict read off from them
 REPLAY_SQL = r"""
-WITH f AS (
-  SELECT event_id, arg_min(ts, received_at) AS ts, arg_min(action, received_at) AS action,
-         arg_min(order_id_json, received_at) AS order_id_json, arg_min(actor_address, received_at) AS actor_address,
-         arg_min(has_keys, received_at) AS has_keys, arg_min(has_passphrase, received_at) AS has_passphrase,
-         arg_min(credentials_ok, received_at) AS credentials_ok
+WITH g AS (
+  SELECT event_id, arg_min(struct_pack(ts := ts, action := action, order_id_json := order_id_json,
+                                       actor_address := actor_address, has_keys := has_keys,
+                                       has_passphrase := has_passphrase, credentials_ok := credentials_ok),
+                           received_at) AS e
   FROM order_events GROUP BY event_id
+), f AS (
+  SELECT event_id, e.* FROM g
 ), p AS (
   SELECT f.*,
          CASE WHEN json_valid(trim(order_id_json)) AND json_type(trim(order_id_json)) IN ('BIGINT', 'UBIGINT')
