@@ -607,3 +607,56 @@ SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, action, message, COUNT(*) AS
        COUNT(DISTINCT order_id) AS orders
 FROM verdicts GROUP BY 1, 2, 3
 """
+
+DELIVERY_DURATIONS_SQL = f"""
+WITH {_OUTCOMES_SQL}
+SELECT x.order_id,
+       CAST(floor((epoch_us(paid_at) - epoch_us(o.timestamp)) / 1000000) AS BIGINT) AS pay_s,
+       CAST(floor((epoch_us(picked_at) - epoch_us(paid_at)) / 1000000) AS BIGINT) AS pickup_s,
+       CAST(floor((epoch_us(delivered_at) - epoch_us(picked_at)) / 1000000) AS BIGINT) AS deliver_s,
+       CAST(floor((epoch_us(delivered_at) - epoch_us(o.timestamp)) / 1000000) AS BIGINT) AS total_s
+FROM outcomes x JOIN shop_orders o ON o.id = x.order_id WHERE x.delivered_at IS NOT NULL
+"""
+
+STALE_UNPAID_ORDERS_SQL = f"""
+WITH verdicts AS ({REPLAY_SQL}),
+m AS (SELECT MAX(ts) AS as_of FROM order_events)
+SELECT o.id AS order_id, o.email, o.price,
+       CAST(floor((epoch_us(m.as_of) - epoch_us(o.timestamp)) / 86400000000) AS INTEGER) AS age_days
+FROM shop_orders o, m
+WHERE o.timestamp <= m.as_of - INTERVAL 7 DAY
+  AND NOT EXISTS (SELECT 1 FROM verdicts v WHERE v.order_id = o.id AND v.accepted AND v.action = 'pay'
+                  AND v.ts <= m.as_of)
+"""
+
+COURIER_PERFORMANCE_SQL = f"""
+WITH {_OUTCOMES_SQL},
+c AS (
+  SELECT lower(regexp_replace(courier_address, '^0x', '')) AS courier, delivered_at,
+         CAST(floor((epoch_us(delivered_at) - epoch_us(picked_at)) / 1000000) AS BIGINT) AS s
+  FROM outcomes WHERE picked_at IS NOT NULL
+)
+SELECT courier, COUNT(*) AS pickups, COUNT(delivered_at) AS delivered,
+       CAST(quantile_disc(s, 0.5) AS BIGINT) AS median_deliver_s, MAX(s) AS max_deliver_s
+FROM c GROUP BY courier
+"""
+
+ORDER_STATUS_DRIFT_SQL = f"""
+WITH {_OUTCOMES_SQL},
+u AS (
+  SELECT o.id AS order_id, o.status AS stored_status,
+         CASE WHEN delivered_at IS NOT NULL THEN 'COMPLETE' WHEN picked_at IS NOT NULL THEN 'PENDING'
+              ELSE 'CREATED' END AS replayed_status,
+         paid_at IS NOT NULL AS paid, courier_address
+  FROM shop_orders o LEFT JOIN outcomes ON outcomes.order_id = o.id
+)
+SELECT * FROM u WHERE stored_status IS DISTINCT FROM replayed_status
+"""
+
+COURIER_PAYOUTS_SQL = f"""
+WITH p AS ({DELIVERY_PAYOUTS_SQL})
+SELECT lower(regexp_replace(courier_address, '^0x', '')) AS courier, COUNT(*) AS deliveries,
+       CAST(SUM(paid_amount) AS BIGINT) AS paid_total, CAST(SUM(courier_share) AS BIGINT) AS courier_total,
+       CAST(SUM(owner_share) AS BIGINT) AS owner_total, CAST(SUM(retained) AS BIGINT) AS retained_total
+FROM p GROUP BY 1
+"""
