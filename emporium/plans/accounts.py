@@ -315,3 +315,138 @@ FROM shop_orders o
 LEFT JOIN (SELECT DISTINCT email FROM users) x ON x.email = o.email
 LEFT JOIN f ON f.k = lower(regexp_replace(o.email, '^\s+|\s+$', '', 'g'))
 """
+
+
+# the account replay as SQL: per lower-cased email, the state before a request
+# is the step of the latest earlier valid registration (R) or deletion (D)
+ACCOUNT_TIMELINE_SQL = r"""
+WITH r AS (
+  SELECT a.*, lower(email) AS key,
+         CASE WHEN kind IN ('register_customer', 'register_courier') THEN
+           CASE WHEN forename IS NULL OR forename = '' THEN 'Field forename is missing.'
+                WHEN surname IS NULL OR surname = '' THEN 'Field surname is missing.'
+                WHEN email IS NULL OR email = '' THEN 'Field email is missing.'
+                WHEN password_len IS NULL OR password_len = 0 THEN 'Field password is missing.'
+                WHEN NOT COALESCE(length(email) <= 256
+                                  AND regexp_matches(email, '^[\pL\p{Nd}_]+@[A-Za-z_]+\.[A-Za-z]{2,3}\n?$'), false)
+                  THEN 'Invalid email.'
+                WHEN password_len < 8 OR password_len > 256 THEN 'Invalid password.' END
+         WHEN kind = 'login' THEN
+           CASE WHEN email IS NULL OR email = '' THEN 'Field email is missing.'
+                WHEN password_len IS NULL OR password_len = 0 OR credential_digest IS NULL
+                  THEN 'Field password is missing.'
+                WHEN NOT COALESCE(length(email) <= 256
+                                  AND regexp_matches(email, '^[\pL\p{Nd}_]+@[A-Za-z_]+\.[A-Za-z]{2,3}\n?$'), false)
+                  THEN 'Invalid email.' END END AS chk
+  FROM auth_requests a
+), s AS (
+  SELECT r.*, CASE WHEN kind IN ('register_customer', 'register_courier') AND chk IS NULL THEN 'R'
+                   WHEN kind = 'delete' AND email IS NOT NULL THEN 'D' END AS step
+  FROM r
+), st AS (
+  SELECT lower(email) AS key, MIN(struct_pack(credential_digest := credential_digest, forename := forename,
+                                             surname := surname, role_name := role_name)) AS stored
+  FROM users GROUP BY 1
+), p AS (
+  SELECT s.*, st.stored,
+         COALESCE(last_value(step IGNORE NULLS) OVER (PARTITION BY s.key ORDER BY ts, request_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                  CASE WHEN st.stored IS NOT NULL THEN 'R' ELSE 'D' END) = 'R' AS exists_before
+  FROM s LEFT JOIN st ON st.key = s.key
+), a AS (
+  SELECT p.*, COALESCE((step = 'R' AND NOT exists_before) OR (step = 'D' AND exists_before), false) AS accepted
+  FROM p
+), t AS (
+  SELECT a.*,
+         last_value(CASE WHEN step = 'R' AND accepted THEN struct_pack(
+             credential_digest := credential_digest, forename := forename, surname := surname,
+             role_name := CASE WHEN kind = 'register_customer' THEN 'customer' ELSE 'courier' END) END IGNORE NULLS)
+           OVER (PARTITION BY key ORDER BY ts, request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           AS last_registered,
+         first_value(CASE WHEN step = 'R' AND accepted THEN ts END IGNORE NULLS)
+           OVER (PARTITION BY key ORDER BY ts, request_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+           AS next_registration
+  FROM a
+)
+SELECT t.*, CASE WHEN exists_before THEN COALESCE(last_registered, stored) END AS cur FROM t
+"""
+
+USER_REGISTRATION_SQL = f"""
+WITH t AS ({ACCOUNT_TIMELINE_SQL}),
+m AS (SELECT t.*, COALESCE(chk, CASE WHEN NOT accepted THEN 'Email already exists.' END) AS message
+      FROM t WHERE kind IN ('register_customer', 'register_courier'))
+SELECT request_id, email, CASE WHEN kind = 'register_customer' THEN 'customer' ELSE 'courier' END AS role_name,
+       message IS NULL AS accepted, message FROM m
+"""
+
+USER_DELETION_SQL = f"""
+WITH t AS ({ACCOUNT_TIMELINE_SQL})
+SELECT request_id, email, accepted, CASE WHEN NOT accepted THEN 'Unknown user.' END AS message,
+       CASE WHEN accepted THEN ts END AS revoked_at,
+       CASE WHEN accepted THEN least(ts + INTERVAL 1 HOUR, COALESCE(next_registration, ts + INTERVAL 1 HOUR)) END
+         AS expires_at
+FROM t WHERE kind = 'delete'
+"""
+
+LOGIN_AUDIT_SQL = f"""
+WITH t AS ({ACCOUNT_TIMELINE_SQL}),
+m AS (SELECT t.*, COALESCE(chk, CASE WHEN NOT COALESCE(exists_before AND cur.credential_digest = credential_digest,
+                                                        false) THEN 'Invalid credentials.' END) AS message
+      FROM t WHERE kind = 'login')
+SELECT request_id, message IS NULL AS accepted, message,
+       CASE WHEN message IS NULL THEN cur.role_name END AS role_name,
+       CASE WHEN message IS NULL THEN cur.forename END AS forename,
+       CASE WHEN message IS NULL THEN cur.surname END AS surname,
+       CASE WHEN message IS NULL THEN ts + INTERVAL 1 HOUR END AS expires_at
+FROM m
+"""
+
+ACCESS_OUTCOMES_SQL = f"""
+WITH t AS ({ACCOUNT_TIMELINE_SQL}),
+rv AS (
+  SELECT key, ts AS revoked_at,
+         least(ts + INTERVAL 1 HOUR, COALESCE(next_registration, ts + INTERVAL 1 HOUR)) AS expires_at
+  FROM t WHERE kind = 'delete' AND accepted
+), a AS (SELECT DISTINCT ON (request_id) * FROM access_log),
+j AS (
+  SELECT a.*, EXISTS (SELECT 1 FROM rv WHERE rv.key = lower(a.email) AND rv.revoked_at <= a.ts
+                      AND a.ts < rv.expires_at) AS revoked
+  FROM a
+)
+SELECT request_id, ts, route, email,
+       CAST(CASE WHEN email IS NULL OR token_role IS NULL THEN 401
+                 WHEN token_expires_at <= ts THEN 401
+                 WHEN strpos(token_role, required_role) = 0 THEN 401
+                 WHEN revoked THEN 403 ELSE 200 END AS INTEGER) AS http_status,
+       CASE WHEN email IS NULL OR token_role IS NULL THEN 'Missing Authorization Header'
+            WHEN token_expires_at <= ts THEN 'Token has expired'
+            WHEN strpos(token_role, required_role) = 0 THEN 'Missing Authorization Header'
+            WHEN revoked THEN 'Permission denied!' END AS message
+FROM j
+"""
+
+ACCESS_AUDIT_SQL = f"""
+WITH x AS ({ACCESS_OUTCOMES_SQL})
+SELECT request_id, route, email, http_status, message FROM x
+"""
+
+ROLE_USAGE_DAILY_SQL = f"""
+WITH x AS ({ACCESS_OUTCOMES_SQL})
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, route, COUNT(*) AS requests,
+       COUNT(DISTINCT lower(email)) AS users,
+       COUNT(*) FILTER (WHERE http_status = 200) AS ok,
+       COUNT(*) FILTER (WHERE http_status = 401) AS unauthorized,
+       COUNT(*) FILTER (WHERE http_status = 403) AS denied
+FROM x GROUP BY 1, 2
+"""
+
+LOGIN_FAILURE_BURSTS_SQL = f"""
+WITH l AS ({LOGIN_AUDIT_SQL}),
+f AS (
+  SELECT lower(regexp_replace(a.email, '^\\s+|\\s+$', '', 'g')) AS email,
+         to_timestamp(floor(epoch_us(a.ts) / 600000000) * 600) AS window_start, a.ts
+  FROM l JOIN auth_requests a USING (request_id) WHERE l.message = 'Invalid credentials.'
+)
+SELECT email, window_start, COUNT(*) AS failures, MIN(ts) AS first_ts, MAX(ts) AS last_ts
+FROM f GROUP BY 1, 2 HAVING COUNT(*) >= 5
+"""

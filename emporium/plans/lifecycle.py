@@ -660,3 +660,17 @@ SELECT lower(regexp_replace(courier_address, '^0x', '')) AS courier, COUNT(*) AS
        CAST(SUM(owner_share) AS BIGINT) AS owner_total, CAST(SUM(retained) AS BIGINT) AS retained_total
 FROM p GROUP BY 1
 """
+
+ORDER_STATUS_HISTORY_SQL = f"""
+WITH {_OUTCOMES_SQL},
+j AS (SELECT o.id AS order_id, o.timestamp AS created_at, x.* EXCLUDE (order_id)
+      FROM shop_orders o LEFT JOIN outcomes x ON x.order_id = o.id)
+SELECT order_id, 'CREATED' AS status, created_at AS valid_from, picked_at AS valid_to, picked_at IS NULL AS is_current,
+       paid_at FROM j
+UNION ALL
+SELECT order_id, 'PENDING', picked_at, delivered_at, delivered_at IS NULL, CAST(NULL AS TIMESTAMPTZ)
+FROM j WHERE picked_at IS NOT NULL
+UNION ALL
+SELECT order_id, 'COMPLETE', delivered_at, CAST(NULL AS TIMESTAMPTZ), true, CAST(NULL AS TIMESTAMPTZ)
+FROM j WHERE delivered_at IS NOT NULL
+"""
