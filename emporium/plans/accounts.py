@@ -261,7 +261,11 @@ def role_usage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def login_failure_bursts(spark: SparkSession, tables_dir: str, min_failures: int = 5) -> DataFrame:
     """Accounts with at least ``min_failures`` wrong-credential logins in a
     10-minute window aligned to the hour."""
-    logins = logins_frame(_timeline(spark, tables_dir))
+    return failure_bursts(logins_frame(_timeline(spark, tables_dir)), min_failures)
+
+
+def failure_bursts(logins: DataFrame, min_failures: int = 5) -> DataFrame:
+    """email, window_start, failures, first_ts, last_ts over judged logins."""
     failed = logins.where(F.col("message") == "Invalid credentials.")
     return (
         failed.groupBy(customer_key("email").alias("email"), utc_floor("ts", 600).alias("window_start"))

@@ -96,3 +96,16 @@ def test_deletion_window_and_access(spark):
         1: (403, "Permission denied!"), 2: (200, None), 3: (401, "Missing Authorization Header"),
         4: (401, "Missing Authorization Header"), 5: (401, "Token has expired"),
     }
+
+
+def test_failure_bursts_in_aligned_windows(spark):
+    users = spark.createDataFrame([("c@d.cc", DIGEST, "C", "D", "customer")], schema("users"))
+    wrong = "e" * 64  # made-up wrong digest
+    minutes = [1, 2, 3, 4, 9, 11, 12]  # five failures in [0, 10), two in [10, 20)
+    reqs = spark.createDataFrame(
+        [_req(i, "login", "C@d.cc" if i % 2 else "c@d.cc\n", m, digest=wrong) for i, m in enumerate(minutes)]
+        + [_req(99, "login", "c@d.cc", 5)], schema("auth_requests"))
+    got = [tuple(r) for r in accounts.failure_bursts(accounts.logins_frame(
+        accounts.account_timeline(users, reqs))).collect()]
+    naive = T0.replace(tzinfo=None)
+    assert got == [("c@d.cc", naive, 5, naive + dt.timedelta(minutes=1), naive + dt.timedelta(minutes=9))]
