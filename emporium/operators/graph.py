@@ -1,5 +1,5 @@
-"""Graph operators on edge DataFrames: connected components by min-label
-propagation, and pair counting with support pruning.
+"""Graph operators on edge DataFrames: connected components by contraction, and
+pair counting with support pruning.
 
 Iterative jobs cut their lineage every round with a reliable checkpoint in
 the session's checkpoint folder, so a lost executor recomputes one round, not
@@ -14,31 +14,45 @@ from pyspark.sql import functions as F
 from emporium.session import work_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """node, component: the smallest node id reachable from each node.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` of the
     same type (either direction suffices).  Ids only need to be orderable.
+
+    Every node points to its smallest neighbour, pointers are followed to their
+    ends, and each tree so found becomes one node of a smaller graph.  A round
+    at least halves the nodes that still have edges, so long chains end soon.
     """
     work_root(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = (
-            both.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy("dst").agg(F.min("label").alias("offer"))
-            .withColumnRenamed("dst", "node")
+    live = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    labels = None
+    while not live.isEmpty():
+        roots = _tree_roots(live.groupBy("src").agg(F.least("src", F.min("dst")).alias("root")).withColumnRenamed("src", "node"))
+        if labels is None:
+            labels = roots
+        else:
+            labels = labels.join(roots.toDF("root", "next"), "root", "left").select("node", F.coalesce("next", "root").alias("root")).checkpoint()
+        live = (
+            live.join(roots.toDF("src", "a"), "src").join(roots.toDF("dst", "b"), "dst")
+            .where(F.col("a") != F.col("b")).select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct().checkpoint()
         )
-        step = labels.join(offers, "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("moved"),
-        ).checkpoint(eager=True)
-        labels = step.select("node", "label")
+    nodes = nodes.select("node").distinct()
+    if labels is None:
+        return nodes.withColumn("component", F.col("node"))
+    return nodes.join(labels, "node", "left").select("node", F.coalesce("root", "node").alias("component"))
+
+
+def _tree_roots(pointers: DataFrame) -> DataFrame:
+    """node, root: where the pointers (node, root) lead in the end."""
+    pointers = pointers.checkpoint()
+    while True:
+        ahead = pointers.toDF("root", "next")
+        step = pointers.join(ahead, "root").select("node", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("moved")).checkpoint()
+        pointers = step.select("node", "root")
         if step.where("moved").isEmpty():
-            break
-    return labels.withColumnRenamed("label", "component")
+            return pointers
 
 
 def basket_pairs(items: DataFrame, min_support: int, counts: DataFrame | None = None) -> DataFrame:
