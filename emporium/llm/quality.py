@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from emporium.llm.words import GAPS
 
-#: Characters that prose hardly uses; more than one in this many words marks a line as noise.
-SYMBOLS = r"[#*$%&|<>]"
+#: A line with more than one of the characters #*$%&|<> in this many is noise.
+CHARS_PER_SYMBOL = 30
 #: Phrases of page furniture, in small letters.
 BOILERPLATE = (
     "all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy", "use cookies",
@@ -32,13 +32,25 @@ def text_measures(text: Column, words: Column) -> dict[str, Column]:
     }
 
 
+def _doublings(window: int) -> list[int]:
+    """Steps that lengthen runs of one word to runs of ``window`` words."""
+    steps, length = [], 1
+    while length < window:
+        steps.append(min(length, window - length))
+        length += steps[-1]
+    return steps
+
+
 def with_repeated_words(docs: DataFrame, words: str, window: int, name: str) -> DataFrame:
     """Add ``name``: how many words lie in a run of ``window`` words that the same text holds twice or more.
 
     Only texts that hold such a run have their runs sorted.
     """
-    runs = F.when(F.size(words) >= window, F.transform(F.sequence(F.lit(1), F.size(words) - window + 1), lambda i: F.xxhash64(F.slice(words, i, window))))
-    docs = docs.withColumn("_runs", runs)
+    docs = docs.withColumn("_runs", F.when(F.size(words) >= window, F.transform(words, lambda w: F.xxhash64(w))))
+    for step in _doublings(window):  # hashes of runs of a words and of those that start ``step`` words on make longer runs
+        later = F.slice("_runs", step + 1, F.greatest(F.size("_runs") - step, F.lit(0)))
+        docs = docs.withColumn("_runs", F.zip_with("_runs", later, lambda a, b: F.xxhash64(a, b)))
+    docs = docs.withColumn("_runs", F.slice("_runs", 1, F.size("_runs") - window + 1))
     repeats = F.size(F.array_distinct("_runs")) < F.size("_runs")
     docs = docs.withColumn("_sorted", F.when(repeats, F.array_sort(F.transform("_runs", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
 
@@ -54,13 +66,13 @@ def with_repeated_words(docs: DataFrame, words: str, window: int, name: str) ->
 
 def line_fails(line: Column) -> Column:
     """Whether a line is noise: symbols in place of punctuation, a menu, or page furniture."""
-    words = F.size(F.split(F.trim(line), GAPS))
-    symbols = F.length(F.regexp_replace(line, r"[^#*$%&|<>]+", ""))
-    unpunctuated = (words >= 40) & ~line.rlike(r"[.!?…。！？:;,\"')\]]")
+    size = F.length(line)
     entry = "|".join(NAVIGATION)
-    menu = F.lower(line).rlike(rf"^\s*({entry})(\s*[|>/·»•-]?\s*({entry}))*\s*$")
-    furniture = (words <= 40) & F.lower(line).rlike("|".join(BOILERPLATE))
-    return (symbols * 5 > words) & (symbols > 2) | unpunctuated | menu | furniture
+    symbols = F.length(F.regexp_replace(line, r"[^#*$%&|<>]+", ""))
+    unpunctuated = (size >= 240) & ~line.rlike(r"[.!?…。！？:;,\"')\]]")
+    menu = (size <= 240) & F.lower(line).rlike(rf"^\s*({entry})(\s*[|>/·»•-]?\s*({entry}))*+\s*$")
+    furniture = (size <= 240) & F.lower(line).rlike("|".join(BOILERPLATE))
+    return ((symbols > 2) & (symbols * CHARS_PER_SYMBOL > size)) | unpunctuated | menu | furniture
 
 
 def judge_quality(docs: DataFrame, least_words: int = 20, most_repeated: float = 0.3, window: int = 8, most_lost: float = 0.5, text_col: str = "text") -> DataFrame:
@@ -71,7 +83,7 @@ def judge_quality(docs: DataFrame, least_words: int = 20, most_repeated: float =
     replaced).  Lines that fail ``line_fails`` are removed first.  A text is
     rejected if it has fewer than ``least_words`` words, if over ``most_repeated``
     of its words lie in repeated runs of ``window`` words, or if it loses more
-    than ``most_lost`` of its words with the removed lines.  Null counts as an
+    than ``most_lost`` of its characters with the removed lines.  Null counts as an
     empty text and is rejected; its clean_text is empty.
     """
     made = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "clean_text", "kept"]
@@ -84,8 +96,7 @@ def judge_quality(docs: DataFrame, least_words: int = 20, most_repeated: float =
     rows = rows.select("_row", "n_repeat_words", F.size("_words").cast("long").alias("n_words"), F.array_join("_lines", "\n").alias("clean_text"),
                        *[v.alias(k) for k, v in text_measures(text, F.col("_words")).items()])
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > F.col("n_words") * F.lit(most_repeated).cast("decimal(9,6)"))
-    left = F.size(F.array_remove(F.split("clean_text", GAPS), ""))
-    rows = rows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (left >= F.col("n_words") * (1 - most_lost)))
+    rows = rows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.length("clean_text") >= F.length(text) * (1 - most_lost)))
     return rows.select(*[F.col("_row")[c].alias(c) for c in kept_columns], *made)
 
 
