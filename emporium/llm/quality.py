@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,27 +43,38 @@ def _doublings(window: int) -> list[int]:
     return steps
 
 
-def with_repeated_words(docs: DataFrame, words: str, window: int, name: str) -> DataFrame:
-    """Add ``name``: how many words lie in a run of ``window`` words that the same text holds twice or more.
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however the optimizer moves the expression."""
+    return F.get(F.transform(F.array(value), lambda x: use(x)), F.lit(0))
+
+
+def repeated_words(words: Column, window: int) -> Column:
+    """How many words lie in a run of ``window`` words that the array holds twice or more.
 
-    Only texts that hold such a run have their runs sorted.
+    Only arrays that hold such a run have their runs sorted.
     """
-    docs = docs.withColumn("_runs", F.when(F.size(words) >= window, F.transform(words, lambda w: F.xxhash64(w))))
-    for step in _doublings(window):  # hashes of runs of a words and of those that start ``step`` words on make longer runs
-        later = F.slice("_runs", step + 1, F.greatest(F.size("_runs") - step, F.lit(0)))
-        docs = docs.withColumn("_runs", F.zip_with("_runs", later, lambda a, b: F.xxhash64(a, b)))
-    docs = docs.withColumn("_runs", F.slice("_runs", 1, F.size("_runs") - window + 1))
-    repeats = F.size(F.array_distinct("_runs")) < F.size("_runs")
-    docs = docs.withColumn("_sorted", F.when(repeats, F.array_sort(F.transform("_runs", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
 
-    def again(x: Column, k: Column) -> Column:
-        before, after = F.get("_sorted", k - 1)["h"], F.get("_sorted", k + 1)["h"]
-        return x["h"].eqNullSafe(before) | x["h"].eqNullSafe(after)
+    def lengthened(runs: Column, steps: list[int]) -> Column:
+        """Hashes of runs, and of those that start a step later, make the hashes of longer runs."""
+        if not steps:
+            return _let(F.slice(runs, 1, F.size(runs) - window + 1), counted)
+        later = F.slice(runs, steps[0] + 1, F.greatest(F.size(runs) - steps[0], F.lit(0)))
+        return _let(F.zip_with(runs, later, lambda a, b: F.xxhash64(a, b)), lambda x: lengthened(x, steps[1:]))
+
+    def counted(runs: Column) -> Column:
+        in_order = F.array_sort(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        return F.when(F.size(F.array_distinct(runs)) < F.size(runs), _let(in_order, covered)).otherwise(0)
+
+    def covered(runs: Column) -> Column:
+        def again(x: Column, k: Column) -> Column:
+            return x["h"].eqNullSafe(F.get(runs, k - 1)["h"]) | x["h"].eqNullSafe(F.get(runs, k + 1)["h"])
+
+        places = F.array_sort(F.transform(F.filter(runs, again), lambda x: x["i"]))
+        zero = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
+        return F.aggregate(places, zero, lambda a, i: F.struct((a["n"] + window - F.greatest(a["end"] - i, F.lit(0))).alias("n"), (i + window).alias("end")), lambda a: a["n"])
 
-    places = F.array_sort(F.transform(F.filter("_sorted", again), lambda x: x["i"]))
-    zero = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
-    covered = F.aggregate(places, zero, lambda a, i: F.struct((a["n"] + window - F.greatest(a["end"] - i, F.lit(0))).alias("n"), (i + window).alias("end")), lambda a: a["n"])
-    return docs.withColumn(name, F.coalesce(F.when(F.col("_sorted").isNotNull(), covered), F.lit(0)).cast("long")).drop("_runs", "_sorted")
+    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    return F.when(F.size(words) >= window, _let(hashes, lambda x: lengthened(x, _doublings(window)))).otherwise(0).cast("long")
 
 
 def line_fails(line: Column) -> Column:
@@ -91,12 +104,13 @@ def judge_quality(docs: DataFrame, least_words: int = 20, most_repeated: float =
     rows = docs.select(F.struct(*kept_columns, F.coalesce(text_col, F.lit("")).alias("_text")).alias("_row"))
     text = F.col("_row._text")
     rows = rows.withColumn("_words", F.array_remove(F.split(text, GAPS), ""))
-    rows = with_repeated_words(rows, "_words", window, "n_repeat_words")
+    rows = rows.withColumn("n_repeat_words", repeated_words(F.col("_words"), window))
     rows = rows.withColumn("_lines", F.filter(F.split(text, "\n"), lambda x: ~line_fails(x)))
     rows = rows.select("_row", "n_repeat_words", F.size("_words").cast("long").alias("n_words"), F.array_join("_lines", "\n").alias("clean_text"),
                        *[v.alias(k) for k, v in text_measures(text, F.col("_words")).items()])
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > F.col("n_words") * F.lit(most_repeated).cast("decimal(9,6)"))
-    rows = rows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.length("clean_text") >= F.length(text) * (1 - most_lost)))
+    rows = rows.withColumn("base_failed", failed)
+    rows = rows.withColumn("kept", ~F.col("base_failed") & (F.length("clean_text") >= F.length(text) * (1 - most_lost)))
     return rows.select(*[F.col("_row")[c].alias(c) for c in kept_columns], *made)
 
 
