@@ -38,7 +38,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     n = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     cuts = docs.agg(F.percentile_approx("id", [k / n for k in range(1, n)]).alias("cuts")).first()["cuts"] if n > 1 else []
-    splits = [-float("inf"), *sorted({float(x) for x in cuts or []}), float("inf")]
+    splits = [-float("inf"), *sorted({float(x) for x in cuts or [0]}), float("inf")]
     dealt = Bucketizer(splits=splits, inputCol="at", outputCol="shard", handleInvalid="keep").transform(docs.withColumn("at", F.col("id").cast("double")))
     shards = dealt.select(F.col("shard").cast("int").alias("shard"), "id", "text").repartition(n // 2, "shard")
 

@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.llm.sizes import broadcast_if_small
 from emporium.llm.words import mixed, utf8
 from emporium.operators.graph import connected_components
 from emporium.session import work_root
@@ -70,7 +71,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, most_bits: int = 4,
     links = fingerprint_links(distinct, most_bits, bucket_rows)
     groups = connected_components(distinct.toDF("node"), links).toDF("fingerprint", "root")
     least = marked.groupBy("fingerprint").agg(F.min("id").alias("least")).join(groups, "fingerprint").checkpoint()
-    named = least.groupBy("root").agg(F.min("least").alias("component_id"))
+    named = broadcast_if_small(least.groupBy("root").agg(F.min("least").alias("component_id")).checkpoint())
     names = least.join(named, "root").select("fingerprint", "component_id")
     return marked.join(names, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
