@@ -120,13 +120,13 @@ def positive_int(v: Column) -> Column:
 # ---------------------------------------------------------------- money -----
 
 def parse_price(text: Column | str) -> Column:
-    """Catalog price text to DECIMAL(18,6); NULL unless a finite number that
+    """Catalog price text to DECIMAL(38,6); NULL unless a finite number that
     stays above 0 at six decimal places.  Surrounding blanks are allowed and an
     exponent is accepted; ``nan``, ``inf`` and ``1_0`` are not numbers here."""
     t = F.regexp_replace(_col(text), r"^\s+|\s+\z", "")
     shaped = t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
     value = t.try_cast("decimal(38,6)")
-    return F.when(shaped & (value > 0), value.cast("decimal(18,6)"))
+    return F.when(shaped & (value > 0), value)
 
 
 def split_categories(text: Column | str) -> Column:
@@ -152,23 +152,10 @@ def revert_reason(error: Column | str) -> Column:
 def like_term(term: str) -> str:
     """A search term as a case-insensitive contains pattern.
 
-    ``%`` and ``_`` keep their wildcard meaning; a backslash that does not
-    escape a wildcard or another backslash is dropped, because Spark rejects it.
+    ``%`` and ``_`` keep their wildcard meaning; every other character,
+    a backslash too, matches only itself.
     """
-    out = []
-    i = 0
-    while i < len(term):
-        ch = term[i]
-        if ch == "\\":
-            if i + 1 < len(term) and term[i + 1] in "%_\\":
-                out.append(term[i : i + 2])
-                i += 2
-                continue
-            i += 1
-            continue
-        out.append(ch)
-        i += 1
-    return "%" + "".join(out) + "%"
+    return "%" + term.replace("\\", "\\\\") + "%"
 
 
 def matches_term(text: Column | str, term: str | None) -> Column:

@@ -30,7 +30,7 @@ from emporium.functions.expressions import (
     whole_seconds_between,
 )
 from emporium.operators.quantiles import lower_quantile
-from emporium.sources.tables import read_tables
+from emporium.sources.tables import read_table, read_tables
 
 ACTIONS = ("pay", "pickup", "deliver")
 EVENT_COLUMNS = (
@@ -472,16 +472,22 @@ def courier_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revert_reason_summary(errors: DataFrame) -> DataFrame:
-    """Why escrow calls failed: from logged errors (event_id, order_id, ts,
-    action, error), the reason after the first ``revert `` per (action,
-    reason) with its count, distinct orders and first and last time."""
-    reasons = errors.select("event_id", "order_id", "ts", "action", revert_reason("error").alias("reason"))
-    return reasons.groupBy("action", "reason").agg(
-        F.count("*").alias("events"), F.countDistinct("order_id").alias("orders"),
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+    """Why escrow calls failed: from logged errors (logged_at, action, order_id,
+    error), the reason after the first ``revert `` per (action, reason) with its
+    count, distinct orders and first and last time.  Trailing white space is cut;
+    errors without a reason are counted under NULL."""
+    reason = F.regexp_replace(revert_reason("error"), r"\s+\z", "")
+    return errors.withColumn("reason", reason).groupBy("action", "reason").agg(
+        F.count("*").alias("errors"), F.countDistinct("order_id").alias("orders"),
+        F.min("logged_at").alias("first_logged"), F.max("logged_at").alias("last_logged"),
     )
 
 
+def revert_reason_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reasons of the logged escrow errors, with how often and when they came up."""
+    return revert_reason_summary(read_table(spark, tables_dir, "escrow_errors"))
+
+
 # the replay as SQL: events ranked per order among those with a usable id, the
 # three positions (first valid pay, pickup after it, deliver after that) found
 # with filtered window minimums, and each verdict read off from them

@@ -12,19 +12,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+#: A quoted field with what follows its closing quote, or a plain one; an unclosed quote runs to the end.
+FIELD = r'(?:"(?:[^"]++|"")*+(?:"[^,\r\n]*+)?|[^,\r\n]*+)'
+LINE_END = r"(?:\r\n|\r|\n)"
 
 
 def split_records(content: Column) -> Column:
-    """Array of record texts; an empty file has none."""
-    body = F.regexp_replace(content, r"\r?\n\z", "")
-    return F.when(content == "", F.array().cast("array<string>")).otherwise(F.split(body, r"\r?\n"))
+    """Array of record texts, cut at line ends outside quotes; an empty file has none."""
+    found = F.regexp_extract_all(F.concat(F.lit("\n"), content), F.lit(f"{LINE_END}({FIELD}(?:,{FIELD})*+)"), 1)
+    ended = content.rlike(r"[\r\n]\z") & (F.element_at(found, -1) == "")
+    return F.when(content == "", F.array().cast("array<string>")).when(ended, F.slice(found, 1, F.size(found) - 1)).otherwise(found)
 
 
 def unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The value of a raw field; text after a closing quote belongs to it."""
+    inner, rest = (F.regexp_extract(field, r'^"((?:[^"]++|"")*+)(?:"([^,]*+))?\z', k) for k in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
 
 def catalog_records_frame(uploads: DataFrame) -> DataFrame:
@@ -33,7 +36,7 @@ def catalog_records_frame(uploads: DataFrame) -> DataFrame:
     recs = uploads.where(F.col("content").isNotNull()).select(
         "upload_id", F.posexplode(split_records(F.col("content"))).alias("line_no", "text")
     )
-    raw = F.regexp_extract_all(F.col("text"), F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), F.col("text")), F.lit(f",({FIELD})"), 1)
     parts = F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(raw)
     with_fields = recs.select("upload_id", F.col("line_no").cast("int"), parts.alias("parts"))
     return with_fields.select(
@@ -67,22 +70,22 @@ def scan_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
 
 CATALOG_RECORDS_SQL = r"""
 WITH r AS (
-  SELECT upload_id,
-         CASE WHEN content = '' THEN []::VARCHAR[]
-              ELSE string_split_regex(regexp_replace(content, '\r?\n$', ''), '\r?\n') END AS recs
-  FROM catalog_uploads WHERE content IS NOT NULL
+  SELECT upload_id, content,
+         regexp_extract_all(chr(10) || content, '(?:\r\n|\r|\n)(FIELD(?:,FIELD)*)', 1) AS recs
+  FROM catalog_uploads WHERE content IS NOT NULL AND content <> ''
 ), x AS (
   SELECT upload_id, CAST(i - 1 AS INTEGER) AS line_no, recs[i] AS text
   FROM r, range(1, len(recs) + 1) t(i)
+  WHERE NOT (i = len(recs) AND recs[i] = '' AND regexp_matches(content, '[\r\n]$'))
 ), f AS (
   SELECT upload_id, line_no,
-         CASE WHEN text = '' THEN []::VARCHAR[]
-              ELSE regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) END AS parts
+         CASE WHEN text = '' THEN []::VARCHAR[] ELSE regexp_extract_all(',' || text, ',(FIELD)', 1) END AS parts
   FROM x
 ), q AS (
   SELECT upload_id, line_no, parts,
-         list_transform(parts, lambda p: CASE WHEN length(p) >= 2 AND starts_with(p, '"') AND ends_with(p, '"')
-                                         THEN replace(p[2:length(p) - 1], '""', '"') ELSE p END) AS u
+         list_transform(parts, lambda p: CASE WHEN starts_with(p, '"')
+                                         THEN replace(regexp_extract(p, '^"((?:[^"]|"")*)', 1), '""', '"')
+                                              || regexp_extract(p, '^"(?:[^"]|"")*"([^,]*)$', 1) ELSE p END) AS u
   FROM f
 )
 SELECT upload_id, line_no, CAST(len(parts) AS INTEGER) AS fields,
@@ -90,4 +93,4 @@ SELECT upload_id, line_no, CAST(len(parts) AS INTEGER) AS fields,
        CASE WHEN len(u) >= 2 THEN u[2] END AS name,
        CASE WHEN len(u) >= 3 THEN u[3] END AS price
 FROM q
-"""
+""".replace("FIELD", FIELD.replace("++", "+").replace("*+", "*"))

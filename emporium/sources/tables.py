@@ -27,6 +27,7 @@ SCHEMAS: dict[str, str] = {
         "order_id_json STRING, actor_address STRING, has_keys BOOLEAN, "
         "has_passphrase BOOLEAN, credentials_ok BOOLEAN"
     ),
+    "escrow_errors": "error_id BIGINT, logged_at TIMESTAMP, action STRING, order_id BIGINT, error STRING",
     "order_requests": "request_id BIGINT, ts TIMESTAMP, email STRING, payload STRING",
     # catalog uploads
     "catalog_uploads": (

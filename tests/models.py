@@ -162,14 +162,9 @@ def accounts(users, requests):
 
 def _records(content):
     import csv
+    import io
 
-    if content == "":
-        return []
-    body = re.sub(r"\r?\n\Z", "", content)
-    out = []
-    for line in re.split(r"\r?\n", body):
-        out.append([] if line == "" else next(csv.reader([line])))
-    return out
+    return list(csv.reader(io.StringIO(content, newline="")))
 
 
 _PRICE = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\Z")

@@ -152,3 +152,22 @@ def test_folder_of_files_reads_as_uploads(spark):
                                                                        "upload_id").collect()}
     assert got == {"a.csv": (True, None), "b.csv": (False, "Incorrect price on line 0."),
                    "c.csv": (False, "Product alpha already exists.")}
+
+
+def test_records_follow_csv_quoting(spark):
+    from emporium.sources.catalog_csv import catalog_records_frame
+
+    content = ',Lamp,2\r\n"a|b","two\nlines",3\n\n"ab"cd,"say ""hi""",1,\n"open,1\n'
+    rows = spark.createDataFrame([(1, content), (2, ""), (3, "\n")], "upload_id long, content string")
+    got = {(r.upload_id, r.line_no): tuple(r)[2:] for r in catalog_records_frame(rows).collect()}
+    assert got == {
+        (1, 0): (3, "", "Lamp", "2"), (1, 1): (3, "a|b", "two\nlines", "3"), (1, 2): (0, None, None, None),
+        (1, 3): (4, "abcd", 'say "hi"', "1"), (1, 4): (1, "open,1\n", None, None), (3, 0): (0, None, None, None),
+    }
+
+
+def test_large_prices_are_prices(spark):
+    from emporium.functions.expressions import parse_price
+
+    rows = spark.createDataFrame([("1e13",), ("nan",)], "p string")
+    assert [r[0] is not None for r in rows.select(parse_price("p")).collect()] == [True, False]

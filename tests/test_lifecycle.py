@@ -133,3 +133,15 @@ def test_courier_payouts_add_up(spark, sf001):
     assert sum(r.deliveries for r in per) == ledger.count()
     for r in per:
         assert r.courier_total + r.owner_total + r.retained_total == r.paid_total
+
+
+def test_revert_reasons_are_counted_per_action(spark):
+    from datetime import datetime
+
+    from emporium.plans.lifecycle import revert_reason_summary
+
+    day = datetime(2025, 1, 1)
+    # Error texts made up for the test.
+    rows = [(day, "pay", 1, "x: revert A revert B \n"), (day, "pay", 1, "y: revert A revert B"), (day, "pay", None, "no reason"), (day, "deliver", 2, None)]
+    got = revert_reason_summary(spark.createDataFrame(rows, "logged_at timestamp, action string, order_id long, error string"))
+    assert {tuple(r)[:4] for r in got.collect()} == {("pay", "A revert B", 2, 1), ("pay", None, 1, 0), ("deliver", None, 1, 1)}
