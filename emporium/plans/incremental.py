@@ -1,27 +1,30 @@
 """Product statistics kept current by merging daily batches of orders.
 
-Each UTC day of order time is one batch.  The persistent table holds, per day
-partition, the merged statistics of every product name that day touched: the
-name's totals before the day plus the day's sold and waiting units (inserted
-when the name is new, added to otherwise).  The current statistics are each
-name's row of its latest day.
-
-A run merges every day after the last committed one.  All pending days are
-merged in one job, as a running sum per name ordered by day on top of the
-committed state, and appended as day partitions; Spark commits the job as a
-whole, so a stopped run adds nothing and the next run resumes after the last
-committed day without counting a day twice.  ``max_days`` limits one run to
-the next few days, as a scheduler running one day at a time would.
+Each UTC day of order time is one batch.  The persistent table holds, per day,
+the merged statistics of every product name that day touched: the name's totals
+before the day plus the day's sold and waiting units (inserted when the name is
+new, added to otherwise).  The current statistics are each name's row of its
+latest day.
+
+A run merges every day after the last committed one in one job, as a running
+sum per name ordered by day on top of the committed state.  It writes to a
+folder of its own, which counts only once its commit marker exists, so a
+stopped run adds nothing and the next one merges the same days again.
+``max_days`` limits one run to the next few days, as a scheduler running one
+day at a time would.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.expressions import utc_date
-from emporium.session import new_folder, path_exists
+from emporium.session import new_folder
 from emporium.sources.tables import read_tables
+from emporium.streaming.epochs import EpochLog
 
 TABLE_SCHEMA = "name STRING, sold BIGINT, waiting BIGINT, last_day DATE, day DATE"
 
@@ -69,22 +72,21 @@ def run_incremental(spark: SparkSession, products: DataFrame, lines: DataFrame,
                     table_path: str, max_days: int | None = None) -> DataFrame:
     """Merge the uncommitted days into the table at ``table_path``; return the
     current statistics (rows with sold + waiting > 0)."""
-    batches = day_batch(products, lines, orders)
-    if path_exists(spark, f"{table_path}/_SUCCESS"):
-        committed = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
-        last = committed.agg(F.max("day")).first()[0]
-        pending = batches.where(F.col("day") > F.lit(last)) if last is not None else batches
-    else:
-        committed = spark.createDataFrame([], TABLE_SCHEMA)
-        pending = batches
+    runs = EpochLog(spark, table_path)
+    committed = runs.read("days", TABLE_SCHEMA)
+    last = committed.agg(F.max("day")).first()[0]
+    if last is not None:
+        next_day = datetime.combine(last + timedelta(days=1), datetime.min.time(), timezone.utc)
+        orders = orders.where(F.col("timestamp") >= F.lit(next_day))
+    pending = day_batch(products, lines, orders)
     if max_days is not None:
         days = pending.select("day").distinct()
         first = days.select(
             "day", F.row_number().over(Window.orderBy("day")).alias("n")  # one row per day
         ).where(F.col("n") <= max_days).select("day")
         pending = pending.join(first, "day", "left_semi")
-    merge_days(committed, pending).write.mode("append").partitionBy("day").parquet(table_path)
-    table = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
+    runs.write(len(runs.committed()), {"days": merge_days(committed, pending)})
+    table = runs.read("days", TABLE_SCHEMA)
     return current(table).where(F.col("sold") + F.col("waiting") > 0)
 
 

@@ -10,7 +10,7 @@ categories are never joined to raw lines, so a hot product cannot skew a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.expressions import customer_key, utc_date
@@ -350,13 +350,21 @@ def catalog_price_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = bridge.select("category_id", "product_id").distinct().join(
         products.select(F.col("id").alias("product_id"), "price"), "product_id"
     )
-    bands = pairs.groupBy("category_id").agg(
-        F.count("*").alias("products"),
-        F.min("price").alias("min_price"),
-        F.expr("percentile_disc(0.25) WITHIN GROUP (ORDER BY price)").cast("decimal(18,6)").alias("p25"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY price)").cast("decimal(18,6)").alias("p50"),
-        F.expr("percentile_disc(0.75) WITHIN GROUP (ORDER BY price)").cast("decimal(18,6)").alias("p75"),
-        F.max("price").alias("max_price"),
+    # Counted per distinct price, so that the quartiles stay exact decimals.
+    by_price = pairs.groupBy("category_id", "price").agg(F.count("*").alias("n"))
+    category = Window.partitionBy("category_id")
+    priced = F.sum(F.when(F.col("price").isNotNull(), F.col("n")))
+    running = by_price.select(
+        "category_id", "price", "n", priced.over(category).alias("all"),
+        priced.over(category.orderBy("price")).alias("upto"),
+    )
+
+    def quartile(k: int) -> Column:
+        return F.min(F.when(F.col("upto") * 4 >= F.col("all") * k, F.col("price"))).alias(f"p{25 * k}")
+
+    bands = running.groupBy("category_id").agg(
+        F.sum("n").alias("products"), F.min("price").alias("min_price"),
+        quartile(1), quartile(2), quartile(3), F.max("price").alias("max_price"),
     )
     return bands.join(
         categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name")), "category_id", "left"

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from emporium.functions.expressions import customer_key, positive_int
+from emporium.functions.expressions import customer_key, positive_int, utc_floor
 from emporium.plans.accounts import judge_access, revocation_windows
 from emporium.plans.catalog import load_catalog
 from emporium.plans.lifecycle import validate_order_events
@@ -99,8 +99,6 @@ LIFECYCLE_STATE = "blob STRING"
 
 def _apply(st: dict, e: dict) -> str | None:
     """Apply one event to an order's state; return its message (None = accepted)."""
-    if e["pre"] is not None:
-        return e["pre"]
     a = e["action"]
     if a == "pay":
         m = e["keys"] or (None if e["customer"] else "Insufficient funds.")
@@ -126,7 +124,7 @@ def _apply(st: dict, e: dict) -> str | None:
     return m
 
 
-def _lifecycle(delay_ms: int):
+def _lifecycle(delay_us: int):
     def fn(key, pdfs, state):
         if state.exists:
             s = json.loads(state.get[0])
@@ -136,23 +134,23 @@ def _lifecycle(delay_ms: int):
         seen = set(s["seen"])
         out = []
         if not state.hasTimedOut:
-            rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["received_ms", "event_id"], kind="stable")
+            rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["received_us", "event_id"], kind="stable")
             for r in rows.to_dict("records"):
                 eid = int(r["event_id"])
                 if eid in seen:
                     continue
                 seen.add(eid)
-                oid = None if pd.isna(r["order_id"]) else int(r["order_id"])
-                if r["received_ms"] - r["ts_ms"] > delay_ms:
+                oid = int(r["order_id"])
+                if r["received_us"] - r["ts_us"] > delay_us:
                     s["rev"] += 1
                     out.append((eid, oid, r["action"], False, "Late event.", s["rev"]))
                     continue
                 s["pending"].append({
-                    "event_id": eid, "order_id": oid, "ts_ms": int(r["ts_ms"]), "action": r["action"],
-                    "pre": r["pre"], "keys": r["keys"], "customer": bool(r["customer"]),
+                    "event_id": eid, "order_id": oid, "ts_us": int(r["ts_us"]), "action": r["action"],
+                    "keys": r["keys"], "customer": bool(r["customer"]),
                     "address": r["address"], "zero": bool(r["zero"]),
                 })
-        s["pending"].sort(key=lambda e: (e["ts_ms"], e["event_id"]))
+        s["pending"].sort(key=lambda e: (e["ts_us"], e["event_id"]))
         trial = dict(s["fold"])
         for e in s["pending"]:
             m = _apply(trial, e)
@@ -164,7 +162,7 @@ def _lifecycle(delay_ms: int):
         wm = state.getCurrentWatermarkMs()
         keep = []
         for e in s["pending"]:
-            if e["ts_ms"] < wm:
+            if e["ts_us"] < wm * 1000:
                 _apply(s["fold"], e)
                 s["said"].pop(str(e["event_id"]), None)
             else:
@@ -173,7 +171,7 @@ def _lifecycle(delay_ms: int):
         s["seen"] = sorted(seen)
         state.update((json.dumps(s),))
         if keep:
-            state.setTimeoutTimestamp(max(keep[0]["ts_ms"] + 1, wm + 1))
+            state.setTimeoutTimestamp(max(keep[0]["ts_us"] // 1000 + 1, wm + 1))
         if out:
             yield pd.DataFrame(out, columns=["event_id", "order_id", "action", "accepted", "message", "rev"])
 
@@ -184,11 +182,8 @@ def _stage_events(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Stateless parts of each event's checks, computed in Spark."""
     checked = validate_order_events(events, orders)
     return checked.select(
-        F.coalesce(F.col("order_id").cast("string"), F.concat(F.lit("e:"), F.col("event_id").cast("string")))
-        .alias("key"),
         "event_id", "order_id", "action", "received_at",
-        (F.unix_micros("ts") / 1000).cast("long").alias("ts_ms"),
-        (F.unix_micros("received_at") / 1000).cast("long").alias("received_ms"),
+        F.unix_micros("ts").alias("ts_us"), F.unix_micros("received_at").alias("received_us"),
         F.col("id_error").alias("pre"), F.col("keys_error").alias("keys"), F.col("is_customer").alias("customer"),
         F.col("address_error").alias("address"), F.col("zero_actor").alias("zero"),
     )
@@ -203,13 +198,21 @@ def order_events_verdict_stream(events: DataFrame, orders: DataFrame, sink: str,
     as earlier ones arrive; the sink keeps every revision and the newest
     revision of an event is its verdict.  Events that arrive more than
     ``delay`` after they happened get 'Late event.' and change nothing.
+
+    Events that name no usable order need no state: each copy gets its verdict
+    at once, and the earliest copy has the newest revision.
     """
-    delay_ms = int(pd.Timedelta(delay).total_seconds() * 1000)
+    delay_us = int(pd.Timedelta(delay).total_seconds() * 1_000_000)
     staged = _stage_events(events, orders).withWatermark("received_at", delay)
-    out = staged.groupBy("key").applyInPandasWithState(
-        _lifecycle(delay_ms), VERDICT_SCHEMA, LIFECYCLE_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    replayed = staged.where(F.col("pre").isNull()).groupBy("order_id").applyInPandasWithState(
+        _lifecycle(delay_us), VERDICT_SCHEMA, LIFECYCLE_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
-    return out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+    late = F.col("received_us") - F.col("ts_us") > delay_us
+    refused = staged.where(F.col("pre").isNotNull()).select(
+        "event_id", "order_id", "action", F.lit(False).alias("accepted"),
+        F.when(late, "Late event.").otherwise(F.col("pre")).alias("message"), (-F.col("received_us")).alias("rev"),
+    )
+    return replayed.unionByName(refused).writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
 
 
 def latest_verdicts(revisions: DataFrame) -> DataFrame:
@@ -290,32 +293,39 @@ def stream_order_requests_hourly(spark: SparkSession, tables_dir: str, delay: st
 DENIED_REQUESTS = "window_start TIMESTAMP, route STRING, http_status INT, request_id BIGINT, user STRING"
 
 
-def access_denials_stream(log_rows: DataFrame, revoked: DataFrame, out: EpochLog, delay: str = "1 day"):
-    """401 and 403 answers by five-minute window and route, one state row per
-    request, so repeated log rows of a request count once."""
-    judged = judge_access(log_rows.withWatermark("ts", delay), revoked)
-    per_request = (
-        judged.where(F.col("http_status").isin(401, 403))
-        .groupBy(F.window("ts", "5 minutes").alias("w"), "route", "http_status", "request_id")
-        .agg(F.max(F.lower("email")).alias("user"))
-        .select(F.col("w.start").alias("window_start"), "route", "http_status", "request_id", "user")
-    )
-    return per_request.writeStream.outputMode("update").foreachBatch(_publish_updates(out))
+def access_denials_stream(log_rows: DataFrame, revoked: DataFrame, out: EpochLog):
+    """Append the 401 and 403 answers of each micro-batch with their five-minute window.
+
+    Rows are judged one by one, so none is too late; repeated log rows of a
+    request are told apart when ``denial_counts`` counts.
+    """
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        denied = judge_access(batch, revoked).where(F.col("http_status").isin(401, 403))
+        out.write(epoch, {"denied": denied.select(
+            utc_floor("ts", 300).alias("window_start"), "route", "http_status", "request_id",
+            F.lower("email").alias("user"),
+        )})
+
+    return log_rows.writeStream.foreachBatch(publish)
 
 
 def denial_counts(out: EpochLog) -> DataFrame:
-    latest = _latest_rows(out, ["window_start", "route", "http_status", "request_id"], DENIED_REQUESTS)
-    return latest.groupBy("window_start", "route", "http_status").agg(
+    """window_start, route, http_status, requests, users over the committed micro-batches."""
+    once = out.read("denied", DENIED_REQUESTS).groupBy("window_start", "route", "http_status", "request_id").agg(
+        F.max("user").alias("user")
+    )
+    return once.groupBy("window_start", "route", "http_status").agg(
         F.count("*").alias("requests"), F.countDistinct("user").alias("users")
     )
 
 
-def stream_access_denials(spark: SparkSession, tables_dir: str, delay: str = "1 day") -> DataFrame:
+def stream_access_denials(spark: SparkSession, tables_dir: str) -> DataFrame:
     users, auth = read_tables(spark, tables_dir, "users", "auth_requests")
-    revoked = revocation_windows(users, auth)
     out = EpochLog(spark, new_folder(spark, "access_denials/out"))
+    revoked = revocation_windows(users, auth).checkpoint()  # the same for every micro-batch
     log_rows = stream_table(spark, stream_path(tables_dir, "access_log"), "access_log")
-    _run(access_denials_stream(log_rows, revoked, out, delay), new_folder(spark, "access_denials/cp"))
+    _run(access_denials_stream(log_rows, revoked, out), new_folder(spark, "access_denials/cp"))
     return denial_counts(out)
 
 

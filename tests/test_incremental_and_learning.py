@@ -3,10 +3,12 @@ held-out data."""
 
 import tempfile
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from emporium.plans import incremental, learning, reports
 from emporium.sources.tables import read_tables
+from emporium.streaming.epochs import EpochLog
 from helpers import duck, rows
 
 
@@ -22,8 +24,20 @@ def test_resumed_runs_equal_one_pass(spark, sf001):
     assert rows(again) == want
     owner = reports.product_statistics_owner_sql(spark, sf001)
     assert rows(final.drop("last_day")) == rows(owner)
-    days = spark.read.parquet(table).groupBy("name", "day").count().where("count > 1")
-    assert days.count() == 0
+    days = EpochLog(spark, table).read("days", incremental.TABLE_SCHEMA).groupBy("name", "day").count()
+    assert days.where("count > 1").count() == 0
+
+
+def test_half_written_run_is_ignored(spark, sf0001):
+    products, lines, orders = read_tables(spark, sf0001, "shop_products", "order_lines", "shop_orders")
+    table = tempfile.mkdtemp(prefix="incr-") + "/stats"
+    incremental.run_incremental(spark, products, lines, orders, table, max_days=40)
+    # a stopped run: only its latest day was written, and no commit marker
+    late = incremental.day_batch(products, lines, orders).orderBy(F.desc("day")).limit(1)
+    incremental.merge_days(spark.createDataFrame([], incremental.TABLE_SCHEMA), late).write.parquet(
+        f"{table}/epoch={1:012d}/attempt=stopped/days")
+    final = incremental.run_incremental(spark, products, lines, orders, table)
+    assert rows(final) == duck(sf0001, incremental.INCREMENTAL_PRODUCT_STATISTICS_SQL)[1]
 
 
 def test_segments_cover_every_customer(spark, sf001):
@@ -52,7 +66,6 @@ def test_recommendations_beat_random_on_held_out_orders(spark, sf001):
 def test_forecast_beats_zero_on_held_out_days(spark, sf001):
     hist = learning.daily_category_history(*read_tables(
         spark, sf001, "shop_orders", "order_lines", "product_categories", "shop_categories"))
-    # the newest days hold few completed orders yet, so hold out two weeks mid-span
     days = sorted(r.day for r in hist.select("day").distinct().collect())
     cut = days[len(days) * 3 // 5]
     train = hist.where(F.col("day") <= F.lit(cut))
@@ -66,15 +79,28 @@ def test_forecast_beats_zero_on_held_out_days(spark, sf001):
     assert err < zero
 
 
-def test_completion_model_ranks_held_out_orders(spark, sf001):
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+def test_forecast_counts_orders_still_on_their_way(spark):
+    # ten orders of one unit a day for 70 days; eight of them complete, but none yet in the last 14 days
+    orders = spark.range(700).select(
+        "id", F.expr("timestamp'2025-01-01 12:00:00' + make_interval(0, 0, 0, cast(id div 10 as int))").alias("timestamp"),
+        F.when((F.col("id") % 10 < 8) & (F.col("id") < 560), "COMPLETE").otherwise("CREATED").alias("status"))
+    lines = spark.range(700).select(F.col("id").alias("order_id"), F.lit(1).alias("product_id"),
+                                    F.lit(1).alias("quantity"))
+    link = spark.createDataFrame([(1, 5)], "product_id INT, category_id INT")
+    cats = spark.createDataFrame([(5,)], "id INT")
+    fc = learning.forecast(learning.daily_category_history(orders, lines, link, cats)).collect()
+    assert len(fc) == 14 and all(abs(r.forecast_units - 8) < 1e-6 for r in fc)
+
 
-    orders, lines, events = read_tables(spark, sf001, "shop_orders", "order_lines", "order_events")
+def test_completion_probabilities_match_held_out_shares(spark, data_root):
+    orders, lines, events = read_tables(spark, f"{data_root}/sf0.1", "shop_orders", "order_lines", "order_events")
     as_of = events.agg(F.max("ts")).first()[0]
     outcomes = learning.order_outcomes(learning.replay_events(events, orders))
-    feats = learning.order_features(orders, lines, outcomes, as_of)
-    train, held = feats.randomSplit([0.7, 0.3], seed=3)
-    model = learning.completion_model(train, as_of)
-    old = held.where(F.col("timestamp") <= F.lit(as_of) - F.expr("INTERVAL 30 DAYS"))
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(old))
-    assert auc > 0.7
+    past = learning.past_situations(learning.order_facts(orders, lines, outcomes), as_of).cache()
+    held = F.col("order_id") % 2 == 0
+    scored = learning.completion_model(past.where(~held)).transform(past.where(held))
+    groups = scored.groupBy("paid", "picked", "age_band").agg(
+        F.count("*").alias("n"), F.avg("label").alias("share"),
+        F.avg(F.element_at(vector_to_array("probability"), 2)).alias("predicted")).where("n >= 1000").collect()
+    assert len(groups) >= 8
+    assert [g for g in groups if abs(g.share - g.predicted) > 0.05] == []
