@@ -94,7 +94,7 @@ def test_forecast_counts_orders_still_on_their_way(spark):
 
 def test_completion_probabilities_match_held_out_shares(spark, data_root):
     orders, lines, events = read_tables(spark, f"{data_root}/sf0.1", "shop_orders", "order_lines", "order_events")
-    as_of = events.agg(F.max("ts")).first()[0]
+    as_of = orders.agg(F.max("timestamp")).first()[0]
     outcomes = learning.order_outcomes(learning.replay_events(events, orders))
     past = learning.past_situations(learning.order_facts(orders, lines, outcomes), as_of).cache()
     held = F.col("order_id") % 2 == 0

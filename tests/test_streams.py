@@ -1,7 +1,9 @@
 """Streaming jobs: final results equal their batch counterparts, also when the
 input arrives in several files and the query is stopped and restarted."""
 
+import datetime as dt
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -105,6 +107,43 @@ def test_access_denials_stream(spark, sf001):
     assert rows(jobs.stream_access_denials(spark, sf001)) == rows(want)
 
 
+def test_access_denials_do_not_depend_on_file_order(spark, sf0001):
+    import shutil
+
+    from emporium.streaming.epochs import EpochLog
+
+    folder, parts = _split_by_received(spark, sf0001, "access_log", 3, time_col="ts")
+    users, auth = read_tables(spark, sf0001, "users", "auth_requests")
+    revoked = accounts.revocation_windows(users, auth)
+    log = EpochLog(spark, f"{folder}/log")
+    for i, p in enumerate(reversed(parts)):
+        shutil.copytree(p, f"{folder}/source/batch{i}")
+        log_rows = stream_table(spark, f"{folder}/source/*", "access_log", max_files_per_trigger=1)
+        jobs.access_denials_stream(log_rows, revoked, log).option("checkpointLocation", f"{folder}/cp").trigger(
+            availableNow=True).start().awaitTermination()
+    denied = accounts._access(spark, sf0001).where(F.col("http_status").isin(401, 403)).count()
+    assert jobs.denial_counts(log).agg(F.sum("requests")).first()[0] == denied > 0
+
+
+def test_events_within_one_millisecond_keep_their_order(spark):
+    t0 = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
+    customer, courier = "0x" + "ab" * 20, "0x" + "cd" * 20  # made-up wallets for the test
+    shop_orders = spark.createDataFrame(
+        [(1, Decimal(10), "CREATED", t0 - dt.timedelta(days=1), "a@b.cc", customer)], SCHEMAS["shop_orders"])
+    paid, picked = t0 + dt.timedelta(microseconds=100), t0 + dt.timedelta(microseconds=400)
+    folder = tempfile.mkdtemp(prefix="events-")
+    spark.createDataFrame([
+        (1, picked, picked, "pickup", "1", courier, True, True, True),
+        (2, paid, paid, "pay", "1", customer, True, True, True),
+        (3, paid, paid, "pay", None, customer, True, True, True),
+    ], SCHEMAS["order_events"]).write.parquet(f"{folder}/in")
+    jobs.order_events_verdict_stream(
+        stream_table(spark, f"{folder}/in", "order_events"), shop_orders, f"{folder}/out", f"{folder}/cp"
+    ).trigger(availableNow=True).start().awaitTermination()
+    got = jobs.latest_verdicts(spark.read.schema(jobs.VERDICT_SCHEMA).parquet(f"{folder}/out")).collect()
+    assert {r.event_id: r.message for r in got} == {1: None, 2: None, 3: "Missing order id."}
+
+
 def test_product_statistics_stream(spark, sf001):
     want = reports.product_statistics_owner_sql(spark, sf001)
     assert rows(jobs.stream_product_statistics(spark, sf001)) == rows(want)
