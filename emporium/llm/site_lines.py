@@ -28,7 +28,7 @@ def site_boilerplate(pages: DataFrame, ratio: float, least_pages: int) -> DataFr
     return common.where(F.col("pages") > F.col("total") * ratio).groupBy("l.site").agg(F.collect_list("key").alias("drop"))
 
 
-def drop_site_lines(docs: DataFrame, site: Column | str = "source", ratio: float = 0.1, least_pages: int = 5, text_col: str = "text") -> DataFrame:
+def drop_site_lines(docs: DataFrame, site: Column | str = "source", ratio: float = 0.05, least_pages: int = 5, text_col: str = "text") -> DataFrame:
     """``docs`` without the lines that more than ``ratio`` of their site's pages hold.
 
     All columns stay; ``text_col`` is shortened and n_lines_dropped is added.
@@ -36,6 +36,10 @@ def drop_site_lines(docs: DataFrame, site: Column | str = "source", ratio: float
     is a site of its own.  Lines are equal if they differ only in white space;
     blank lines stay.  A page made of such lines alone stays whole, since it is a
     repeated page and not one with boilerplate.  A null text stays null.
+
+    Boilerplate often stands on one section or template of a site only, so it may
+    reach less than a tenth of the pages; the default ``ratio`` lies well below
+    that.  ``least_pages`` protects chance repeats on small sites.
     """
     work_root(docs.sparkSession)
     site = F.col(site) if isinstance(site, str) else site
@@ -53,5 +57,5 @@ def drop_site_lines(docs: DataFrame, site: Column | str = "source", ratio: float
 
 
 def document_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the lines that its source repeats on over a tenth of its documents."""
+    """Every document without the lines that its source repeats on over a twentieth of its documents."""
     return drop_site_lines(spark.read.parquet(f"{sf_dir}/documents.parquet"))
