@@ -24,9 +24,17 @@ def _with_text(docs: DataFrame, changed: DataFrame, text: str = "text") -> DataF
     return changed.select(*[new.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose doc_id is in ``ids``."""
-    return docs.join(broadcast_if_small(ids.distinct().checkpoint()), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs``, which are read from stored Parquet files, with each row's place there hashed as ``row_key``.
+
+    Unlike doc_id it is never null and never repeats.
+    """
+    return docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key"))
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose row_key is in ``rows``."""
+    return _keyed(docs).join(broadcast_if_small(rows.distinct().checkpoint()), "row_key", "left_anti").select(docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,20 +48,24 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    """Keep one document of each near-duplicate group: that of smallest id, null ids last."""
+    keyed = _keyed(docs)
+    groups = near_duplicate_groups(keyed, id_col="row_key").select("row_key", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key").alias("order")
+    rows = keyed.select("row_key", order).join(groups, "row_key").checkpoint()
+    first = rows.groupBy("component_id").agg(F.min("order").alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
+    return _without(docs, rows.join(broadcast_if_small(first), "component_id").where("row_key != first.row_key").select("row_key"))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id"))
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _without(docs, benchmark_matches(_keyed(docs), benchmark, id_col="row_key").select("row_key"))
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the mix takes, with the number of copies."""
-    mix = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(mix, "doc_id").select(*docs.columns, "copies")
+    return mix_sources(docs, row_col="row").where("copies > 0").select("row.*", "copies")
 
 
 STAGES = [

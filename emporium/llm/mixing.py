@@ -14,7 +14,7 @@ from emporium.session import work_root
 _HASH_BITS, _LEVEL_BITS = 60, 10
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most_repeats: int = 2, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most_repeats: int = 2, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", row_col: str | None = None) -> DataFrame:
     """How often the mix takes each document: id, source, size, source_size, target, copies, taken.
 
     ``size`` counts the text's words (null text: 0).  Sources in code-point order,
@@ -27,19 +27,22 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     The threshold comes from word counts per hash bucket: the bucket in which the
     budget ends is split again, until one hash value is left, and the nearer side
     of it is taken.  Nothing is sorted and a rerun takes the same documents.
-    Rows with equal ids (or null ids) are taken together.
+    Rows with equal ids (or null ids) are taken together.  With ``row_col``, a
+    column of that name holds all columns of the document, which is then read twice.
     """
     work_root(docs.sparkSession)
     size = F.size(F.array_remove(F.split(F.coalesce(text_col, F.lit("")), GAPS), ""))
-    sized = docs.select(
+    rows = docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.cast("long").alias("size"),
         F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 64 - _HASH_BITS).alias("hash"),
-    ).checkpoint()
+        *([F.struct("*").alias(row_col)] if row_col else []),
+    )
+    sized = rows.select("id", "source", "size", "hash").checkpoint()
     sources = source_targets(sized, weights, share, most_repeats).checkpoint()
     limits = broadcast_if_small(_thresholds(sized, sources).checkpoint())
     own = F.col("l.source").eqNullSafe(F.col("d.source"))
     copies = (F.col("whole") + (F.col("hash") < F.col("below")).cast("long")).alias("copies")
-    mixed = sized.alias("d").join(limits.alias("l"), own).select("id", "d.source", "size", "source_size", "target", copies)
+    mixed = (rows if row_col else sized).alias("d").join(limits.alias("l"), own).select("id", "d.source", "size", "source_size", "target", copies, *([row_col] if row_col else []))
     return mixed.withColumn("taken", F.col("size") * F.col("copies")).withColumnsRenamed({"id": id_col, "source": source_col})
 
 
