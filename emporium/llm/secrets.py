@@ -14,7 +14,7 @@ PARTS = {
     "assign": r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     "access": r"AKIA[A-Z0-9]{14,}",
     "hex": r"[0-9a-f]{16,}",
-    "bare": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{32,}={0,2}(?![A-Za-z0-9+/_-])",
+    "bare": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{32,}={0,2}(?![A-Za-z0-9+/_-])",
     "endpoint": r"\b(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\x20\x09-\x0D\"'<>]+",
 }
 #: For each weak part, the parts of which one must lie in the same scope.
@@ -74,13 +74,18 @@ def find_secrets(docs: DataFrame, reach: int = 200, id_col: str = "doc_id", text
 
     ``kind`` is an index into ``PARTS``.  Assigned secrets, access identifiers and
     long hexadecimal tokens always count.  Bare tokens and endpoints count only
-    with a complementary part within ``reach`` characters.  A null text has no
+    with a complementary part within ``reach`` characters, and bare tokens only
+    if no assigned secret covers them.  A null text has no
     spans; equal rows get equal spans; other columns are ignored.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("mark", F.xxhash64("text"))
     parts = credential_parts(docs)
     sure = parts.where(~F.col("kind").isin([list(PARTS).index(k) for k in COMPLEMENTS]))
-    spans = sure.unionByName(link_weak_parts(parts, reach)).groupBy("id", "mark").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("spans"))
+    listed = sure.unionByName(link_weak_parts(parts, reach))
+    up_to = Window.partitionBy("id", "mark").orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    assigned = F.max(F.when(F.col("kind") == list(PARTS).index("assign"), F.col("end"))).over(up_to)
+    covered = (F.col("kind") == list(PARTS).index("bare")) & (F.coalesce("assigned", F.lit(0)) >= F.col("end"))
+    spans = listed.withColumn("assigned", assigned).where(~covered).groupBy("id", "mark").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("spans"))
     same = F.col("d.id").eqNullSafe(F.col("s.id")) & (F.col("d.mark") == F.col("s.mark"))
     none = F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>")
     return docs.select("id", "mark").alias("d").join(spans.alias("s"), same, "left").select(F.col("d.id").alias(id_col), F.coalesce("spans", none).alias("spans"))
