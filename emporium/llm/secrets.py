@@ -53,20 +53,21 @@ def link_weak_parts(parts: DataFrame, reach: int) -> DataFrame:
     """The weak parts that have a complementary part within ``reach`` characters.
 
     An interval join: complementary parts are listed under every stretch of
-    ``reach`` characters that their scope touches, weak ones under that of their start.
+    ``reach`` characters that their scope touches, weak ones under every stretch
+    that they touch themselves.
     """
     kinds = list(PARTS)
-    stretch = F.floor(F.col("start") / reach)
-    weak = parts.where(F.col("kind").isin([kinds.index(k) for k in COMPLEMENTS])).withColumn("stretch", stretch)
+    first, last = F.floor(F.col("start") / reach), F.floor(F.col("end") / reach)
+    weak = parts.where(F.col("kind").isin([kinds.index(k) for k in COMPLEMENTS])).withColumn("stretch", F.explode(F.sequence(first, last)))
     scopes = parts.select(
         "id", "mark", F.col("kind").alias("by"), (F.col("start") - reach).alias("from"), (F.col("end") + reach).alias("to"),
-        F.explode(F.sequence(stretch - 2, F.floor(F.col("end") / reach) + 1)).alias("stretch"))
+        F.explode(F.sequence(first - 1, last + 1)).alias("stretch"))
     fits = F.lit(False)
     for kind, others in COMPLEMENTS.items():
         fits = fits | ((F.col("w.kind") == kinds.index(kind)) & F.col("s.by").isin([kinds.index(k) for k in others]))
     near = (F.col("w.start") <= F.col("s.to")) & (F.col("w.end") >= F.col("s.from"))
     same = F.col("w.id").eqNullSafe(F.col("s.id")) & (F.col("w.mark") == F.col("s.mark")) & (F.col("w.stretch") == F.col("s.stretch"))
-    return weak.alias("w").join(scopes.alias("s"), same & fits & near, "left_semi").drop("stretch")
+    return weak.alias("w").join(scopes.alias("s"), same & fits & near, "left_semi").drop("stretch").distinct()
 
 
 def find_secrets(docs: DataFrame, reach: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
