@@ -20,6 +20,8 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 HIDDEN = frozenset("button canvas form head iframe math noscript object script select style svg template textarea title".split())
 #: Tags that end when another of the group starts in the same container; a paragraph ends with any block.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
+#: Containers of the whole page; text directly in them forms nodes of its own.
+OUTER = frozenset(("#page", "html", "body"))
 #: Words in tag names, classes, ids and roles that speak for and against main text.
 FOR_TEXT = frozenset("article main content post entry story articlebody".split())
 AGAINST_TEXT = frozenset(
@@ -31,7 +33,8 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
-_PROSE = "<p>Some sentences of plain text, with commas. They go on for a while, as text does.</p>"
+_LOOSE = "Some sentences of plain text, with commas. They go on for a while, as text does. "
+_PROSE = f"<p>{_LOOSE.strip()}</p>"
 #: Small pages that show the trees layouts which the sample may lack.
 EXAMPLES = (
     "<body><header><a>Home</a> <a>News</a></header><nav><ul><li><a>One</a></li><li><a>Two</a></li></ul></nav><main><h1>A long title</h1>"
@@ -41,6 +44,7 @@ EXAMPLES = (
     f"<body class=article><h1>Title</h1>{_PROSE * 3}<div class=promo>Buy this</div><footer>Company</footer></body>",
     f"<div class=post><h1>Title</h1>{_PROSE}<div class=ad>Buy this</div>{_PROSE * 2}<section class=comments><p>Fine, but too short.</p></section></div>",
     f"<article>{_PROSE}</article>",
+    f"<body class=article><h1>Title</h1>{_LOOSE * 4}<br>{_LOOSE * 3}<div class=ad>Buy this</div>{_LOOSE * 2}</body>",
 )
 
 
@@ -49,7 +53,10 @@ EXAMPLE_WEIGHT = 40.0
 
 
 class Page:
-    """The block nodes of a page in order, their features and the text of each block."""
+    """The block nodes of a page in order, their features and the text of each block.
+
+    Each stretch of text outside all blocks is a node too, with the tag ``#text``.
+    """
 
     def __init__(self, source: str) -> None:
         self.parents, self.tags, self.signs, self.links = [-1], ["#page"], [(0, 0)], [0]
@@ -58,13 +65,13 @@ class Page:
         while True:
             found = _TOKEN.search(source, at)
             text = source[at : found.start() if found else len(source)]
-            if text:
+            if text and not (fresh and not html.unescape(text).strip()):
                 if fresh:
-                    self.texts.append((stack[-1], []))
+                    self.texts.append((self._add(stack[-1], "#text", {"#text"}) if self.tags[stack[-1]] in OUTER else stack[-1], []))
                     fresh = False
                 self.texts[-1][1].append(text)
                 if linked:
-                    self.links[stack[-1]] += len(text.strip())
+                    self.links[self.texts[-1][0]] += len(text.strip())
             if not found:
                 break
             at = found.end()
@@ -96,13 +103,16 @@ class Page:
                 if tag in ENDED_BY.get(self.tags[stack[-1]], ()):
                     stack.pop()
             names = {tag, *(w for x in _NAMES.findall(found[3]) for w in _WORD.findall("".join(x).lower()))} if found[3] else {tag}
-            self.parents.append(stack[-1])
-            self.tags.append(tag)
-            self.signs.append((len(names & FOR_TEXT), len(names & AGAINST_TEXT)))
-            self.links.append(0)
-            stack.append(len(self.parents) - 1)
+            stack.append(self._add(stack[-1], tag, names))
         self.texts = [(n, " ".join(html.unescape("".join(x)).split())) for n, x in self.texts]
 
+    def _add(self, parent: int, tag: str, names: set[str]) -> int:
+        self.parents.append(parent)
+        self.tags.append(tag)
+        self.signs.append((len(names & FOR_TEXT), len(names & AGAINST_TEXT)))
+        self.links.append(0)
+        return len(self.parents) - 1
+
     def features(self) -> np.ndarray:
         """Per node: depth, text size, link share, text and marks per node below, siblings, and words for and against on it and above."""
         n = len(self.parents)
@@ -153,12 +163,13 @@ class Page:
         A node's log odds, with half of its parent's, count with its own text and half
         of the text below it.
         """
+        if all(tag in OUTER or tag == "#text" for tag in self.tags):  # a page without blocks is all text
+            return " ".join(t for _, t in self.texts if t)
         n = len(self.parents)
         odds = odds + odds[[max(0, p) for p in self.parents]] / 2
         gain = [o * (own + size) / 2 for o, own, size in zip(odds.tolist(), self.own, self.size, strict=True)]
-        gain[0] = 0.0
         for k, tag in enumerate(self.tags):
-            if tag in ("html", "body"):
+            if tag in OUTER:
                 gain[k] = 0.0
         for k in range(n - 1, 0, -1):
             if gain[k] > 0:
@@ -166,8 +177,7 @@ class Page:
         kept = [True] * n
         for k in range(1, n):
             kept[k] = kept[self.parents[k]] and (gain[k] > 0)
-        bare = all(tag in ("#page", "html", "body") for tag in self.tags)  # a page without blocks is all text
-        return " ".join(t for k, t in self.texts if t and kept[k] and (bare or self.tags[k] not in ("#page", "html", "body")))
+        return " ".join(t for k, t in self.texts if t and kept[k])
 
 
 class Trees:
