@@ -44,7 +44,8 @@ class ItemIndex:
         self.longest = max((len(w) for w in words), default=1)
         self.run_words = [min(shingle, len(w)) for w in words]  # an item of fewer words is one run
         self.runs = [_runs(w, n) for w, n in zip(words, self.run_words, strict=True)]
-        self.parts = [[r for x in PART_BREAK.split(t) if len(r := _runs(word_hashes([_plain(x)])[0], shingle))] for _, t in items]
+        parts = [[w for x in PART_BREAK.split(t) if len(w := word_hashes([_plain(x)])[0])] for _, t in items]
+        self.parts = [[(n := min(shingle, len(w)), _runs(w, n)) for w in some] for some in parts]  # a short part is one run, too
         self.terms = np.unique(np.concatenate([*words, np.zeros(0, np.uint64)]))
         impacts = np.zeros((len(self.terms), len(items)), np.float32)
         counts = [np.unique(np.searchsorted(self.terms, w), return_counts=True) for w in words]
@@ -114,9 +115,8 @@ def _found(texts: list[str | None], index: ItemIndex, shingle: int, overlap: flo
             t = int(np.searchsorted(first, passages[p], "right") - 1)
             start = before[t] + (passages[p] - first[t] - 1) * stride
             held = words[max(before[t], start) : min(before[t + 1], start + 2 * stride)]
-            runs = _runs(held, index.run_words[k])
-            share = float(np.isin(index.runs[k], runs).mean())
-            if share >= overlap and all(np.isin(x, runs).mean() >= overlap / 2 for x in index.parts[k]):
+            share = float(np.isin(index.runs[k], _runs(held, index.run_words[k])).mean())
+            if share >= overlap and all(np.isin(x, _runs(held, n)).mean() >= overlap / 2 for n, x in index.parts[k]):
                 best[t, k] = max(best.get((t, k), (0.0, 0.0)), (share, score))
         for (t, k), (share, score) in best.items():
             yield a + t, k, score, share
@@ -128,8 +128,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, o
     A document holds an item if one of its passages has at least ``overlap`` of
     the item's runs of ``shingle`` words, and half that share of the runs of its
     question and of its answer (parted by a line break or question mark).  Letter
-    case and ASCII punctuation don't count; an item of fewer words must occur as
-    a whole.  ``score`` is the passage's BM25 score over the least that such a
+    case and ASCII punctuation don't count; an item, question or answer of fewer
+    words must occur as a whole.  ``score`` is the passage's BM25 score over the least that such a
     passage can have.  Null and blank texts hold nothing and items without words
     are left out.  Rows that repeat an id are each reported.
 
