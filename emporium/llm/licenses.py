@@ -65,6 +65,9 @@ OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 )
 
+#: The MIT text often stands without its title.
+KNOWN_LICENSES += (("MIT", KNOWN_LICENSES[0][1].removeprefix("MIT License\n\n")),)
+
 #: Spellings, each with the one it counts as.
 SPELLINGS = {
     "licence": "license", "organisation": "organization", "authoris": "authoriz", "recognis": "recogniz",
@@ -73,18 +76,39 @@ SPELLINGS = {
 }
 
 
+#: How a copyright statement begins, in small letters.
+_STATED = r"[^a-z0-9©]*(?:copyright|©|\(c\))\s*(?:\(c\)|©|[0-9]{4}|by\b|:)"
+#: Words that begin a licence or notice, also where no full stop ends the statement before them.
+_OPENING = r"\b(?:permission (?:is hereby granted|to use)|redistribution and use|licen[cs]ed under|released under|this (?:work|program|software|file|library) is|spdx-license)"
+#: A full stop that ends a sentence, and not an initial or a short form in a name.
+_STOP = r"(?<!\b(?:[a-z]|inc|ltd|co|corp|jr|sr|dr|st|al))\.(?=\s|$)"
+_STATEMENTS = rf"^(?:{_STATED}.*?(?:{_STOP}|(?={_OPENING})|$)(?:\W*all rights reserved\b\W*)?)+"
+
+
 def canonical_line(line: Column) -> Column:
-    """A line in small letters and digits, words joined by one space; a copyright line becomes empty."""
-    line = F.lower(line)
-    copyright_line = line.rlike(r"^[^a-z0-9©]*(?:copyright|©|\(c\))\s*(?:\(c\)|©|[0-9]{4}|by\b|:)|^\W*all rights reserved\W*$")
+    """A line in small letters and digits, words joined by one space, without copyright statements at its start."""
+    line = F.regexp_replace(F.lower(line), _STATEMENTS, "")
     plain = F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " "))
     for other, kept in SPELLINGS.items():
         plain = F.replace(plain, F.lit(other), F.lit(kept))
-    return F.when(copyright_line, "").otherwise(plain)
+    return F.when(plain == "all rights reserved", "").otherwise(plain)
+
+
+def _forms(text: Column | str) -> Column:
+    """Per line its canonical form, and whether it begins with a copyright statement."""
+    return F.transform(F.split(text, "\n"), lambda x: F.struct(canonical_line(x).alias("form"), F.lower(x).rlike(f"^{_STATED}").alias("stated")))
+
+
+def _whole(forms: str) -> Column:
+    """The forms of a whole text: with what follows copyright statements on their lines, and without it."""
+    texts = [F.transform(forms, lambda x: x["form"]), F.transform(forms, lambda x: F.when(x["stated"], "").otherwise(x["form"]))]
+    return F.array_distinct(F.array(*[F.array_join(F.array_remove(x, ""), " ") for x in texts]))
 
 
-def _joined(forms: Column | str) -> Column:
-    return F.array_join(F.array_remove(forms, ""), " ")
+def license_digests(known: DataFrame) -> DataFrame:
+    """digest, size, license_id: the forms by which the texts of ``known`` are recognised."""
+    forms = known.select("license_id", _forms("text").alias("forms")).select("license_id", F.explode(_whole("forms")).alias("form"))
+    return forms.where("form != ''").select(F.sha2("form", 256).alias("digest"), F.length("form").alias("size"), "license_id").dropDuplicates(["digest"])
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -92,18 +116,19 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None, id_col: str =
 
     A whole document that is one has line 0; lines count from 1, and the only line
     of a document is listed as both.  Texts are equal if their words are, letter case, punctuation,
-    copyright lines and equivalent spellings aside.  ``known`` has license_id and
+    copyright statements and equivalent spellings aside.  ``known`` has license_id and
     text and defaults to ``KNOWN_LICENSES``; texts without words are left out of
     it.  Null and blank texts match nothing; repeated rows are each reported.
     """
     work_root(docs.sparkSession)
     if known is None:
         known = docs.sparkSession.createDataFrame(KNOWN_LICENSES, "license_id string, text string")
-    form = _joined(F.transform(F.split("text", "\n"), canonical_line))
-    known = known.where(form != "").select(F.sha2(form, 256).alias("digest"), F.length(form).alias("size"), "license_id").dropDuplicates(["digest"]).checkpoint()
+    known = license_digests(known).checkpoint()
     longest = known.agg(F.max("size")).first()[0] or 0
-    forms = docs.select(F.col(id_col).alias("id"), F.transform(F.split(text_col, "\n"), canonical_line).alias("forms"))
-    units = forms.select("id", F.posexplode(F.concat(F.array(_joined("forms")), "forms")).alias("line", "form"))
+    forms = docs.select(F.col(id_col).alias("id"), _forms(text_col).alias("forms"))
+    whole = F.transform(_whole("forms"), lambda x: F.struct(F.lit(0).alias("line"), x.alias("form")))
+    lines = F.transform("forms", lambda x, k: F.struct((k + 1).alias("line"), x["form"].alias("form")))
+    units = forms.select("id", F.explode(F.concat(whole, lines)).alias("unit")).select("id", "unit.*")
     units = units.where((F.col("form") != "") & (F.length("form") <= longest)).select("id", "line", F.sha2("form", 256).alias("digest"))
     return units.join(broadcast_if_small(known), "digest").select(F.col("id").alias(id_col), "line", "license_id")
 
