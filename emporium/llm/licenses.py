@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,10 @@ OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
 #: The MIT text often stands without its title.
 KNOWN_LICENSES += (("MIT", KNOWN_LICENSES[0][1].removeprefix("MIT License\n\n")),)
 
+#: Digests of long licence texts as ``license_digests`` makes them: digest, size and SPDX id, parted by tabs.
+#: They cover the texts with and without their appendix on how to apply them.
+LONG_TEXTS = Path(__file__).with_name("license_texts.tsv")
+
 #: Spellings, each with the one it counts as.
 SPELLINGS = {
     "licence": "license", "organisation": "organization", "authoris": "authoriz", "recognis": "recogniz",
@@ -117,13 +123,17 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None, id_col: str =
     A whole document that is one has line 0; lines count from 1, and the only line
     of a document is listed as both.  Texts are equal if their words are, letter case, punctuation,
     copyright statements and equivalent spellings aside.  ``known`` has license_id and
-    text and defaults to ``KNOWN_LICENSES``; texts without words are left out of
+    text and defaults to ``KNOWN_LICENSES`` and ``LONG_TEXTS``; texts without words are left out of
     it.  Null and blank texts match nothing; repeated rows are each reported.
     """
     work_root(docs.sparkSession)
     if known is None:
-        known = docs.sparkSession.createDataFrame(KNOWN_LICENSES, "license_id string, text string")
-    known = license_digests(known).checkpoint()
+        spark = docs.sparkSession
+        long_texts = [(d, int(n), x) for d, n, x in (r.split("\t") for r in LONG_TEXTS.read_text().splitlines())]
+        known = license_digests(spark.createDataFrame(KNOWN_LICENSES, "license_id string, text string"))
+        known = known.unionByName(spark.createDataFrame(long_texts, "digest string, size int, license_id string")).checkpoint()
+    else:
+        known = license_digests(known).checkpoint()
     longest = known.agg(F.max("size")).first()[0] or 0
     forms = docs.select(F.col(id_col).alias("id"), _forms(text_col).alias("forms"))
     whole = F.transform(_whole("forms"), lambda x: F.struct(F.lit(0).alias("line"), x.alias("form")))
