@@ -166,7 +166,8 @@ def mine_hard_negatives(
     size = clean.agg(F.count("*").alias("rows"), F.count_if("anchor").alias("anchors"), F.max(F.size("vector")).alias("width")).first()
     width = max(size.width or 0, 2)
     clean = clean.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("vector"))))
-    learned = np.array([r.vector for r in clean.orderBy(F.xxhash64("id"), "id").select("vector").limit(sample).collect()], np.float64).reshape(-1, width)
+    drawn = clean.where(F.pmod(F.xxhash64("id"), F.lit(size.rows // sample or 1)) == 0)  # the driver sees no more than about twice the sample
+    learned = np.array([r.vector for r in drawn.orderBy(F.xxhash64("id"), "id").select("vector").limit(sample).collect()], np.float64).reshape(-1, width)
     codebooks = _codebook(learned[:, : width // 2], centres), _codebook(learned[:, width // 2 :], centres)
 
     pieces = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size.rows // piece_rows))
