@@ -22,6 +22,7 @@ ADDRESS_PATTERN = r"^(0x)?[0-9a-fA-F]{40}\z"
 ZERO_WALLET = "0" * 40
 
 MAX_INT = 2_147_483_647
+MAX_AMOUNT = "9" * 32 + "." + "9" * 6
 
 
 def _col(c: Column | str) -> Column:
@@ -122,13 +123,19 @@ def positive_int(v: Column) -> Column:
 def parse_price(text: Column | str) -> Column:
     """Catalog price text to DECIMAL(38,6); NULL unless a finite number that
     stays above 0 at six decimal places.  Surrounding blanks are allowed and an
-    exponent is accepted; ``nan``, ``inf`` and ``1_0`` are not numbers here."""
+    exponent is accepted; ``nan``, ``inf`` and ``1_0`` are not numbers here.
+    Prices of 1e32 and more are stored as the largest amount that fits."""
     t = F.regexp_replace(_col(text), r"^\s+|\s+\z", "")
     shaped = t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
-    value = t.try_cast("decimal(38,6)")
+    too_large = t.rlike(r"^\+?[0-9.]*[1-9]")  # above 0, if it doesn't fit
+    value = F.coalesce(t.try_cast("decimal(38,6)"), F.when(too_large, largest_amount()))
     return F.when(shaped & (value > 0), value)
 
 
+def largest_amount() -> Column:
+    return F.lit(MAX_AMOUNT).cast("decimal(38,6)")
+
+
 def split_categories(text: Column | str) -> Column:
     """The pipe-separated category list of a catalog line, untrimmed, with
     empty parts kept (``a||b`` has three parts)."""

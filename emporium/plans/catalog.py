@@ -165,17 +165,24 @@ def judge_uploads(uploads: DataFrame, products: DataFrame) -> tuple[DataFrame, D
 
 
 def load_catalog(uploads: DataFrame, products: DataFrame, categories: DataFrame,
-                 bridge: DataFrame) -> dict[str, DataFrame]:
+                 bridge: DataFrame, used_ids: DataFrame | None = None) -> dict[str, DataFrame]:
     """Verdicts plus the new products, categories and bridge tables (stored rows
-    followed by the appended ones)."""
+    followed by the appended ones).
+
+    New product ids follow the largest ``id`` of ``used_ids``, by default of
+    ``products``.  ``dated_products`` holds the added products with the time
+    of their upload as ``added_at``.
+    """
     verdicts, checked = judge_uploads(uploads, products)
     acc = verdicts.where("accepted").select("upload_id", "uploaded_at")
     recs = checked.join(acc, "upload_id").withColumn("rank", _rank())
-    next_product = products.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
+    next_product = (products if used_ids is None else used_ids).agg(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
     new_products = assign_ids(recs, F.col("rank"), ["line_no"], next_product, "product_id")
-    added_products = new_products.select(
-        F.col("product_id").alias("id"), "name", F.col("price_value").alias("price")
+    dated_products = new_products.select(
+        F.col("product_id").alias("id"), "name", F.col("price_value").alias("price"),
+        F.col("rank.uploaded_at").alias("added_at"),
     )
+    added_products = dated_products.drop("added_at")
     mentions = new_products.select(
         "rank", "line_no", "product_id",
         F.posexplode(split_categories("categories")).alias("pos", "category"),
@@ -202,6 +209,7 @@ def load_catalog(uploads: DataFrame, products: DataFrame, categories: DataFrame,
         "shop_categories": categories.unionByName(added_categories),
         "product_categories": bridge.unionByName(links),
         "added_products": added_products,
+        "dated_products": dated_products,
         "added_categories": added_categories,
         "added_links": links,
     }

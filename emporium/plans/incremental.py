@@ -12,6 +12,10 @@ folder of its own, which counts only once its commit marker exists, so a
 stopped run adds nothing and the next one merges the same days again.
 ``max_days`` limits one run to the next few days, as a scheduler running one
 day at a time would.
+
+The newest day of orders is still going on: it counts in the statistics that a
+run returns, but is committed only once orders of a later day exist.  Changes
+to days already committed are the matter of ``emporium.plans.history``.
 """
 
 from __future__ import annotations
@@ -70,15 +74,18 @@ def merge_days(committed: DataFrame, batches: DataFrame) -> DataFrame:
 
 def run_incremental(spark: SparkSession, products: DataFrame, lines: DataFrame, orders: DataFrame,
                     table_path: str, max_days: int | None = None) -> DataFrame:
-    """Merge the uncommitted days into the table at ``table_path``; return the
-    current statistics (rows with sold + waiting > 0)."""
+    """Merge the uncommitted closed days into the table at ``table_path``; return
+    the current statistics (rows with sold + waiting > 0), which include the
+    newest day unless ``max_days`` holds the run back."""
     runs = EpochLog(spark, table_path)
     committed = runs.read("days", TABLE_SCHEMA)
     last = committed.agg(F.max("day")).first()[0]
     if last is not None:
         next_day = datetime.combine(last + timedelta(days=1), datetime.min.time(), timezone.utc)
         orders = orders.where(F.col("timestamp") >= F.lit(next_day))
-    pending = day_batch(products, lines, orders)
+    batches = day_batch(products, lines, orders)
+    newest = orders.agg(F.max(utc_date("timestamp"))).first()[0]
+    pending = batches.where(F.col("day") < F.lit(newest))
     if max_days is not None:
         days = pending.select("day").distinct()
         first = days.select(
@@ -87,6 +94,8 @@ def run_incremental(spark: SparkSession, products: DataFrame, lines: DataFrame,
         pending = pending.join(first, "day", "left_semi")
     runs.write(len(runs.committed()), {"days": merge_days(committed, pending)})
     table = runs.read("days", TABLE_SCHEMA)
+    if max_days is None:
+        table = table.unionByName(merge_days(table, batches.where(F.col("day") == F.lit(newest))))
     return current(table).where(F.col("sold") + F.col("waiting") > 0)
 
 

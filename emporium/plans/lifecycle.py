@@ -83,8 +83,8 @@ def _is_customer() -> Column:
     return F.coalesce(address_key("actor_address") == address_key("customer_address"), F.lit(False))
 
 
-def validate_order_events(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """The checks of each event that need no order state.
+def validate_order_events(events: DataFrame, orders: DataFrame, *keep: str) -> DataFrame:
+    """The checks of each event that need no order state; ``keep`` names columns of the order to carry along.
 
     Adds ``order_id`` (the parsed JSON id), ``jkey`` (the order id, or minus
     the event id when there is none, so that events without a usable id
@@ -95,7 +95,7 @@ def validate_order_events(events: DataFrame, orders: DataFrame) -> DataFrame:
     """
     e = events.withColumn("order_id", parsed_order_id(F.col("order_id_json")))
     e = e.withColumn("jkey", F.coalesce(F.col("order_id"), -F.col("event_id")))
-    o = orders.select(F.col("id").alias("jkey"), F.col("timestamp").alias("created_at"), "customer_address")
+    o = orders.select(F.col("id").alias("jkey"), F.col("timestamp").alias("created_at"), "customer_address", *keep)
     j = e.join(o, "jkey", "left")
     known_action = F.col("action").isin(*ACTIONS)
     valid = (
@@ -118,8 +118,8 @@ def validate_order_events(events: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def replay_events(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """event_id, order_id, action, accepted, message, ts, actor_address.
+def replay_events(events: DataFrame, orders: DataFrame, *keep: str) -> DataFrame:
+    """event_id, order_id, action, accepted, message, ts, actor_address, and the columns ``keep`` of the order.
 
     ``events`` may hold redelivered copies; each event_id gets one verdict.
     Events apply per order in (ts, event_id) order from CREATED, unpaid and
@@ -127,7 +127,7 @@ def replay_events(events: DataFrame, orders: DataFrame) -> DataFrame:
     partitioning: the per-order windows reuse the partitioning of the join
     in ``validate_order_events``.
     """
-    j = validate_order_events(first_copies(events), orders)
+    j = validate_order_events(first_copies(events), orders, *keep)
     a = F.col("action")
     early = F.col("id_error")
     pay_fail = F.coalesce("keys_error", F.when(~F.col("is_customer"), "Insufficient funds."))
@@ -196,7 +196,7 @@ def replay_events(events: DataFrame, orders: DataFrame) -> DataFrame:
     message = F.coalesce(F.col("early"), stateful)
     return staged.select(
         "event_id", "order_id", "action", message.isNull().alias("accepted"), message.alias("message"), "ts",
-        "actor_address",
+        "actor_address", *keep,
     )
 
 
@@ -562,7 +562,7 @@ WITH g AS (
 SELECT event_id, order_id, action, message IS NULL AS accepted, message, ts, actor_address FROM v
 """
 
-_OUTCOMES_SQL = f"""
+OUTCOMES_SQL = f"""
 verdicts AS ({REPLAY_SQL}),
 outcomes AS (
   SELECT order_id, MIN(ts) FILTER (WHERE action = 'pay') AS paid_at,
@@ -578,7 +578,7 @@ SELECT event_id, order_id, action, accepted, message FROM verdicts
 """
 
 ORDER_STATUS_UPDATE_SQL = f"""
-WITH {_OUTCOMES_SQL}
+WITH {OUTCOMES_SQL}
 SELECT o.id, o.price,
        CASE WHEN delivered_at IS NOT NULL THEN 'COMPLETE' WHEN picked_at IS NOT NULL THEN 'PENDING' ELSE 'CREATED' END
          AS status,
@@ -588,7 +588,7 @@ FROM shop_orders o LEFT JOIN outcomes ON outcomes.order_id = o.id
 """
 
 DELIVERY_PAYOUTS_SQL = f"""
-WITH {_OUTCOMES_SQL},
+WITH {OUTCOMES_SQL},
 d AS (
   SELECT x.order_id, CAST(ceil(o.price) AS BIGINT) AS paid_amount, x.courier_address, x.delivered_at
   FROM outcomes x JOIN shop_orders o ON o.id = x.order_id WHERE x.delivered_at IS NOT NULL
@@ -600,7 +600,7 @@ FROM s
 """
 
 ORDER_FUNNEL_DAILY_SQL = f"""
-WITH {_OUTCOMES_SQL}
+WITH {OUTCOMES_SQL}
 SELECT CAST(o.timestamp AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS created, COUNT(paid_at) AS paid,
        COUNT(picked_at) AS picked_up, COUNT(delivered_at) AS delivered
 FROM shop_orders o LEFT JOIN outcomes ON outcomes.order_id = o.id
@@ -615,7 +615,7 @@ FROM verdicts GROUP BY 1, 2, 3
 """
 
 DELIVERY_DURATIONS_SQL = f"""
-WITH {_OUTCOMES_SQL}
+WITH {OUTCOMES_SQL}
 SELECT x.order_id,
        CAST(floor((epoch_us(paid_at) - epoch_us(o.timestamp)) / 1000000) AS BIGINT) AS pay_s,
        CAST(floor((epoch_us(picked_at) - epoch_us(paid_at)) / 1000000) AS BIGINT) AS pickup_s,
@@ -636,7 +636,7 @@ WHERE o.timestamp <= m.as_of - INTERVAL 7 DAY
 """
 
 COURIER_PERFORMANCE_SQL = f"""
-WITH {_OUTCOMES_SQL},
+WITH {OUTCOMES_SQL},
 c AS (
   SELECT lower(regexp_replace(courier_address, '^0x', '')) AS courier, delivered_at,
          CAST(floor((epoch_us(delivered_at) - epoch_us(picked_at)) / 1000000) AS BIGINT) AS s
@@ -648,7 +648,7 @@ FROM c GROUP BY courier
 """
 
 ORDER_STATUS_DRIFT_SQL = f"""
-WITH {_OUTCOMES_SQL},
+WITH {OUTCOMES_SQL},
 u AS (
   SELECT o.id AS order_id, o.status AS stored_status,
          CASE WHEN delivered_at IS NOT NULL THEN 'COMPLETE' WHEN picked_at IS NOT NULL THEN 'PENDING'
@@ -668,7 +668,7 @@ FROM p GROUP BY 1
 """
 
 ORDER_STATUS_HISTORY_SQL = f"""
-WITH {_OUTCOMES_SQL},
+WITH {OUTCOMES_SQL},
 j AS (SELECT o.id AS order_id, o.timestamp AS created_at, x.* EXCLUDE (order_id)
       FROM shop_orders o LEFT JOIN outcomes x ON x.order_id = o.id)
 SELECT order_id, 'CREATED' AS status, created_at AS valid_from, picked_at AS valid_to, picked_at IS NULL AS is_current,

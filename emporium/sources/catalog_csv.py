@@ -12,15 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+#: Text up to the next comma or line end; a carriage return without a line feed is part of it.
+PLAIN = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 #: A quoted field with what follows its closing quote, or a plain one; an unclosed quote runs to the end.
-FIELD = r'(?:"(?:[^"]++|"")*+(?:"[^,\r\n]*+)?|[^,\r\n]*+)'
-LINE_END = r"(?:\r\n|\r|\n)"
+FIELD = f'(?:"(?:[^"]++|"")*+(?:"{PLAIN})?|{PLAIN})'
+LINE_END = r"\r?\n"
 
 
 def split_records(content: Column) -> Column:
     """Array of record texts, cut at line ends outside quotes; an empty file has none."""
     found = F.regexp_extract_all(F.concat(F.lit("\n"), content), F.lit(f"{LINE_END}({FIELD}(?:,{FIELD})*+)"), 1)
-    ended = content.rlike(r"[\r\n]\z") & (F.element_at(found, -1) == "")
+    ended = content.endswith("\n") & (F.element_at(found, -1) == "")
     return F.when(content == "", F.array().cast("array<string>")).when(ended, F.slice(found, 1, F.size(found) - 1)).otherwise(found)
 
 
@@ -70,13 +72,13 @@ def scan_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
 
 CATALOG_RECORDS_SQL = r"""
 WITH r AS (
-  SELECT upload_id, content,
-         regexp_extract_all(chr(10) || content, '(?:\r\n|\r|\n)(FIELD(?:,FIELD)*)', 1) AS recs
+  SELECT upload_id, content, regexp_extract_all(chr(10) || content, '\n(FIELD(?:,FIELD)*)', 1) AS recs
   FROM catalog_uploads WHERE content IS NOT NULL AND content <> ''
 ), x AS (
-  SELECT upload_id, CAST(i - 1 AS INTEGER) AS line_no, recs[i] AS text
+  SELECT upload_id, CAST(i - 1 AS INTEGER) AS line_no,
+         CASE WHEN i < len(recs) THEN regexp_replace(recs[i], '\r$', '') ELSE recs[i] END AS text
   FROM r, range(1, len(recs) + 1) t(i)
-  WHERE NOT (i = len(recs) AND recs[i] = '' AND regexp_matches(content, '[\r\n]$'))
+  WHERE NOT (i = len(recs) AND recs[i] = '' AND ends_with(content, chr(10)))
 ), f AS (
   SELECT upload_id, line_no,
          CASE WHEN text = '' THEN []::VARCHAR[] ELSE regexp_extract_all(',' || text, ',(FIELD)', 1) END AS parts
@@ -93,4 +95,4 @@ SELECT upload_id, line_no, CAST(len(parts) AS INTEGER) AS fields,
        CASE WHEN len(u) >= 2 THEN u[2] END AS name,
        CASE WHEN len(u) >= 3 THEN u[3] END AS price
 FROM q
-""".replace("FIELD", FIELD.replace("++", "+").replace("*+", "*"))
+""".replace("FIELD", r'(?:"(?:[^"]|"")*(?:"[^,\n]*)?|[^,\n]*)')
