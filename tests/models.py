@@ -212,3 +212,52 @@ def catalog_import(uploads, product_names):
         else:
             out[u["upload_id"]] = (False, msg, 0)
     return out
+
+
+def placed_items(payload, products, ts):
+    """The (product_id, quantity) items of a valid order request, else None; products: id -> (price, added_at)."""
+    try:
+        body = json.loads(payload)
+    except ValueError:
+        return None
+    items = body.get("requests") if isinstance(body, dict) else None
+    if not isinstance(items, list):
+        return None
+    out = []
+    for x in items:
+        product, quantity = (x.get(k) if isinstance(x, dict) else None for k in ("id", "quantity"))
+        if not all(isinstance(v, int) and not isinstance(v, bool) for v in (product, quantity)):
+            return None
+        added_at = products.get(product, (None, ts.max))[1]
+        if not (product > 0 and 0 < quantity <= 2**31 - 1) or added_at is not None and added_at > ts:
+            return None
+        out.append((product, quantity))
+    address = body.get("address")
+    return out if isinstance(address, str) and HEX40.match(address) else None
+
+
+def refreshed_statistics(t):
+    """{product name: [sold, waiting]} after one request, upload and event at a time; t: table name -> rows as dicts."""
+    products = {p["id"]: (p["name"], None) for p in t["shop_products"]}
+    last = max([*products, *(x["product_id"] for k in ("product_categories", "order_lines") for x in t[k])])
+    verdicts = catalog_import(t["catalog_uploads"], [name for name, _ in products.values()])
+    for u in sorted(t["catalog_uploads"], key=lambda u: (u["uploaded_at"], u["upload_id"])):
+        if verdicts[u["upload_id"]][0]:
+            for record in _records(u["content"]):
+                last += 1
+                products[last] = (record[1], u["uploaded_at"])
+    orders = {o["id"]: (o["timestamp"], o["customer_address"]) for o in t["shop_orders"]}
+    lines = [(x["order_id"], x["product_id"], x["quantity"]) for x in t["order_lines"]]
+    last = max([*orders, *(x[0] for x in lines)])
+    for r in sorted(t["order_requests"], key=lambda r: (r["ts"], r["request_id"])):
+        items = placed_items(r["payload"], products, r["ts"])
+        if items is not None:
+            last += 1
+            orders[last] = (r["ts"], json.loads(r["payload"])["address"])
+            lines += [(last, p, q) for p, q in items]
+    delivered = {order for order, action, message in replay(t["order_events"], orders).values() if message is None and action == "deliver"}
+    found = {}
+    for order, product, quantity in lines:
+        if order in orders:
+            found.setdefault(products.get(product, (None,))[0], [0, 0])[order not in delivered] += quantity
+    return found

@@ -169,5 +169,14 @@ def test_records_follow_csv_quoting(spark):
 def test_large_prices_are_prices(spark):
     from emporium.functions.expressions import parse_price
 
-    rows = spark.createDataFrame([("1e13",), ("nan",)], "p string")
-    assert [r[0] is not None for r in rows.select(parse_price("p")).collect()] == [True, False]
+    texts = {"1e13": True, "1e32": True, "+.5e40": True, "9" * 40: True, "nan": False, "-1e40": False, "0e99": False, "1e-99": False}
+    rows = spark.createDataFrame([(p,) for p in texts], "p string")
+    assert {r.p: r.v is not None for r in rows.select("p", parse_price("p").alias("v")).collect()} == texts
+
+
+def test_lone_carriage_return_is_text(spark):
+    from emporium.sources.catalog_csv import catalog_records_frame
+
+    rows = spark.createDataFrame([(1, "a,b\rc,5"), (2, 'a,b\r\n"q\r\nz"\r\n')], "upload_id long, content string")
+    found = [tuple(r) for r in catalog_records_frame(rows).orderBy("upload_id", "line_no").collect()]
+    assert found == [(1, 0, 3, "a", "b\rc", "5"), (2, 0, 2, "a", "b", None), (2, 1, 1, "q\r\nz", None, None)]
