@@ -129,9 +129,9 @@ def _lifecycle(delay_us: int):
         if state.exists:
             s = json.loads(state.get[0])
         else:
-            s = {"fold": {"paid": False, "status": "CREATED", "zero": False}, "pending": [], "seen": [],
-                 "said": {}, "rev": 0}
-        seen = set(s["seen"])
+            s = {"fold": {"paid": False, "status": "CREATED", "zero": False}, "pending": [], "said": {}, "rev": 0}
+        wm = state.getCurrentWatermarkMs()
+        seen = {e["event_id"] for e in s["pending"]}
         out = []
         if not state.hasTimedOut:
             rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["received_us", "event_id"], kind="stable")
@@ -139,12 +139,12 @@ def _lifecycle(delay_us: int):
                 eid = int(r["event_id"])
                 if eid in seen:
                     continue
-                seen.add(eid)
                 oid = int(r["order_id"])
-                if r["received_us"] - r["ts_us"] > delay_us:
-                    s["rev"] += 1
-                    out.append((eid, oid, r["action"], False, "Late event.", s["rev"]))
+                if r["received_us"] - r["ts_us"] > delay_us or r["ts_us"] < wm * 1000:
+                    # a later copy of an event that was on time is late, too, and must not replace its verdict
+                    out.append((eid, oid, r["action"], False, "Late event.", -int(r["received_us"])))
                     continue
+                seen.add(eid)
                 s["pending"].append({
                     "event_id": eid, "order_id": oid, "ts_us": int(r["ts_us"]), "action": r["action"],
                     "keys": r["keys"], "customer": bool(r["customer"]),
@@ -159,7 +159,6 @@ def _lifecycle(delay_us: int):
                 s["said"][k] = [m]
                 s["rev"] += 1
                 out.append((e["event_id"], e["order_id"], e["action"], m is None, m, s["rev"]))
-        wm = state.getCurrentWatermarkMs()
         keep = []
         for e in s["pending"]:
             if e["ts_us"] < wm * 1000:
@@ -168,7 +167,6 @@ def _lifecycle(delay_us: int):
             else:
                 keep.append(e)
         s["pending"] = keep
-        s["seen"] = sorted(seen)
         state.update((json.dumps(s),))
         if keep:
             state.setTimeoutTimestamp(max(keep[0]["ts_us"] // 1000 + 1, wm + 1))
@@ -197,7 +195,11 @@ def order_events_verdict_stream(events: DataFrame, orders: DataFrame, sink: str,
     ``delay``) passes them, and verdicts are recomputed for buffered events
     as earlier ones arrive; the sink keeps every revision and the newest
     revision of an event is its verdict.  Events that arrive more than
-    ``delay`` after they happened get 'Late event.' and change nothing.
+    ``delay`` after they happened get 'Late event.' and change nothing, and so
+    do events older than the watermark, which a source in order of arrival
+    never has otherwise.  Once the watermark has passed an order's events, its
+    state is three values (paid, status, whether the courier's wallet is zero);
+    ids of past events are not kept, as any further copy of them is late.
 
     Events that name no usable order need no state: each copy gets its verdict
     at once, and the earliest copy has the newest revision.

@@ -66,6 +66,43 @@ def test_event_stream_survives_restarts(spark, sf0001):
     assert rows(got) == rows(_late_free_replay(spark, sf0001))
 
 
+def test_state_of_past_events_is_dropped():
+    import json
+
+    import pandas as pd
+
+    class State:  # stands in for Spark's group state
+        exists, hasTimedOut, held, watermark = False, False, None, 0
+
+        get = property(lambda self: self.held)
+
+        def update(self, held):
+            self.exists, self.held = True, held
+
+        def getCurrentWatermarkMs(self):
+            return self.watermark
+
+        def setTimeoutTimestamp(self, at):
+            pass
+
+    def arrivals(ids, at):
+        return pd.DataFrame({"event_id": ids, "order_id": 1, "action": "pay", "ts_us": at, "received_us": at, "keys": None, "customer": True, "address": None, "zero": False})
+
+    state, judge = State(), jobs._lifecycle(1_000_000)
+    first = pd.concat(judge((1,), iter([arrivals(range(500), 5_000_000)]), state))
+    assert first.accepted.tolist() == [True] + [False] * 499
+    assert len(json.loads(state.held[0])["pending"]) == 500
+    state.watermark, state.hasTimedOut = 60_000, True
+    assert list(judge((1,), iter([]), state)) == []
+    assert len(state.held[0]) < 120
+    state.hasTimedOut = False
+    late = arrivals([0], 5_000_000).assign(received_us=61_000_000)
+    (copy,) = judge((1,), iter([late]), state)
+    assert copy.message.tolist() == ["Late event."] and copy.rev[0] < 0
+    (again,) = judge((1,), iter([arrivals([900], 62_000_000)]), state)
+    assert again.message.tolist() == ["Transfer already complete."]
+
+
 def test_dedup_stream_passes_first_copies(spark, sf001):
     (events,) = read_tables(spark, sf001, "order_events")
     want = lifecycle.first_copies(events).drop("copies").select(*[c.split()[0] for c in SCHEMAS["order_events"].split(", ")])
