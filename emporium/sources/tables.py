@@ -29,6 +29,7 @@ SCHEMAS: dict[str, str] = {
     ),
     "escrow_errors": "error_id BIGINT, logged_at TIMESTAMP, action STRING, order_id BIGINT, error STRING",
     "order_requests": "request_id BIGINT, ts TIMESTAMP, email STRING, payload STRING",
+    "marketplace_sales": "sale_id BIGINT, sold_at TIMESTAMP, email STRING, product_id BIGINT, quantity INT",
     # catalog uploads
     "catalog_uploads": (
         "upload_id BIGINT, uploaded_at TIMESTAMP, owner_email STRING, "
