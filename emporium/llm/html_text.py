@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,11 +28,12 @@ FOR_TEXT = frozenset("article main content post entry story articlebody".split()
 AGAINST_TEXT = frozenset(
     "ad ads advert advertisement advertising aside banner breadcrumb breadcrumbs comment comments complementary consent cookie cookies disclaimer"
     " discussion disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted"
-    " related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+    " related replies reply search secondary share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
+_ARTICLE = re.compile(r"<(?:article|main|h1)\b", re.I)
 
 _LOOSE = "Some sentences of plain text, with commas. They go on for a while, as text does. "
 _PROSE = f"<p>{_LOOSE.strip()}</p>"
@@ -56,14 +58,18 @@ class Page:
     """The block nodes of a page in order, their features and the text of each block.
 
     Each stretch of text outside all blocks is a node too, with the tag ``#text``.
+    Forms are left out, except one around the page itself: its tag is ignored.
+    The time taken grows with the length of the page, however broken it is.
     """
 
     def __init__(self, source: str) -> None:
         self.parents, self.tags, self.signs, self.links = [-1], ["#page"], [(0, 0)], [0]
         self.texts: list[tuple[int, list[str]]] = []
         stack, at, linked, fresh = [0], 0, False, True
+        opened: Counter[str] = Counter()
+        last_end, form_end, unclosed = source.rfind(">"), 0, set()
         while True:
-            found = _TOKEN.search(source, at)
+            found = _TOKEN.search(source, at) if at <= last_end else None
             text = source[at : found.start() if found else len(source)]
             if text and not (fresh and not html.unescape(text).strip()):
                 if fresh:
@@ -87,23 +93,32 @@ class Page:
                 continue
             fresh = True
             if closing:
-                at_tag = next((k for k in range(len(stack) - 1, 0, -1) if self.tags[stack[k]] == tag), 0)
-                if at_tag:
-                    del stack[at_tag:]
-                    linked = False
+                linked = linked and not opened[tag]
+                while opened[tag]:
+                    ended = self.tags[stack.pop()]
+                    opened[ended] -= 1
+                    if ended == tag:
+                        break
                 continue
             if tag in HIDDEN:
+                if tag in unclosed or tag == "form" and at < form_end:
+                    continue
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
-                if end or tag not in ("form", "button", "head"):
+                if end and tag == "form" and (2 * (end.start() - at) > len(source) or _ARTICLE.search(source, at, end.start())):
+                    form_end = end.start()
+                elif end or tag not in ("form", "button", "head"):
                     at = end.end() if end else len(source)
+                else:
+                    unclosed.add(tag)
                 continue
             open_tag = self.tags[stack[-1]]
             if open_tag == "p" or tag in ENDED_BY.get(open_tag, ()):
-                stack.pop()
+                opened[self.tags[stack.pop()]] -= 1
                 if tag in ENDED_BY.get(self.tags[stack[-1]], ()):
-                    stack.pop()
+                    opened[self.tags[stack.pop()]] -= 1
             names = {tag, *(w for x in _NAMES.findall(found[3]) for w in _WORD.findall("".join(x).lower()))} if found[3] else {tag}
             stack.append(self._add(stack[-1], tag, names))
+            opened[tag] += 1
         self.texts = [(n, " ".join(html.unescape("".join(x)).split())) for n, x in self.texts]
 
     def _add(self, parent: int, tag: str, names: set[str]) -> int:

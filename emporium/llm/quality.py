@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 from emporium.llm.words import GAPS
 
-#: A line with more than one of the characters #*$%&|<> in this many is noise.
-CHARS_PER_SYMBOL = 30
+#: A word with a run of marks behind it, such as ``word***`` or ``word.%%%``.
+MARKED_WORD = r"[\p{L}\p{N}][.,;:]*([#*$%&|<>])\1\1+(?=\s|\z)"
+SHOUTED_WORD = r"[\p{L}\p{N}][.,;:]*(?:!!+|\?\?+)(?=\s|\z)"
+#: What parts the entries of a menu.  Rows of a table start with a bar of their own.
+MENU_BAR = r"\S\s+[|/»•·>]\s+(?=\S)"
+#: A line of a program: how it ends, how it starts, or an assignment or call.
+CODE_LINE = r"[;{}]\s*\z|^\s*(?:import|from|def|class|return|if|elif|else|for|while|try|with|function|var|let|const|public|private|static|package|#include|@\w+)\b.*[:;({})\w]\s*\z(?<![.!?])|^\s*[\w.\[\]\"']+\s*(?:[-+*/|&]?=|\()\s*\S"
 #: Phrases of page furniture, in small letters.
 BOILERPLATE = (
     "all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy", "use cookies",
@@ -78,14 +83,30 @@ def repeated_words(words: Column, window: int) -> Column:
 
 
 def line_fails(line: Column) -> Column:
-    """Whether a line is noise: symbols in place of punctuation, a menu, or page furniture."""
-    size = F.length(line)
+    """Whether a line is noise: marks behind a third of its words, a menu, a long Latin line without any punctuation, or page furniture.
+
+    Marks that text uses (``5%``, ``R&D``, Markdown headings, emphasis and tables) are no noise.
+    """
+    size, words = F.length(line), F.size(F.split(F.trim(line), GAPS))
     entry = "|".join(NAVIGATION)
-    symbols = F.length(F.regexp_replace(line, r"[^#*$%&|<>]+", ""))
-    unpunctuated = (size >= 240) & ~line.rlike(r"[.!?…。！？:;,\"')\]]")
-    menu = (size <= 240) & F.lower(line).rlike(rf"^\s*({entry})(\s*[|>/·»•-]?\s*({entry}))*+\s*$")
+
+    def count(pattern: str) -> Column:
+        return F.when(line.rlike(pattern), F.regexp_count(line, F.lit(pattern))).otherwise(0)
+
+    marked, shouted, bars = (count(p) for p in (MARKED_WORD, SHOUTED_WORD, MENU_BAR))
+    noisy = ((marked > 0) & (marked * 3 >= words)) | ((shouted > 2) & (shouted * 3 >= words))
+    unpunctuated = (size >= 240) & line.rlike(r"\p{IsLatin}{3}") & ~line.rlike(r"\p{P}")
+    menu = (size <= 240) & F.lower(line).rlike(rf"^\s*({entry})(\s*[|>/·»•-]?\s+({entry}))++\s*$")
+    entries = (bars > 5) & (words <= 5 * bars) & ~line.rlike(r"^\s*\|")
     furniture = (size <= 240) & F.lower(line).rlike("|".join(BOILERPLATE))
-    return ((symbols > 2) & (symbols * CHARS_PER_SYMBOL > size)) | unpunctuated | menu | furniture
+    return noisy | unpunctuated | menu | entries | furniture
+
+
+def is_code(lines: Column) -> Column:
+    """Whether a quarter of the lines with text look like a program's, and three at least."""
+    written = F.filter(lines, lambda x: x.rlike(r"\S"))
+    found = F.size(F.filter(written, lambda x: x.rlike(CODE_LINE)))
+    return (found > 2) & (found * 4 >= F.size(written))
 
 
 def judge_quality(docs: DataFrame, least_words: int = 20, most_repeated: float = 0.3, window: int = 8, most_lost: float = 0.5, text_col: str = "text") -> DataFrame:
@@ -93,7 +114,8 @@ def judge_quality(docs: DataFrame, least_words: int = 20, most_repeated: float =
 
     Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     clean_text and kept to all columns of ``docs`` (columns of these names are
-    replaced).  Lines that fail ``line_fails`` are removed first.  A text is
+    replaced).  Lines that fail ``line_fails`` are removed first, but none of a
+    program's, which would break it.  Equal rows get equal results.  A text is
     rejected if it has fewer than ``least_words`` words, if over ``most_repeated``
     of its words lie in repeated runs of ``window`` words, or if it loses more
     than ``most_lost`` of its characters with the removed lines.  Null counts as an
@@ -105,7 +127,8 @@ def judge_quality(docs: DataFrame, least_words: int = 20, most_repeated: float =
     text = F.col("_row._text")
     rows = rows.withColumn("_words", F.array_remove(F.split(text, GAPS), ""))
     rows = rows.withColumn("n_repeat_words", repeated_words(F.col("_words"), window))
-    rows = rows.withColumn("_lines", F.filter(F.split(text, "\n"), lambda x: ~line_fails(x)))
+    lines = F.split(text, "\n")
+    rows = rows.withColumn("_lines", F.when(is_code(lines), lines).otherwise(F.filter(lines, lambda x: ~line_fails(x))))
     rows = rows.select("_row", "n_repeat_words", F.size("_words").cast("long").alias("n_words"), F.array_join("_lines", "\n").alias("clean_text"),
                        *[v.alias(k) for k, v in text_measures(text, F.col("_words")).items()])
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > F.col("n_words") * F.lit(most_repeated).cast("decimal(9,6)"))

@@ -16,7 +16,7 @@ from emporium.llm.sizes import broadcast_if_small
 from emporium.session import new_folder, work_root
 
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-_RECORD = "record_id string, type string, concurrent_to string, url string, date string, refers_to string, payload_digest string, payload_bytes long, head string, payload binary"
+_RECORD = "record_id string, type string, concurrent_to array<string>, url string, date string, refers_to string, payload_digest string, payload_bytes long, head string, payload binary"
 
 
 def base32_sha1(data: Column) -> Column:
@@ -33,14 +33,16 @@ def _record(kind: Column | str, fields: list[tuple[str, Column | str]], block: C
     return F.concat(F.lit("WARC/1.1\r\n"), *lines, F.lit("\r\n"), block, F.lit("\r\n\r"))
 
 
-def write_warc(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z", id_col: str = "page_id", url_col: str = "url", html_col: str = "html", file_records: int = 30_000) -> None:
-    """Archive each page as request, response and metadata records in gzipped WARC files under ``path``.
+def write_warc(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z", id_col: str = "page_id", url_col: str = "url", html_col: str = "html", file_records: int = 30_000, compression: str = "gzip") -> None:
+    """Archive each page as request, response and metadata records in WARC files under ``path``.
 
     Of pages with equal payloads of ``least_bytes`` or more, all but the one with
     the smallest id become revisit records that refer to it.  A null html is an
     empty payload; a null url leaves its field out.  Rows equal in id, url and
     html are one capture.  ``date`` is the time of the crawl.  A file holds
-    ``file_records`` records at most.
+    ``file_records`` records at most.  Gzip packs a file as a whole; for readers
+    that seek to single records, set ``compression`` to "none".  Other columns
+    are ignored; an empty table leaves no record.
     """
     work_root(pages.sparkSession)
     html, url = F.coalesce(html_col, F.lit("")), F.regexp_replace(url_col, r"[\r\n]+", "%0A")
@@ -63,7 +65,7 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "1
     metadata = _record("metadata", [("WARC-Record-ID", F.concat(own, F.lit(":metadata>"))), *to, *about, ("Content-Type", "application/warc-fields")],
                        F.coalesce(F.concat(F.lit("page-id: "), F.col("id").cast("string"), F.lit("\r\n")), F.lit("")))
     records = rows.select(F.explode(F.array(request, response, metadata)).alias("value"))
-    records.write.option("lineSep", "\n").option("compression", "gzip").option("maxRecordsPerFile", file_records).text(path)
+    records.write.option("lineSep", "\n").option("compression", compression).option("maxRecordsPerFile", file_records).text(path)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -92,13 +94,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    types = {"payload": pa.binary(), "payload_bytes": pa.int64()}
+    types = {"payload": pa.binary(), "payload_bytes": pa.int64(), "concurrent_to": pa.list_(pa.string())}
     return pa.RecordBatch.from_arrays([pa.array(x, types.get(n, pa.string())) for n, x in zip(names, zip(*rows, strict=True), strict=True)], names)
 
 
-def _fields(lines: bytes) -> dict[str, str]:
+def _pairs(lines: bytes) -> list[tuple[str, str]]:
     pairs = (x.partition(":") for x in lines.decode("utf-8", "replace").split("\r\n")[1:])
-    return {k.strip().lower(): v.strip() for k, _, v in pairs}
+    return [(k.strip().lower(), v.strip()) for k, _, v in pairs]
 
 
 def _records(content: pa.Buffer) -> Iterator[tuple]:
@@ -114,34 +116,48 @@ def _records(content: pa.Buffer) -> Iterator[tuple]:
         head = [line]
         while head[-1] not in (b"\r\n", b"\n", b""):
             head.append(file.readline())
-        fields = _fields(b"".join(head))
+        pairs = _pairs(b"".join(head))
+        fields = dict(pairs)
         payload, http = file.read(int(fields.get("content-length", 0))), None
         if fields.get("content-type", "").startswith("application/http"):
             http, _, payload = payload.partition(b"\r\n\r\n")
         kind, digest, size = fields.get("warc-type"), fields.get("warc-payload-digest", "").removeprefix("sha1:") or None, len(payload)
         if kind == "revisit":
-            size = int(_fields(http or b"").get("content-length", 0))
+            size = int(dict(_pairs(http or b"")).get("content-length", 0))
         elif kind == "response":
             digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        yield (fields.get("warc-record-id"), kind, fields.get("warc-concurrent-to"), fields.get("warc-target-uri"), fields.get("warc-date"), fields.get("warc-refers-to"),
+        yield (fields.get("warc-record-id"), kind, [v for k, v in pairs if k == "warc-concurrent-to"], fields.get("warc-target-uri"), fields.get("warc-date"), fields.get("warc-refers-to"),
                digest, size, None if http is None else http.decode("utf-8", "replace"), payload)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row per capture: its response or revisit with the request and metadata that are concurrent to it.
 
+    Either side may name the other in WARC-Concurrent-To, and name several records.
     Captures without a request or metadata have null there; repeated records of
-    one id count once.
+    one id count once.  ``metadata`` maps each field to an array of its values.
+    An empty table gives no row.
     """
-    def concurrent(kind: str, value: Column) -> DataFrame:
-        return records.where(F.col("type") == kind).groupBy(F.col("concurrent_to").alias("record_id")).agg(F.min(value).alias(kind))
-
-    request = concurrent("request", F.struct("record_id", "date", "head"))
-    metadata = concurrent("metadata", F.decode("payload", "UTF-8"))
-    main = records.where(F.col("type").isin("response", "revisit")).dropDuplicates(["record_id"])
-    fields = F.str_to_map("metadata", F.lit("\r\n"), F.lit(": "))
-    return main.join(request, "record_id", "left").join(metadata, "record_id", "left").select(
-        "record_id", "url", "date", "request", F.struct("type", "head", "payload", "payload_bytes", "payload_digest", "refers_to").alias("response"), fields.alias("metadata"))
+    work_root(records.sparkSession)
+    is_main = F.col("type").isin("response", "revisit")
+    # The archives are parsed twice: once for all but the payloads, once for the payloads of responses.
+    slim = records.select("record_id", "type", "concurrent_to", F.struct("record_id", "date", "head").alias("request"), F.when(F.col("type") == "metadata", F.decode("payload", "UTF-8")).alias("metadata"))
+    slim = slim.where(F.col("type").isin("request", "metadata") | is_main & (F.size("concurrent_to") > 0)).checkpoint()
+    others = slim.where(~is_main)
+    naming = others.select(F.explode("concurrent_to").alias("main"), "type", "request", "metadata")
+    named = slim.where(is_main).select(F.col("record_id").alias("main"), F.explode("concurrent_to").alias("record_id")).join(others, "record_id")
+    about = naming.unionByName(named.select(naming.columns)).groupBy(F.col("main").alias("record_id")).agg(
+        F.min(F.when(F.col("type") == "request", F.col("request"))).alias("request"), F.min("metadata").alias("metadata"))
+    main = records.where(is_main).dropDuplicates(["record_id"])
+    return main.join(about, "record_id", "left").select(
+        "record_id", "url", "date", "request", F.struct("type", "head", "payload", "payload_bytes", "payload_digest", "refers_to").alias("response"), _values_by_name(F.col("metadata")).alias("metadata"))
+
+
+def _values_by_name(lines: Column) -> Column:
+    """``name: value`` lines as a map from each name to its values."""
+    cut = F.transform(F.filter(F.split(lines, "\r\n"), lambda x: x != ""), lambda x: F.split(x, ":\\s*", 2))
+    names = F.array_distinct(F.transform(cut, lambda x: x[0]))
+    return F.map_from_entries(F.transform(names, lambda n: F.struct(n, F.transform(F.filter(cut, lambda x: x[0] == n), lambda x: F.coalesce(F.get(x, F.lit(1)), F.lit(""))))))
 
 
 def page_archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -150,5 +166,5 @@ def page_archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_warc(spark.read.parquet(f"{sf_dir}/pages.parquet"), path)
     refers_to = F.regexp_extract("response.refers_to", r"^<urn:capture:(-?\d+):", 1)
     return assemble_captures(read_records(spark, path)).select(
-        F.col("metadata")["page-id"].cast("long").alias("page_id"), "response.payload_bytes", "response.payload_digest",
+        F.col("metadata")["page-id"][0].cast("long").alias("page_id"), "response.payload_bytes", "response.payload_digest",
         F.col("response.type").alias("record_type"), F.when(refers_to != "", refers_to).cast("long").alias("refers_to"), "url")
