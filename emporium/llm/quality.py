@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,10 +91,12 @@ def line_fails(line: Column) -> Column:
     size, words = F.length(line), F.size(F.split(F.trim(line), GAPS))
     entry = "|".join(NAVIGATION)
 
-    def count(pattern: str) -> Column:
-        return F.when(line.rlike(pattern), F.regexp_count(line, F.lit(pattern))).otherwise(0)
+    def count(pattern: str, signs: list[str]) -> Column:
+        """Matches of a pattern that needs one of ``signs``; most lines have none and skip it."""
+        return F.when(reduce(Column.__or__, [line.contains(x) for x in signs]), F.regexp_count(line, F.lit(pattern))).otherwise(0)
 
-    marked, shouted, bars = (count(p) for p in (MARKED_WORD, SHOUTED_WORD, MENU_BAR))
+    marked = count(MARKED_WORD, [3 * x for x in "#*$%&|<>"])
+    shouted, bars = count(SHOUTED_WORD, ["!!", "??"]), count(MENU_BAR, list("|/»•·>"))
     noisy = ((marked > 0) & (marked * 3 >= words)) | ((shouted > 2) & (shouted * 3 >= words))
     unpunctuated = (size >= 240) & line.rlike(r"\p{IsLatin}{3}") & ~line.rlike(r"\p{P}")
     menu = (size <= 240) & F.lower(line).rlike(rf"^\s*({entry})(\s*[|>/·»•-]?\s+({entry}))++\s*$")
@@ -127,8 +130,12 @@ def judge_quality(docs: DataFrame, least_words: int = 20, most_repeated: float =
     text = F.col("_row._text")
     rows = rows.withColumn("_words", F.array_remove(F.split(text, GAPS), ""))
     rows = rows.withColumn("n_repeat_words", repeated_words(F.col("_words"), window))
-    lines = F.split(text, "\n")
-    rows = rows.withColumn("_lines", F.when(is_code(lines), lines).otherwise(F.filter(lines, lambda x: ~line_fails(x))))
+
+    def cleaned(lines: Column) -> Column:
+        left = F.filter(lines, lambda x: ~line_fails(x))
+        return _let(left, lambda x: F.when((F.size(x) < F.size(lines)) & is_code(lines), lines).otherwise(x))
+
+    rows = rows.withColumn("_lines", _let(F.split(text, "\n"), cleaned))
     rows = rows.select("_row", "n_repeat_words", F.size("_words").cast("long").alias("n_words"), F.array_join("_lines", "\n").alias("clean_text"),
                        *[v.alias(k) for k, v in text_measures(text, F.col("_words")).items()])
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > F.col("n_words") * F.lit(most_repeated).cast("decimal(9,6)"))
