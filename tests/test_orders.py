@@ -129,3 +129,16 @@ def test_sessions_split_on_gaps(spark):
     r = reqs.select(customer_key("email").alias("customer"), "ts", "request_id", utc_date("ts").alias("day"))
     r = carry_non_null(r, ["customer"], ["ts", "request_id"], "day", F.col("ts"), "prev")
     assert sorted((x.request_id, x.prev) for x in r.collect())[1][1] == T0.replace(tzinfo=None)
+
+
+def test_a_busy_hour_is_numbered_in_pieces(spark):
+    """Made-up requests, all within one hour: their ids follow the time, and no task numbers more than a minute of them."""
+    payload = '{"requests": [{"id": 1, "quantity": 1}, {"id": 1, "quantity": 2}], "address": "' + "a" * 40 + '"}'
+    requests = spark.range(3000).selectExpr("id AS request_id", "timestamp_seconds(1735689600 + id) AS ts", "'a@b.com' AS email", f"'{payload}' AS payload")
+    products = spark.createDataFrame([(1, "p", Decimal(1))], "id long, name string, price decimal(18,6)")
+    placed = orders.place_orders(requests, products, spark.range(8), spark.range(4))
+    assert [r.order_id for r in placed["verdicts"].orderBy("request_id").collect()] == list(range(8, 3008))
+    lines = placed["lines"].orderBy("id").collect()
+    assert [(r.id, r.order_id, r.quantity) for r in lines] == [(4 + k, 8 + k // 2, 1 + k % 2) for k in range(6000)]
+    minute = F.floor(F.unix_timestamp("ts") / orders.ID_BUCKET_SECONDS)
+    assert requests.groupBy(minute).count().agg(F.max("count")).first()[0] <= 60
