@@ -33,9 +33,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if labels is None:
             labels = roots
         else:
-            labels = labels.join(roots.toDF("root", "next"), "root", "left").select("node", F.coalesce("next", "root").alias("root")).checkpoint()
+            labels = join_frequent(labels, roots.toDF("root", "next"), "root", "left").select("node", F.coalesce("next", "root").alias("root")).checkpoint()
         live = (
-            live.join(roots.toDF("src", "a"), "src").join(roots.toDF("dst", "b"), "dst")
+            join_frequent(join_frequent(live, roots.toDF("src", "a"), "src"), roots.toDF("dst", "b"), "dst")
             .where(F.col("a") != F.col("b")).select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct().checkpoint()
         )
     nodes = nodes.select("node").distinct()
@@ -49,12 +49,29 @@ def _tree_roots(pointers: DataFrame) -> DataFrame:
     pointers = pointers.checkpoint()
     while True:
         ahead = pointers.toDF("root", "next")
-        step = pointers.join(ahead, "root").select("node", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("moved")).checkpoint()
+        step = join_frequent(pointers, ahead, "root").select("node", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("moved")).checkpoint()
         pointers = step.select("node", "root")
         if step.where("moved").isEmpty():
             return pointers
 
 
+def join_frequent(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", small: int = 200_000, most: int = 1000) -> DataFrame:
+    """``rows`` joined to ``table`` (at most one row per ``key``), however many rows share a key.
+
+    A table of up to ``small`` rows is broadcast; give a checkpointed one, since
+    its rows are counted first.  Of a larger table only the values of the ``most``
+    keys with the most rows are, so that their rows stay where they are and only
+    the others are shuffled by key.  ``how`` is "inner" or "left".  Ties are
+    settled by key, so a recomputed task makes the same choice.
+    """
+    if table.count() <= small:
+        return rows.join(F.broadcast(table), key, how)
+    counts = rows.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1")
+    frequent = F.broadcast(counts.orderBy(F.desc("rows"), key).limit(most).select(key))
+    known = F.broadcast(table.join(frequent, key, "left_semi"))
+    return rows.join(frequent, key, "left_semi").join(known, key, how).unionByName(rows.join(frequent, key, "left_anti").join(table, key, how))
+
+
 def basket_pairs(items: DataFrame, min_support: int, counts: DataFrame | None = None) -> DataFrame:
     """item_a, item_b (a < b), support: baskets holding both, for pairs with
     support >= ``min_support``.

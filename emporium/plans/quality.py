@@ -9,7 +9,9 @@ copy runs in parallel instead of as one JDBC connection per table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.session import new_folder
@@ -22,61 +24,73 @@ SNAPSHOT_TABLES = (
 )
 
 
-def _rule(name: str, violations: DataFrame) -> DataFrame:
-    return violations.select(F.lit(name).alias("rule"), F.col("violations").cast("long"))
-
-
-def _primary_key(df: DataFrame, col: str, name: str) -> DataFrame:
-    counts = df.groupBy(col).agg(F.count("*").alias("n"))
-    return _rule(name, counts.agg(
-        F.coalesce(F.sum(F.when(F.col(col).isNull() | (F.col("n") > 1), F.col("n"))), F.lit(0)).alias("violations")
-    ))
-
-
-def _unique_ci(df: DataFrame, col: str, name: str) -> DataFrame:
-    counts = df.groupBy(F.lower(col).alias("k")).agg(F.count("*").alias("n"))
-    return _rule(name, counts.agg(
-        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("violations")
-    ))
-
-
-def _references(df: DataFrame, col: str, target: DataFrame, name: str) -> DataFrame:
-    ids = target.select(F.col("id").alias(col)).distinct()
-    bad = df.where(F.col(col).isNotNull()).join(ids, col, "left_anti")
-    return _rule(name, bad.agg(F.count("*").alias("violations")))
-
+#: Keys that must be unique, as SQL; a missing one breaks a ``primary_key`` rule, too.
+UNIQUE_KEYS = {
+    "shop_products": {"id primary_key": "id", "name unique_ci": "lower(name)"},
+    "shop_categories": {"id primary_key": "id", "name unique_ci": "lower(name)"},
+    "product_categories": {"id primary_key": "id"},
+    "shop_orders": {"id primary_key": "id"},
+    "order_lines": {"id primary_key": "id"},
+    "users": {"email primary_key": "email"},
+}
+#: Columns that name ids of another table.
+REFERENCES = {
+    "product_categories": {"product_id": "shop_products", "category_id": "shop_categories"},
+    "order_lines": {"product_id": "shop_products", "order_id": "shop_orders"},
+}
+#: Rules that a row breaks by itself, as the SQL condition of a broken rule.
+ROW_RULES = {
+    "shop_products": {"name max_256": "length(name) > 256"},
+    "shop_categories": {"name max_256": "length(name) > 256"},
+    "product_categories": {},
+    "shop_orders": {"status domain": f"status IS NULL OR status NOT IN {STATUSES}", "email max_256": "length(email) > 256"},
+    "order_lines": {"quantity positive": "quantity IS NULL OR quantity <= 0"},
+    "users": {"role_name domain": f"role_name IS NULL OR role_name NOT IN {ROLES}", "email max_256": "length(email) > 256"},
+}
+
+
+def _claims(name: str, df: DataFrame) -> DataFrame:
+    """key_rule, id, word, rule: the keys that the rows of a table hold and name, and the rules that they break.
+
+    ``key_rule`` is the rule whose keys are meant; a reference names keys of the other table's rule.
+    """
+    def claim(key_rule: str, key: str, rule: str) -> Column:
+        text = key in ("email", "lower(name)")
+        return F.struct(
+            F.lit(key_rule).alias("key_rule"), F.expr("NULL" if text else key).cast("long").alias("id"),
+            F.expr(key if text else "NULL").cast("string").alias("word"), F.lit(rule).alias("rule"),
+        )
 
-def _count_if(df: DataFrame, cond, name: str) -> DataFrame:
-    return _rule(name, df.agg(F.count_if(cond).alias("violations")))
+    keys = [claim(f"{name}.{rule}", key, f"{name}.{rule}") for rule, key in UNIQUE_KEYS[name].items()]
+    named = [claim(f"{other}.id primary_key", key, f"{name}.{key} references") for key, other in REFERENCES.get(name, {}).items()]
+    broken = [F.when(F.expr(bad), claim(f"{name}.{rule}", "NULL", f"{name}.{rule}")) for rule, bad in ROW_RULES[name].items()]
+    return df.select(F.inline(F.filter(F.array(*keys, *named, *broken), lambda x: x.isNotNull())))
 
 
 def constraint_violations(products, categories, bridge, orders, lines, users) -> DataFrame:
-    """rule, violations for every rule, zero counts included."""
-    parts = [
-        _primary_key(products, "id", "shop_products.id primary_key"),
-        _primary_key(categories, "id", "shop_categories.id primary_key"),
-        _primary_key(bridge, "id", "product_categories.id primary_key"),
-        _primary_key(orders, "id", "shop_orders.id primary_key"),
-        _primary_key(lines, "id", "order_lines.id primary_key"),
-        _primary_key(users, "email", "users.email primary_key"),
-        _unique_ci(products, "name", "shop_products.name unique_ci"),
-        _unique_ci(categories, "name", "shop_categories.name unique_ci"),
-        _references(bridge, "product_id", products, "product_categories.product_id references"),
-        _references(bridge, "category_id", categories, "product_categories.category_id references"),
-        _references(lines, "product_id", products, "order_lines.product_id references"),
-        _references(lines, "order_id", orders, "order_lines.order_id references"),
-        _count_if(orders, F.col("status").isNull() | ~F.col("status").isin(*STATUSES), "shop_orders.status domain"),
-        _count_if(users, F.col("role_name").isNull() | ~F.col("role_name").isin(*ROLES), "users.role_name domain"),
-        _count_if(products, F.length("name") > 256, "shop_products.name max_256"),
-        _count_if(categories, F.length("name") > 256, "shop_categories.name max_256"),
-        _count_if(orders, F.length("email") > 256, "shop_orders.email max_256"),
-        _count_if(users, F.length("email") > 256, "users.email max_256"),
-        _count_if(lines, F.col("quantity").isNull() | (F.col("quantity") <= 0), "order_lines.quantity positive"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """rule, violations for every rule, zero counts included.
+
+    Each table is read once.  Every key is shuffled to one group, which knows how
+    many rows own it and how many refer to it, so no rule needs a join; frequent
+    keys are counted before the shuffle.
+    """
+    tables = dict(zip(SNAPSHOT_TABLES, (products, categories, bridge, orders, lines, users)))
+    references = [f"{name}.{key} references" for name, keys in REFERENCES.items() for key in keys]
+    groups = reduce(DataFrame.unionByName, [_claims(name, df) for name, df in tables.items()]).groupBy("key_rule", "id", "word").agg(
+        F.count_if(F.col("rule") == F.col("key_rule")).alias("own"), *[F.count_if(F.col("rule") == r).alias(r) for r in references],
+    )
+    no_key = F.col("id").isNull() & F.col("word").isNull()
+    counts = {}
+    for name in tables:
+        for rule in UNIQUE_KEYS[name]:
+            bad = (F.col("own") > 1) | no_key if rule.endswith("primary_key") else F.col("own") > 1
+            counts[f"{name}.{rule}"] = F.when((F.col("key_rule") == f"{name}.{rule}") & bad, F.col("own"))
+        for rule in ROW_RULES[name]:
+            counts[f"{name}.{rule}"] = F.when(F.col("key_rule") == f"{name}.{rule}", F.col("own"))
+    for rule in references:
+        counts[rule] = F.when((F.col("own") == 0) & ~no_key, F.col(f"`{rule}`"))
+    sums = groups.agg(F.array(*[F.struct(F.lit(r).alias("rule"), F.coalesce(F.sum(n), F.lit(0)).alias("violations")) for r, n in counts.items()]).alias("rules"))
+    return sums.select(F.inline("rules"))
 
 
 def constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,19 +131,30 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, name: str, user: str |
     return conform(reader.load(), name)
 
 
+def copy_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, int]:
+    """Write each table to ``out_dir/<name>``; how many of the rows written break each row rule.
+
+    The rules are counted in the pass that writes the rows.
+    """
+    found = {}
+    for name, df in tables.items():
+        rules = [F.count_if(F.expr(bad)).alias(f"{name}.{rule}") for rule, bad in ROW_RULES[name].items()]
+        seen = Observation(name)
+        (df.observe(seen, *rules) if rules else df).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+        found |= seen.get if rules else {}
+    return found
+
+
 def snapshot_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each table to ``out_dir/<name>`` and return per-table counts of
-    what was written, read back from the snapshot."""
+    what was written, read back from the snapshot.
+
+    ``out_dir/row_rules`` tells how many rows break each rule on lengths, domains
+    and quantities (rule, violations), so that a reader can judge the snapshot."""
     spark = next(iter(tables.values())).sparkSession
-    rows = []
-    for name, df in tables.items():
-        path = f"{out_dir}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        rows.append(table_profile(name, spark.read.parquet(path)))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    broken = copy_tables(tables, out_dir)
+    spark.createDataFrame(sorted(broken.items()), "rule string, violations long").coalesce(1).write.parquet(f"{out_dir}/row_rules")
+    return reduce(DataFrame.unionByName, [table_profile(name, spark.read.parquet(f"{out_dir}/{name}")) for name in tables])
 
 
 def table_profile(name: str, df: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from emporium.operators.graph import connected_components, join_frequent
 from emporium.plans import behaviour, lifecycle
 from emporium.sources.tables import read_tables
 
@@ -50,6 +51,26 @@ def test_components_match_union_find(spark, sf001):
     assert got == {n: (c, size[c]) for n, c in comp.items()}
 
 
+def test_components_with_a_hub_and_a_chain(spark):
+    """A node with a thousand neighbours, a long chain, a lone node and a link to itself."""
+    hub = [(5000, k) for k in range(1000)]
+    chain = [(k + 1, k) for k in range(10_000, 10_200)]
+    nodes = spark.createDataFrame([(k,) for k in {x for e in hub + chain for x in e} | {77_777, 88_888}], "node long")
+    edges = spark.createDataFrame([*hub, *chain, (88_888, 88_888)], "src long, dst long")
+    got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
+    assert got == {n: 0 if n <= 5000 else 10_000 if n <= 10_200 else n for n in got}
+    assert len(got) == nodes.count()
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize(("small", "most"), [(0, 1), (0, 1000), (4, 1)])
+def test_join_on_frequent_keys_equals_a_plain_join(spark, how, small, most):
+    rows = spark.range(300).selectExpr("id", "CASE WHEN id < 200 THEN 1 ELSE id % 7 END AS key")
+    table = spark.createDataFrame([(1, "a"), (2, "b"), (5, "c"), (9, "d")], "key long, value string")
+    got, want = (sorted(df.select("id", "key", "value").collect(), key=repr) for df in (join_frequent(rows, table, "key", how, small, most), rows.join(table, "key", how)))
+    assert got == want
+
+
 def test_rank_matches_power_iteration(spark, sf0001):
     baskets = _baskets(spark, sf0001)
     nodes = sorted(set().union(*baskets.values()))

@@ -1,13 +1,14 @@
 """Table-changing jobs: written snapshots and logs, and reruns that add
 nothing twice."""
 
+import datetime
 import tempfile
 
 from pyspark.sql import functions as F
 
 import models
 from emporium.plans import accounts, catalog, lifecycle, orders, quality
-from emporium.sources.tables import read_tables
+from emporium.sources.tables import read_tables, schema
 
 
 def test_placement_rerun_creates_no_second_order(spark, sf001):
@@ -67,6 +68,40 @@ def test_table_snapshot_counts(spark, sf0001):
         assert got[name] == (df.count(), df.select(df.columns[0]).distinct().count())
 
 
+def test_row_rules_are_counted_while_writing(spark, odd):
+    out = tempfile.mkdtemp(prefix="snapshot-")
+    tables = dict(zip(quality.SNAPSHOT_TABLES, read_tables(spark, odd, *quality.SNAPSHOT_TABLES)))
+    quality.snapshot_tables(tables, out)
+    counted = {r.rule: r.violations for r in spark.read.parquet(f"{out}/row_rules").collect()}
+    checked = {r.rule: r.violations for r in quality.constraint_check(spark, odd).collect()}
+    assert len(counted) == 7 and counted == {rule: checked[rule] for rule in counted}
+
+
+def test_every_kind_of_rule_finds_its_rows(spark):
+    """Rows made up for the test, each breaking rules on purpose."""
+    def table(name, *rows):
+        return spark.createDataFrame(list(rows), schema(name))
+
+    at = datetime.datetime(2025, 3, 1)
+    got = {r.rule: r.violations for r in quality.constraint_violations(
+        table("shop_products", (1, "Tea", None), (1, "TEA", None), (None, "x" * 257, None)),
+        table("shop_categories", (1, "Hot")),
+        table("product_categories", (1, 1, 1), (2, 9, 1), (3, None, 8)),
+        table("shop_orders", (1, None, "LOST", at, "a@b.c", None), (2, None, None, at, "e" * 300, None)),
+        table("order_lines", (1, 0, 1, 1), (2, None, 1, 7), (3, 5, 7, 7), (3, 5, None, None)),
+        table("users", ("a@b.c", "d", "f", "s", "guest"), (None, "d", "f", "s", "owner")),
+    ).collect()}
+    assert {rule: n for rule, n in got.items() if n} == {
+        "shop_products.id primary_key": 3, "shop_products.name unique_ci": 2, "shop_products.name max_256": 1,
+        "product_categories.product_id references": 1, "product_categories.category_id references": 1,
+        "shop_orders.status domain": 2, "shop_orders.email max_256": 1,
+        "order_lines.id primary_key": 2, "order_lines.quantity positive": 2,
+        "order_lines.product_id references": 1, "order_lines.order_id references": 2,
+        "users.email primary_key": 1, "users.role_name domain": 1,
+    }
+    assert len(got) == 19
+
+
 def test_fact_table_is_partitioned_by_day(spark, sf0001):
     import os
 
