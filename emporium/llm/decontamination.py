@@ -15,6 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +64,11 @@ class ItemIndex:
         self.most = self.block_most.max(axis=1) if items else np.zeros(0, np.float32)
         self.block = block
 
+    @property
+    def size(self) -> int:
+        """Bytes of the impacts, which make up most of the index."""
+        return sum(b.nbytes for b in self.blocks)
+
     def search(self, term: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Passage, item and relative score of all that reach 1; ``term`` lists the passages' terms from ``starts`` on."""
         enough = 1 - 1e-4
@@ -92,37 +98,44 @@ def _runs(words: np.ndarray, length: int) -> np.ndarray:
     return np.unique(window_hashes(words, np.array([0, len(words)]), length)[0])
 
 
-def _found(texts: list[str | None], index: ItemIndex, shingle: int, overlap: float) -> Iterator[tuple[int, int, float, float]]:
-    """Text, item, best relative score and share of the item's runs that a passage of the text holds."""
+def _found(texts: list[str | None], indexes: list[ItemIndex], shingle: int, overlap: float) -> Iterator[tuple[int, int, float, float]]:
+    """Text, item id, best relative score and share of the item's runs that a passage of the text holds."""
     plain = [_plain(t) for t in texts]
-    stride = math.ceil(1.5 * index.longest)  # a passage has twice as many words, so that a stretch of this length lies within one
     for a, b in slices(plain, 1 << 22):
         words, before = word_hashes(plain[a:b])
-        if not len(words) or not index.ids:
-            continue
-        term = np.minimum(np.searchsorted(index.terms, words), len(index.terms) - 1)
-        places = np.flatnonzero(index.terms[term] == words)
-        if not len(places):
-            continue
-        text = np.searchsorted(before, places, "right") - 1
-        first = np.concatenate([[0], np.cumsum(np.diff(before) // stride + 2)])  # passages before each text
-        passage = first[text] + (places - before[text]) // stride
-        keys = np.concatenate([passage, passage + 1]) * len(index.terms) + np.concatenate([term[places]] * 2)
-        keys = np.unique(keys)
-        passages, starts = np.unique(keys // len(index.terms), return_index=True)
-        best: dict[tuple[int, int], tuple[float, float]] = {}
-        for p, k, score in index.search(keys % len(index.terms), starts):
-            t = int(np.searchsorted(first, passages[p], "right") - 1)
-            start = before[t] + (passages[p] - first[t] - 1) * stride
-            held = words[max(before[t], start) : min(before[t + 1], start + 2 * stride)]
-            share = float(np.isin(index.runs[k], _runs(held, index.run_words[k])).mean())
-            if share >= overlap and all(np.isin(x, _runs(held, n)).mean() >= overlap / 2 for n, x in index.parts[k]):
-                best[t, k] = max(best.get((t, k), (0.0, 0.0)), (share, score))
-        for (t, k), (share, score) in best.items():
-            yield a + t, k, score, share
-
-
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, overlap: float = 0.8, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", index_items: int = 512) -> DataFrame:
+        for index in indexes if len(words) else []:
+            for t, k, score, share in _held(words, before, index, shingle, overlap):
+                yield a + t, index.ids[k], score, share
+
+
+def _held(words: np.ndarray, before: np.ndarray, index: ItemIndex, shingle: int, overlap: float) -> Iterator[tuple[int, int, float, float]]:
+    """As ``_found``, for the words of some texts and the items of one index by number."""
+    if not index.ids:
+        return
+    stride = math.ceil(1.5 * index.longest)  # a passage has twice as many words, so that a stretch of this length lies within one
+    term = np.minimum(np.searchsorted(index.terms, words), len(index.terms) - 1)
+    places = np.flatnonzero(index.terms[term] == words)
+    if not len(places):
+        return
+    text = np.searchsorted(before, places, "right") - 1
+    first = np.concatenate([[0], np.cumsum(np.diff(before) // stride + 2)])  # passages before each text
+    passage = first[text] + (places - before[text]) // stride
+    keys = np.concatenate([passage, passage + 1]) * len(index.terms) + np.concatenate([term[places]] * 2)
+    keys = np.unique(keys)
+    passages, starts = np.unique(keys // len(index.terms), return_index=True)
+    best: dict[tuple[int, int], tuple[float, float]] = {}
+    for p, k, score in index.search(keys % len(index.terms), starts):
+        t = int(np.searchsorted(first, passages[p], "right") - 1)
+        start = before[t] + (passages[p] - first[t] - 1) * stride
+        held = words[max(before[t], start) : min(before[t + 1], start + 2 * stride)]
+        share = float(np.isin(index.runs[k], _runs(held, index.run_words[k])).mean())
+        if share >= overlap and all(np.isin(x, _runs(held, n)).mean() >= overlap / 2 for n, x in index.parts[k]):
+            best[t, k] = max(best.get((t, k), (0.0, 0.0)), (share, score))
+    for (t, k), (share, score) in best.items():
+        yield t, k, score, share
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, overlap: float = 0.8, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", index_items: int = 512, pass_mb: int = 256) -> DataFrame:
     """``id_col``, item_id, score, overlap: each document with each benchmark item that it holds.
 
     A document holds an item if one of its passages has at least ``overlap`` of
@@ -134,25 +147,33 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, o
     are left out.  Rows that repeat an id are each reported.
 
     An index holds ``index_items`` items and is broadcast; a larger benchmark
-    takes several indexes, with one pass over the documents for each.
+    takes several.  One pass over the documents searches as many indexes as
+    ``pass_mb`` allows, since every task holds them in memory.
     """
     context = docs.sparkSession.sparkContext
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_id_col).cast("long"), item_text_col).where(F.col(item_text_col).isNotNull())
     schema = "id long, item_id long, score double, overlap double"
 
-    def searched(some: list) -> DataFrame:
-        index = context.broadcast(ItemIndex([tuple(x) for x in some], shingle, overlap))
-
+    def searched(indexes: list[Broadcast]) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ids, found = batch["id"].to_pylist(), list(_found(batch["text"].to_pylist(), index.value, shingle, overlap))
-                columns = list(zip(*[(ids[t], index.value.ids[k], score, share) for t, k, score, share in found], strict=True)) or [[]] * 4
+                ids, found = batch["id"].to_pylist(), list(_found(batch["text"].to_pylist(), [x.value for x in indexes], shingle, overlap))
+                columns = list(zip(*[(ids[t], item, score, share) for t, item, score, share in found], strict=True)) or [[]] * 4
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, [pa.int64()] * 2 + [pa.float64()] * 2, strict=True)], ["id", "item_id", "score", "overlap"])
 
         return docs.mapInArrow(search, schema)
 
-    parts = [searched(list(some)) for some in itertools.batched(items.toLocalIterator(), index_items)]
+    parts, indexes, held = [], [], 0
+    for some in itertools.batched(items.toLocalIterator(), index_items):
+        index = ItemIndex([tuple(x) for x in some], shingle, overlap)
+        if indexes and held + index.size > pass_mb << 20:
+            parts.append(searched(indexes))
+            indexes, held = [], 0
+        indexes.append(context.broadcast(index))
+        held += index.size
+    if indexes:
+        parts.append(searched(indexes))
     found = reduce(DataFrame.unionByName, parts) if parts else docs.sparkSession.createDataFrame([], schema)
     return found.withColumnRenamed("id", id_col)
 

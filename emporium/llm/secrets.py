@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from emporium.session import work_root
+
 #: Patterns of the parts of credentials, in the order in which spans of one start are listed.
 #: ``bare`` (a long token without a name) and ``endpoint`` are weak.
 PARTS = {
@@ -79,8 +81,9 @@ def find_secrets(docs: DataFrame, reach: int = 200, id_col: str = "doc_id", text
     if no assigned secret covers them.  A null text has no
     spans; equal rows get equal spans; other columns are ignored.
     """
+    work_root(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("mark", F.xxhash64("text"))
-    parts = credential_parts(docs)
+    parts = credential_parts(docs).checkpoint()  # small beside the texts, which are searched once only
     sure = parts.where(~F.col("kind").isin([list(PARTS).index(k) for k in COMPLEMENTS]))
     listed = sure.unionByName(link_weak_parts(parts, reach))
     up_to = Window.partitionBy("id", "mark").orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)

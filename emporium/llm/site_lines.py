@@ -34,8 +34,7 @@ def drop_site_lines(docs: DataFrame, site: Column | str = "source", ratio: float
     All columns stay; ``text_col`` is shortened and n_lines_dropped is added.
     ``site`` is a column or an expression such as ``parse_url(url, 'HOST')``; null
     is a site of its own.  Lines are equal if they differ only in white space;
-    blank lines stay.  A page made of such lines alone stays whole, since it is a
-    repeated page and not one with boilerplate.  A null text stays null.
+    blank lines stay.  A page made of such lines alone gets an empty text.  A null text stays null.
 
     Boilerplate often stands on one section or template of a site only, so it may
     reach less than a tenth of the pages; the default ``ratio`` lies well below
@@ -50,9 +49,10 @@ def drop_site_lines(docs: DataFrame, site: Column | str = "source", ratio: float
     rows = rows.alias("p").join(drop.alias("s"), F.col("p.site").eqNullSafe(F.col("s.site")), "left").select("row", "lines", "drop")
     kept = F.when(F.col("drop").isNotNull(), F.filter("lines", lambda x: (_key(x) == blank) | ~F.array_contains("drop", _key(x))))
     rows = rows.withColumn("kept", kept)
-    some = F.exists("kept", lambda x: _key(x) != blank) & (F.size("kept") < F.size("lines"))
+    some = F.size("kept") < F.size("lines")
     dropped = F.when(some, F.size("lines") - F.size("kept")).otherwise(0)
-    new = F.when(some, F.array_join("kept", "\n")).otherwise(F.col("row")[text_col])
+    left = F.when(F.exists("kept", lambda x: _key(x) != blank), F.array_join("kept", "\n")).otherwise("")
+    new = F.when(some, left).otherwise(F.col("row")[text_col])
     return rows.select(*[new.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns], dropped.alias("n_lines_dropped"))
 
 
