@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.sizes import broadcast_if_small
@@ -62,8 +62,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, most_bits: int = 4,
     unless it has no other id.  Other columns are ignored.
 
     Equal fingerprints are compared once.  ``bucket_rows`` bounds how many
-    fingerprints of a bucket meet in one task; larger buckets are compared piece
-    against piece.
+    fingerprints of a bucket meet in one task; larger buckets are divided.
     """
     work_root(docs.sparkSession)
     marked = fingerprints(docs, shingle, id_col, text_col).checkpoint()
@@ -84,23 +83,24 @@ def fingerprint_links(distinct: DataFrame, most_bits: int, bucket_rows: int = 20
     Within a bucket, a table of distances to the reference fingerprints discards
     pairs: the distances of two fingerprints to any reference differ by no more
     than they do.  The survivors are compared bit by bit.
+
+    A bucket of more than ``bucket_rows`` fingerprints is dealt into smaller ones by
+    blocks of its other bits, which loses no pair for the same reason.  What is
+    still larger is compared piece against piece.
     """
     n = max(2, distinct.count())
     blocks = next(b for b in range(most_bits + 1, 65) if 64 * (b - most_bits) / b >= min(math.log2(n), 40))
-    cuts = [64 * k // blocks for k in range(blocks + 1)]
-    block = [(1 << b) - (1 << a) for a, b in itertools.pairwise(cuts)]
-    masks = [sum(x) for x in itertools.combinations(block, blocks - most_bits)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    f = F.col("fingerprint")
-    keyed = distinct.select("fingerprint", F.explode(F.array(*[F.xxhash64(F.lit(k), f.bitwiseAND(F.lit(m))) for k, m in enumerate(signed)])).alias("key"))
-    large = keyed.groupBy("key").count().where(F.col("count") > bucket_rows).select("key", F.ceil(F.col("count") / bucket_rows).cast("int").alias("pieces")).checkpoint()
-    if not large.isEmpty():
-        piece, other = F.pmod(F.xxhash64("fingerprint", "key"), F.col("pieces")), F.col("other")
-        keyed = (
-            keyed.join(large, "key", "left")
-            .withColumn("other", F.explode(F.when(F.col("pieces").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("pieces") - 1))))
-            .select("fingerprint", F.when(F.col("pieces").isNull(), F.col("key")).otherwise(F.xxhash64("key", F.least(piece, other), F.greatest(piece, other))).alias("key"))
-        )
+    masks = _block_choices(list(range(64)), blocks, blocks - most_bits)
+    keyed = distinct.select("fingerprint", F.inline(F.array(*[F.struct(F.lit(k).alias("choice"), _bucket(F.lit(k), F.lit(m)).alias("key")) for k, m in enumerate(masks)])))
+    large = _large_buckets(keyed, bucket_rows)
+    if large.isEmpty():
+        keyed = keyed.select("fingerprint", "key")
+    else:
+        some = broadcast_if_small(large.select("key"))
+        finer = [(k, x) for k, m in enumerate(masks) for x in _block_choices([b for b in range(64) if not m >> b & 1], 2 * most_bits, most_bits)]
+        finer = F.broadcast(distinct.sparkSession.createDataFrame(finer, "choice int, mask long"))
+        again = keyed.join(some, "key").join(finer, "choice").select("fingerprint", _bucket(F.col("key"), F.col("mask")).alias("key"))
+        keyed = _in_pieces(keyed.join(some, "key", "left_anti").select("fingerprint", "key").unionByName(again), bucket_rows)
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [(np.array(b["fingerprint"]), np.array(b["key"])) for b in batches]
@@ -111,6 +111,36 @@ def fingerprint_links(distinct: DataFrame, most_bits: int, bucket_rows: int = 20
     return keyed.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key").mapInArrow(linked, "src long, dst long")
 
 
+def _block_choices(bits: list[int], blocks: int, chosen: int) -> list[int]:
+    """Masks, as signed integers, of each choice of ``chosen`` from ``blocks`` even blocks of some bits."""
+    cuts = [len(bits) * k // max(1, blocks) for k in range(blocks + 1)]
+    each = [sum(1 << b for b in bits[a:z]) for a, z in itertools.pairwise(cuts)]
+    masks = [sum(x) for x in itertools.combinations(each, chosen)]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
+
+
+def _bucket(within: Column, mask: Column) -> Column:
+    return F.xxhash64(within, mask, F.col("fingerprint").bitwiseAND(mask))
+
+
+def _large_buckets(keyed: DataFrame, bucket_rows: int) -> DataFrame:
+    """key, pieces: the buckets of more than ``bucket_rows`` fingerprints, and how many pieces of that size they make."""
+    counts = keyed.groupBy("key").count().where(F.col("count") > bucket_rows)
+    return counts.select("key", F.ceil(F.col("count") / bucket_rows).cast("int").alias("pieces")).checkpoint()
+
+
+def _in_pieces(keyed: DataFrame, bucket_rows: int) -> DataFrame:
+    """fingerprint, key with a bucket for each pair of pieces in place of every large bucket."""
+    large = _large_buckets(keyed, bucket_rows)
+    if large.isEmpty():
+        return keyed
+    piece, other = F.pmod(F.xxhash64("fingerprint", "key"), F.col("pieces")), F.col("other")
+    others = F.when(F.col("pieces").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("pieces") - 1))
+    pair = F.xxhash64("key", F.least(piece, other), F.greatest(piece, other))
+    return keyed.join(broadcast_if_small(large), "key", "left").withColumn("other", F.explode(others)).select(
+        "fingerprint", F.when(F.col("pieces").isNull(), F.col("key")).otherwise(pair).alias("key"))
+
+
 def _links(found: np.ndarray, keys: np.ndarray, most_bits: int, most_pairs: int = 4_000_000) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys, kind="stable")
     found, keys = found[order].view(np.uint64), keys[order]
