@@ -172,11 +172,15 @@ def mine_hard_negatives(
 
     pieces = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size.rows // piece_rows))
     blocks = -(-size.anchors // block_rows) or 1
-    held = clean.select(F.col("id").alias("row"), "label", "vector", F.pmod(F.xxhash64("id"), F.lit(pieces)).alias("piece"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+
+    def dealt(parts: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")  # the type of the other side's numbers: Spark deals equal keys of two types to different tasks
+
+    held = clean.select(F.col("id").alias("row"), "label", "vector", dealt(pieces).alias("piece"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     asked = clean.where("anchor").groupBy("id").agg(F.min(F.struct("label", "vector")).alias("x")).select("id", "x.*")
 
     def search(asked: DataFrame, most: int) -> DataFrame:
-        spread = asked.select("*", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))).alias("piece"))
+        spread = asked.select("*", dealt(blocks).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))).alias("piece"))
         return spread.groupBy("block", "piece").cogroup(held.groupBy("block", "piece")).applyInArrow(
             partial(_searched, codebooks=codebooks, width=width, most=most), "anchor_id long, positive_id long, positive_score long, id long, score long")
 

@@ -80,6 +80,16 @@ def test_hard_negatives(spark):
     assert mine_hard_negatives(rows.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_hard_negatives_of_pieces_in_separate_tasks(spark):
+    rows = spark.createDataFrame([(*x, 0, "") for x in vectors()], VECTORS)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = mine_hard_negatives(rows, F.col("vec_id") % 20 == 0).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(map(tuple, found)) == sorted(hard_negatives(vectors(), 20))
+
+
 def test_cell_bounds_hold_and_fall():
     r = np.random.default_rng(5)
     points = r.integers(-200, 200, (3000, 8))
