@@ -47,27 +47,44 @@ def count_search_hits(terms: DataFrame, products: DataFrame, bridge: DataFrame,
     return found.select("term", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("by_name", "by_category")])
 
 
-def similar_names(products: DataFrame, least: int = 3, of: int = 5, size: int = 3) -> DataFrame:
+def similar_names(products: DataFrame, least: int = 3, of: int = 5, size: int = 3, part: int = 2000) -> DataFrame:
     """product_a, product_b, similarity of every pair of products whose names share ``least`` in ``of`` pieces or more.
 
     The pieces are the runs of ``size`` characters of the lower-cased name; the similarity is the number of common pieces
-    through that of all.  Two names that are similar enough share one of the rarest pieces of each, so only those are
-    looked up: common endings bring no products together.
+    through that of all.  The pieces of a name are ranked from the rarest on.  Two names of given sizes must have so many
+    pieces in common that they share one of the first few of each, so only those are looked up: common endings bring no
+    products together.  Each name also carries 128 bits, every piece flipping one.  Two names differ in at least as many
+    pieces as bits, which rules out most pairs before their pieces are compared.  Frequent pieces are looked up in several
+    parts of about ``part`` names.
     """
     named = products.select("id", pieces(F.lower("name"), size).alias("all")).where(F.size("all") > 0)
     each = named.select("id", F.explode("all").alias("piece"))
+    bit = F.pmod(F.xxhash64("piece"), F.lit(128))
+    flips = [F.bit_xor(F.when(F.floor(bit / 64) == k, F.expr("shiftleft(1L, cast(pmod(xxhash64(piece), 64) AS int))")).otherwise(F.lit(0).cast("long"))).alias(f"bits{k}") for k in (0, 1)]
     ranked = each.join(each.groupBy("piece").agg(F.count("*").alias("n")), "piece").groupBy("id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("n", "piece"))), lambda x: x["piece"]).alias("all"))
-    must_share = F.ceil(F.size("all") * F.lit(least) / F.lit(of)).cast("int")
-    rare = ranked.select("id", "all", F.explode(F.slice("all", F.lit(1), F.size("all") - must_share + 1)).alias("piece"))
-    a, b = rare.alias("a"), rare.alias("b")
-    sizes_fit = (F.size("a.all") * of >= F.size("b.all") * least) & (F.size("b.all") * of >= F.size("a.all") * least)
-    both = F.size(F.array_intersect("a.all", "b.all"))
-    either = F.size("a.all") + F.size("b.all") - both
+        F.array_sort(F.collect_list(F.struct("n", "piece"))).alias("ranked"), *flips)
+    whole = F.size("ranked")
+    must_share = F.ceil(whole * F.lit(least) / F.lit(of)).cast("int")
+    rare = ranked.select("id", "bits0", "bits1", whole.alias("size"), F.transform("ranked", lambda x: x["piece"]).alias("all"),
+                         F.posexplode(F.slice("ranked", F.lit(1), whole - must_share + 1)).alias("before", "x")).select("*", "x.piece", F.ceil(F.col("x.n") / part).cast("int").alias("parts")).drop("x")
+    # a number of tasks, as many pairs come from few bytes
+    tasks = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    b = rare.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).repartition(tasks, "piece", "part").alias("b")
+    # the name of fewer pieces has more of them in common with the other, so fewer are looked up
+    fewer = F.col("before") <= F.col("size") - F.ceil(F.col("size") * F.lit(2 * least) / F.lit(least + of))
+    a = rare.where(fewer).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("a")
+    sizes = F.col("a.size") + F.col("b.size")
+    common = F.ceil(sizes * F.lit(least) / F.lit(least + of))  # the fewest pieces that a similar pair has in common
+    left = F.least(F.col("a.size") - F.col("a.before"), F.col("b.size") - F.col("b.before"))  # the most there can be from this piece on
+    differing = sum(F.bit_count(F.col(f"a.bits{k}").bitwiseXOR(F.col(f"b.bits{k}"))) for k in (0, 1))
+    both = F.array_intersect("a.all", "b.all")
     # of the rare pieces that two names share, the pair is taken at the first one only
-    first = F.get(F.array_intersect("a.all", "b.all"), F.lit(0)) == F.col("a.piece")
-    pairs = a.join(b, (F.col("a.piece") == F.col("b.piece")) & (F.col("a.id") < F.col("b.id")) & sizes_fit)
-    return pairs.where(first & (both * of >= either * least)).select(F.col("a.id").alias("product_a"), F.col("b.id").alias("product_b"), (both / either).alias("similarity"))
+    similar = (F.size(both) >= common) & (F.get(both, F.lit(0)) == F.col("a.piece"))
+    in_order = (F.col("a.size") < F.col("b.size")) | ((F.col("a.size") == F.col("b.size")) & (F.col("a.id") < F.col("b.id")))
+    # in one expression, so that the pieces are compared last
+    fits = F.when((left >= common) & (differing <= sizes - 2 * common), similar).otherwise(False)
+    pairs = a.join(b, (F.col("a.piece") == F.col("b.piece")) & (F.col("a.part") == F.col("b.part")) & in_order & fits)
+    return pairs.select(F.least("a.id", "b.id").alias("product_a"), F.greatest("a.id", "b.id").alias("product_b"), (F.size(both) / (sizes - F.size(both))).alias("similarity"))
 
 
 def similar_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,6 +40,15 @@ def test_similar_names_equal_brute_force(spark):
     assert rows(names.similar_names(spark.createDataFrame(list(enumerate(made)), "id long, name string"))) == sorted(want, key=repr)
 
 
+def test_similar_names_of_frequent_pieces_looked_up_in_parts(spark):
+    r = random.Random(8)
+    made = [f"{r.choice(['Kestrava', 'Lumo'])} {r.choice(['desk lamp', 'mat', 'mat with a long common ending'])} {r.randrange(10 ** r.randint(1, 5))}" for _ in range(200)]
+    sets = [{x.lower()[k : k + 3] for k in range(len(x) - 2)} for x in made]
+    want = [(a, b, round(len(x & y) / len(x | y), 6)) for a, x in enumerate(sets) for b, y in enumerate(sets) if a < b and 5 * len(x & y) >= 3 * len(x | y)]
+    found = names.similar_names(spark.createDataFrame(list(enumerate(made)), "id long, name string"), part=7)
+    assert rows(found) == sorted(want, key=repr)
+
+
 def test_deleted_customers_are_erased_everywhere(spark, sf001, tmp_path):
     users, *personal = read_tables(spark, sf001, "users", *erasure.PERSONAL)
     tables = dict(zip(erasure.PERSONAL, personal, strict=True))
