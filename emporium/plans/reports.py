@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.expressions import customer_key, utc_date
+from emporium.operators.spread import tasks_for
 from emporium.sources.tables import read_tables
 
 SOLD = "COMPLETE"
@@ -228,17 +229,23 @@ def daily_category_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders, lines, bridge, categories = read_tables(
         spark, tables_dir, "shop_orders", "order_lines", "product_categories", "shop_categories"
     )
+    tasks = tasks_for(lines)
     done = orders.where(F.col("status") == SOLD).select(F.col("id").alias("order_id"), utc_date("timestamp").alias("day"))
     per_order_product = (
-        lines.join(done, "order_id").groupBy("day", "order_id", "product_id").agg(F.sum("quantity").alias("q"))
+        lines.select("order_id", "product_id", "quantity").repartition(tasks, "order_id")
+        .join(done.repartition(tasks, "order_id"), "order_id")
+        .groupBy("day", "order_id", "product_id").agg(F.sum("quantity").alias("q"))
     )
     links = bridge.select("product_id", "category_id").join(
         categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name")), "category_id"
     )
-    return (
-        per_order_product.join(links, "product_id")
-        .groupBy("day", "category_id", "category_name")
-        .agg(F.sum("q").cast("long").alias("units"), F.countDistinct("order_id").alias("orders"))
+    # each order whole in one task, so that orders are counted without a set of their ids per day and category
+    per_order = (
+        per_order_product.join(links, "product_id").repartition(tasks, "order_id")
+        .groupBy("order_id", "day", "category_id", "category_name").agg(F.sum("q").alias("q"))
+    )
+    return per_order.groupBy("day", "category_id", "category_name").agg(
+        F.sum("q").cast("long").alias("units"), F.count("*").alias("orders")
     )
 
 

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from emporium.operators import spread
-from emporium.plans import behaviour
+from emporium.plans import behaviour, reports
 
 LINES = 300
 
@@ -34,8 +34,15 @@ def shop(spark, tmp_path, monkeypatch):
 
 @pytest.mark.parametrize("query, least", [
     (behaviour.category_cooccurrence, LINES // 10),
+    (reports.daily_category_units, LINES // 10),
 ])
 def test_tasks_grow_with_the_lines(spark, shop, capsys, query, least):
     query(spark, shop).explain()
     dealt = [int(n) for n in re.findall(r"hashpartitioning\([^()]*, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)]
     assert dealt and min(dealt) >= least
+
+
+def test_units_and_orders_of_a_day(spark, shop):
+    got = {r.category_id: (r.units, r.orders) for r in reports.daily_category_units(spark, shop).collect()}
+    baskets = [[(i % 7) % 3 for i in range(3 * o, 3 * o + 3)] for o in range(100)]
+    assert got == {c: (2 * sum(b.count(c) for b in baskets), sum(c in b for b in baskets)) for c in range(3)}
