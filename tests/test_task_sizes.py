@@ -35,6 +35,7 @@ def shop(spark, tmp_path, monkeypatch):
 @pytest.mark.parametrize("query, least", [
     (behaviour.category_cooccurrence, LINES // 10),
     (reports.daily_category_units, LINES // 10),
+    (behaviour.frequent_product_pairs, LINES // 10),
 ])
 def test_tasks_grow_with_the_lines(spark, shop, capsys, query, least):
     query(spark, shop).explain()
@@ -42,6 +43,14 @@ def test_tasks_grow_with_the_lines(spark, shop, capsys, query, least):
     assert dealt and min(dealt) >= least
 
 
+def test_rank_deals_its_rounds_by_size(spark, shop):
+    orders, lines, products = behaviour.read_tables(spark, shop, "shop_orders", "order_lines", "shop_products")
+    items = behaviour.basket_items(orders, lines, products)
+    assert items.rdd.getNumPartitions() == LINES // 10
+    scores = {r.product_id: r.score for r in behaviour.co_purchase_rank(items).collect()}
+    assert len(scores) == 7 and sum(scores.values()) == pytest.approx(1)
+
+
 def test_units_and_orders_of_a_day(spark, shop):
     got = {r.category_id: (r.units, r.orders) for r in reports.daily_category_units(spark, shop).collect()}
     baskets = [[(i % 7) % 3 for i in range(3 * o, 3 * o + 3)] for o in range(100)]
