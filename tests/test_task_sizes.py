@@ -6,7 +6,7 @@ import re
 import pytest
 
 from emporium.operators import spread
-from emporium.plans import behaviour, reports
+from emporium.plans import behaviour, learning, reports
 
 LINES = 300
 
@@ -55,3 +55,16 @@ def test_units_and_orders_of_a_day(spark, shop):
     got = {r.category_id: (r.units, r.orders) for r in reports.daily_category_units(spark, shop).collect()}
     baskets = [[(i % 7) % 3 for i in range(3 * o, 3 * o + 3)] for o in range(100)]
     assert got == {c: (2 * sum(b.count(c) for b in baskets), sum(c in b for b in baskets)) for c in range(3)}
+
+
+def test_training_replays_the_events_once(spark, sf0001, monkeypatch):
+    seen = []
+
+    def fit(past):
+        seen.append(past._jdf.queryExecution().optimizedPlan().toString())
+        raise StopIteration
+
+    monkeypatch.setattr(learning, "completion_model", fit)
+    with pytest.raises(StopIteration):
+        learning.order_completion_model(spark, sf0001)
+    assert "parquet" not in seen[0] and "Join" not in seen[0]
