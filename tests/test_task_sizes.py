@@ -33,9 +33,8 @@ def shop(spark, tmp_path, monkeypatch):
 
 
 @pytest.mark.parametrize("query, least", [
-    (behaviour.category_cooccurrence, LINES // 10),
-    (reports.daily_category_units, LINES // 10),
-    (behaviour.frequent_product_pairs, LINES // 10),
+    (behaviour.repeat_purchase_rate, LINES // 10), (behaviour.category_cooccurrence, LINES // 10),
+    (reports.daily_category_units, LINES // 10), (behaviour.frequent_product_pairs, LINES // 10),
 ])
 def test_tasks_grow_with_the_lines(spark, shop, capsys, query, least):
     query(spark, shop).explain()
