@@ -4,6 +4,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from emporium.operators import spread
 from emporium.plans import behaviour, learning, reports
@@ -67,3 +68,18 @@ def test_training_replays_the_events_once(spark, sf0001, monkeypatch):
     with pytest.raises(StopIteration):
         learning.order_completion_model(spark, sf0001)
     assert "parquet" not in seen[0] and "Join" not in seen[0]
+
+
+def test_recommending_reads_the_purchases_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(customer):
+        read.add(1)
+        return customer
+
+    rows = [(f"c{c}", p, 1.0 + p) for c in range(6) for p in range(4) if (c + p) % 3]
+    bought = spark.createDataFrame(rows, "customer string, product_id long, units double")
+    got = learning.recommend(bought.withColumn("customer", counted("customer")), n=2, rank=2, max_iter=2).collect()
+    assert read.value == len(rows)
+    assert {r.customer for r in got} == {f"c{c}" for c in range(6)} and len(got) == 12
