@@ -6,7 +6,8 @@ Here the scan runs in two levels: rows are windowed within (key, bucket),
 where the bucket is a coarse, order-preserving slice such as the day; one
 summary row per (key, bucket) then carries the last value of each bucket
 forward over the buckets of the key, and is joined back.  The second level
-works on one row per bucket, not per event.
+works on one row per bucket, not per event.  With many short keys there are
+nearly as many buckets as rows, so they are joined back by a merge join.
 """
 
 from __future__ import annotations
@@ -76,7 +77,7 @@ def carry_many(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
             spread.append(F.first(f"__e{i}", ignorenulls=True).over(
                 across.rowsBetween(1, Window.unboundedFollowing)).alias(f"__c{i}"))
     summary = d.groupBy(*part).agg(*edges).select(*part, *spread)
-    out = d.select("*", *inner).join(summary, part, "left")
+    out = d.select("*", *inner).join(summary.hint("merge"), part, "left")
     for i, c in enumerate(carries):
         out = out.withColumn(c.out, F.coalesce(f"__in{i}", f"__c{i}"))
     drop = [f"__{p}{i}" for i in range(len(carries)) for p in ("v", "in", "c")]

@@ -77,7 +77,7 @@ def account_timeline(users: DataFrame, requests: DataFrame) -> DataFrame:
         F.lower("email").alias("key"),
         F.struct("credential_digest", "forename", "surname", "role_name").alias("stored"),
     ).groupBy("key").agg(F.min("stored").alias("stored"))
-    keyed = r.where(F.col("key").isNotNull()).join(stored, "key", "left")
+    keyed = r.where(F.col("key").isNotNull()).join(stored.hint("merge"), "key", "left")
     order = ["ts", "request_id"]
     keyed = carry_non_null(keyed, ["key"], order, "day", F.col("step"), "prev_step")
     initial = F.when(F.col("stored").isNotNull(), "R").otherwise("D")

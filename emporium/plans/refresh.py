@@ -59,7 +59,7 @@ def refresh_orders(draft: Draft, orders: DataFrame, requests: DataFrame, events:
     """Place the new requests, then replay the whole event log over old and new orders."""
     lines = draft.read("order_lines")
     fresh = without_verdict(draft, requests, "request_verdicts", "request_id")
-    placed = place_orders(fresh, draft.read("shop_products"), _ids((orders, "id"), (lines, "order_id")), _ids((lines, "id")))
+    placed = place_orders(fresh, draft.read("shop_products"), _ids((orders, "id"), (lines, "order_id")), _ids((lines, "id")), kept=True)
     draft.append("request_verdicts", placed["verdicts"])
     draft.append("order_lines", placed["lines"])
     every = orders.select(schema("shop_orders").names).unionByName(placed["orders"]).checkpoint()

@@ -5,7 +5,10 @@ import tempfile
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
+from emporium.operators.ids import assign_ids
+from emporium.operators.sequence import carry_non_null
 from emporium.plans import accounts, behaviour, catalog, lifecycle, orders, quality, reports
 from emporium.sources.buckets import store_orders_in_buckets
 from emporium.sources.tables import read_tables
@@ -72,3 +75,24 @@ def test_bucketed_orders_join_without_exchange(spark, sf001):
         assert sorted(first.collect(), key=repr) == sorted(again.collect(), key=repr)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_lookups_as_long_as_the_data_are_not_broadcast(spark, sf0001):
+    uploads, products, events = read_tables(spark, sf0001, "catalog_uploads", "shop_products", "order_events")
+    checked = catalog.checked_records(uploads, products)
+    numbered = assign_ids(events, F.col("ts"), ["event_id"], 1)
+    carried = carry_non_null(events, ["order_id_json"], ["event_id"], "ts", F.col("action"), "before")
+    for df in (checked, numbered, carried, accounts.user_registration(spark, sf0001)):
+        assert "SortMergeJoin" in _plan(df) and "BroadcastHashJoin" not in _plan(df)
+
+
+def test_tables_of_an_import_share_its_verdicts(spark, sf0001):
+    out = catalog.load_catalog(*read_tables(spark, sf0001, "catalog_uploads", "shop_products", "shop_categories", "product_categories"))
+    for table in ("verdicts", "dated_products", "added_categories", "added_links"):
+        assert "arity_ok" not in _plan(out[table]), table
+
+
+def test_kept_tables_of_a_placement_share_its_verdicts(spark, sf0001):
+    placed = orders.place_orders(*read_tables(spark, sf0001, "order_requests", "shop_products", "shop_orders", "order_lines"), kept=True)
+    for table in ("verdicts", "orders"):
+        assert "payload" not in _plan(placed[table]), table
